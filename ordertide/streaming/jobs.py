@@ -438,11 +438,23 @@ CLOSED_PANE_WINDOW = T.StructType(
 # ------------------------------------------------------------------ ingestion
 
 
-def _ingest(spark: SparkSession, messages: DataFrame, fmt: codec.MessageFormat, name: str, with_date: bool) -> DataFrame:
-    run_dir = fresh_dir(spark, name)
-    source = _stage_topic(spark, messages, run_dir)
-    table = f"{run_dir}/table"
-    quarantine = f"{run_dir}/quarantine"
+def ingest_topic(
+    spark: SparkSession,
+    source: str,
+    fmt: codec.MessageFormat,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    with_date: bool,
+    trigger: dict | None = None,
+) -> None:
+    """Land a topic as a typed table (partitioned by order date for the sales feed).
+
+    Rejected messages go to ``quarantine`` with their reason. Rows are keyed by
+    ``(kafka_partition, kafka_offset)``; ``read_ingested`` keeps one row per
+    key, so offsets delivered again (a replay with a new checkpoint, or a
+    retried batch) leave the table's content unchanged.
+    """
     decoded = _decoded(topics.message_stream(spark, source, 4), fmt)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -456,7 +468,14 @@ def _ingest(spark: SparkSession, messages: DataFrame, fmt: codec.MessageFormat,
             logs.write_batch(ok, table, batch_id)
         batch.unpersist()
 
-    _run(decoded.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
+    _run(decoded.writeStream.foreachBatch(batch_fn), checkpoint, trigger)
+
+
+def _ingest(spark: SparkSession, messages: DataFrame, fmt: codec.MessageFormat, name: str, with_date: bool) -> DataFrame:
+    run_dir = fresh_dir(spark, name)
+    source = _stage_topic(spark, messages, run_dir)
+    table = f"{run_dir}/table"
+    ingest_topic(spark, source, fmt, table, f"{run_dir}/quarantine", f"{run_dir}/ckpt", with_date)
     return read_ingested(spark, table, with_date)
 
 
