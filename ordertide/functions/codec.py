@@ -98,9 +98,20 @@ def _is_json_object(value: Column, parsed: Column) -> Column:
     single text field, which any JSON object satisfies; the CASE keeps that second
     parse off the common path.
     """
-    closes = F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    single = single_json_value(value)
     text_ok = F.from_json(value, _TEXT_SCHEMA, JSON_OPTIONS)["_corrupt_record"].isNull()
-    return F.when(parsed.isNull(), F.lit(False)).when(parsed["_corrupt_record"].isNull(), closes).otherwise(text_ok & closes)
+    return F.when(parsed.isNull(), F.lit(False)).when(parsed["_corrupt_record"].isNull(), single).otherwise(text_ok & single)
+
+
+def single_json_value(value: Column) -> Column:
+    """True when ``value`` holds exactly one JSON value and nothing after it.
+
+    The JSON parsers stop after the first complete value, so ``{..}{..}`` or
+    ``{..} x`` would pass. Wrapped in brackets, the text must form an array of
+    exactly one element; ``json_array_length`` only skips over the elements,
+    which is cheaper than a second typed parse.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
 # One unused text field: any JSON object parses cleanly against it, anything else is flagged.

@@ -31,6 +31,7 @@ def test_sales_reasons(spark):
         '{"count":1,"itemId":5,"price":1.0,"time":5,"userId":null}',
         "{'count':1}",
         '{"count":1,"itemId":5,"price":1.0,"time":5,"userId":1} trailing',
+        '{"count":1}{"count":1}',
         '{"count":"x"}',
         '{"count":1,"itemId":5,"price":"NaN","time":5,"userId":1}',
     ]
@@ -52,6 +53,7 @@ def test_sales_reasons(spark):
         "missing_field",
         "not_json",
         "not_json",
+        "not_json",
         "bad_type",
         "bad_type",
     ]
