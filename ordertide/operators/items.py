@@ -93,6 +93,17 @@ def top_per_group(df: DataFrame, group: list[str], order, n: int) -> DataFrame:
 
 
 def top_items_per_window(windows: DataFrame, n: int = 1) -> DataFrame:
+    """Top ``n`` items per window end by units, ties to the lower item id.
+
+    For the default ``n = 1`` this is a plain hash aggregation of
+    ``max(struct(qty, ~item_id))`` (bitwise NOT reverses the id order without
+    overflow), combined map-side; larger ``n`` use the ranked window.
+    """
+    if n == 1:
+        best = windows.groupBy("window_end_ms").agg(F.max(F.struct("qty", F.bitwise_not("item_id").alias("nid"))).alias("_b"))
+        return best.select(
+            "window_end_ms", F.lit(1).alias("rank"), F.bitwise_not("_b.nid").alias("item_id"), F.col("_b.qty").alias("qty")
+        )
     ranked = top_per_group(windows, ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], n)
     return ranked.select("window_end_ms", "rank", "item_id", "qty")
 

@@ -97,3 +97,14 @@ def test_event_time_watermark_equals_sequential_model(spark):
     counts = items.event_time_counts(marked).agg(F.sum("qty")).first()[0]
     kept = sum(rows[i][3] for i in range(len(rows)) if not got[i][0])
     assert counts == kept
+
+
+def test_top_one_equals_ranked_window(spark):
+    df, _ = _random_orders(spark, seed=5, n=200)
+    w = items.sliding_windows(items.change_points(items.item_panes(df)))
+    fast = {(r.window_end_ms, r.rank, r.item_id, r.qty) for r in items.top_items_per_window(w, 1).collect()}
+    ranked = items.top_per_group(w, ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], 1)
+    slow = {(r.window_end_ms, r.rank, r.item_id, r.qty) for r in ranked.collect()}
+    assert fast == slow
+    two = items.top_items_per_window(w, 2)
+    assert two.where("rank = 1").count() == len(fast)
