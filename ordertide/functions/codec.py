@@ -109,9 +109,13 @@ def single_json_value(value: Column) -> Column:
     The JSON parsers stop after the first complete value, so ``{..}{..}`` or
     ``{..} x`` would pass. Wrapped in brackets, the text must form an array of
     exactly one element; ``json_array_length`` only skips over the elements,
-    which is cheaper than a second typed parse.
+    which is cheaper than a second typed parse. Flat objects whose only
+    closing brace is the last character (most messages) skip even that.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    trimmed_len = F.length(F.rtrim(value, F.lit(" \t\r\n")))
+    flat = F.instr(value, "}") == trimmed_len
+    wrapped = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    return F.when(flat, F.lit(True)).otherwise(wrapped)
 
 
 # One unused text field: any JSON object parses cleanly against it, anything else is flagged.
@@ -134,9 +138,15 @@ def reject_reason(value: Column, parsed: Column, fmt: MessageFormat) -> Column:
 
 
 def with_decoded(df, fmt: MessageFormat, value_col: str = "value"):
-    """Add ``_msg`` (typed struct) and ``reason`` (null when accepted) to a message frame."""
-    parsed = parse(F.col(value_col), fmt)
-    return df.withColumn("_msg", parsed).withColumn("reason", reject_reason(F.col(value_col), F.col("_msg"), fmt))
+    """Add ``_msg`` (typed struct) and ``reason`` (null when accepted) to a message frame.
+
+    The parse is produced by a one-element ``explode``. A filter on ``reason``
+    cannot be pushed below a generator, so the optimizer does not inline the
+    parse into the filter condition once per field reference; each message is
+    parsed once.
+    """
+    parsed = df.select("*", F.explode(F.array(parse(F.col(value_col), fmt))).alias("_msg"))
+    return parsed.withColumn("reason", reject_reason(F.col(value_col), F.col("_msg"), fmt))
 
 
 def order_fields(fmt: MessageFormat) -> list[Column]:
