@@ -45,16 +45,6 @@ class MessageFormat:
             [T.StructField(j, t, True) for j, t, _ in self.fields] + [T.StructField("_corrupt_record", T.StringType(), True)]
         )
 
-    @property
-    def text_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(j, T.StringType(), True) for j, _, _ in self.fields]
-            + [T.StructField("_corrupt_record", T.StringType(), True)]
-        )
-
-    def column_of(self, json_name: str) -> str:
-        return next(c for j, _, c in self.fields if j == json_name)
-
 
 # Sales feed: count is a 32-bit int; userId, time and price are required.
 SALES_FORMAT = MessageFormat(

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ordertide.config import DAY_MS, GMV_KEY, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, USER_COUNT_KEY, WINDOW_MS
 from ordertide.functions import codec
-from ordertide.functions.timefmt import cents, floor_to, java_number, local_date, money
+from ordertide.functions.timefmt import cents, java_number, local_date, money
 from ordertide.operators import messages as msg
 from ordertide.operators.items import pane_end
 from ordertide.operators.sales import tick_of

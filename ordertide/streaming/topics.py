@@ -73,7 +73,3 @@ def stage_replay(
         staged.where(F.col("_slice").eqNullSafe(F.lit(s))).drop("_slice").write.mode("append").parquet(source_dir)
     return source_dir
 
-
-def append_to_source(df: DataFrame, source: str) -> None:
-    """Add more rows to a staged source (new files are picked up by the next batches)."""
-    df.write.mode("append").parquet(source)
