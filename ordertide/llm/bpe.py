@@ -18,6 +18,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -103,9 +104,15 @@ class BytePairCodec:
         return " ".join(map(self._tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _codec(definition: str) -> BytePairCodec:
+    """One for all tasks of a Python worker, so that it keeps the words it knows."""
+    return BytePairCodec(definition)
+
+
 def _encode_batches(definition: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition)
+        codec = _codec(definition)
         for batch in batches:
             counts, id_hashes, text_hashes = [], [], []
             for text in batch.column("text"):

@@ -21,6 +21,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -71,9 +72,15 @@ class ByteLevelTokenizer:
         return b"".join(self._special.get(part) or self._plain(part) for part in parts) if len(parts) > 1 else self._plain(text)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> ByteLevelTokenizer:
+    """One for all tasks of a Python worker, so that it keeps the words it knows."""
+    return ByteLevelTokenizer(definition)
+
+
 def _cut(definition: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize, end = ByteLevelTokenizer(definition), array("I", [SEPARATOR]).tobytes()
+        tokenize, end = _tokenizer(definition), array("I", [SEPARATOR]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
