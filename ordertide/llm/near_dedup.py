@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from ordertide.llm.components import connected_components
 from ordertide.llm.shingles import MinHasher, shingle_hashes
-from ordertide.llm.storage import saved
+from ordertide.llm.storage import joinable, saved
 from ordertide.sources.tables import read_table
 
 TABLES = 10
@@ -188,7 +188,7 @@ def near_duplicates(
 
     wanted = stars.select("node").union(stars.select("hub")).distinct()
     carriers = nodes.select("node", "first_id").join(wanted, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = saved(texts.join(carriers, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary").where("node is not null"), "sets")
+    sets = saved(texts.join(joinable(saved(carriers, "carriers")), "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary").where("node is not null"), "sets")
 
     to_hubs = saved(_links(_hub_blocks(stars), sets, percent), "links")
     roots = connected_components(to_hubs)

@@ -1,0 +1,181 @@
+"""Keeps documents that read like trusted text.
+
+An interpolated modified Kneser-Ney model of character n-grams is counted over every
+trusted text. Characters fall into ``SYMBOLS`` classes, so there are at most ``SYMBOLS
+** ORDER`` n-grams whatever the size of the corpus. Each task counts its texts and
+emits a row per n-gram it met; the rows are summed by n-gram, and the counts of each
+order join those of the next lower order, all spread over the cluster by n-gram.
+Only the finished table, of proven size, goes to every executor.
+
+A document's perplexity is compared with those of the trusted texts in its language.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordertide.llm.storage import joinable, saved
+from ordertide.sources.tables import read_table
+
+SYMBOLS = 40
+ORDER = 4
+# A document is kept up to this quantile of the trusted texts in its language, and a margin beyond it.
+QUANTILE = 0.99
+MARGIN = 1.05
+# A text counts as if so many characters of average trusted text preceded it, as a few words say little.
+CREDIT = 50
+# Characters counted at a time.
+_CHUNK = 1 << 20
+
+
+def _symbol(character: str) -> int:
+    """The class of a character: letters without accents apart, everything else by kind."""
+    if "a" <= character <= "z":
+        return 1 + ord(character) - ord("a")
+    if character in " \n.,":
+        return 27 + " \n.,".index(character)
+    kind = unicodedata.category(character)
+    if kind == "Ll":
+        return 31
+    if kind in ("Lu", "Lt"):
+        return 32
+    return {"L": 33, "M": 34, "N": 35, "P": 36, "S": 37, "Z": 38}.get(kind[0], 39)
+
+
+@lru_cache(maxsize=1)
+def _symbols() -> np.ndarray:
+    return np.fromiter((_symbol(chr(i)) for i in range(0x110000)), np.uint8, 0x110000)
+
+
+def _grams(text: str | None) -> np.ndarray:
+    """The code of each character's n-gram of full order; the text's start is padded with 0."""
+    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), _symbols()[points].astype(np.int32)])
+    codes = np.zeros(len(points), np.int32)
+    for place in range(ORDER):
+        codes = codes * SYMBOLS + symbols[place : place + len(points)]
+    return codes
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            codes = _grams(text.as_py())
+            for start in range(0, len(codes), _CHUNK):
+                np.add.at(counts, codes[start : start + _CHUNK], 1)
+    met = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(counts[met], pa.int64())], ["gram", "n"])
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``gram, probability`` of every n-gram of full order in ``counts``, and for unseen ones ``gram, backoff``.
+
+    ``counts`` holds ``gram, n``. The rows of the lower orders tell what an unseen
+    n-gram falls back to: ``level`` is the number of symbols a gram has, and
+    ``backoff`` the weight its successors' lower-order probabilities get.
+    """
+    levels, level = {ORDER: counts}, ORDER
+    while level > 1:  # lower orders count in how many contexts a gram continues, not how often it occurs
+        level -= 1
+        levels[level] = levels[level + 1].groupBy((F.col("gram") % SYMBOLS**level).alias("gram")).agg(F.count("*").alias("n"))
+    result = None
+    lower = None
+    for level in range(1, ORDER + 1):
+        rows = levels[level]
+        few = rows.groupBy().agg(*(F.sum((F.col("n") == i).cast("long")).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
+        n1, n2, n3, n4 = (few[f"n{i}"] or 0 for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        discounts = [min(i, max(0.1, i - (i + 1) * y * after / of)) if of else 0.5 * i for i, of, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+        rows = rows.withColumn("context", F.floor(F.col("gram") / SYMBOLS).cast("long")).withColumn("discount", discount)
+        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
+        rows = rows.join(totals, "context").withColumn("own", (F.col("n") - F.col("discount")) / F.col("total"))
+        if lower is None:
+            rows = rows.withColumn("probability", F.col("own") + F.col("freed") / F.col("total") / SYMBOLS)
+        else:
+            below = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("below"))
+            rows = rows.withColumn("shorter", F.col("gram") % SYMBOLS ** (level - 1)).join(below, "shorter")
+            rows = rows.withColumn("probability", F.col("own") + F.col("freed") / F.col("total") * F.col("below"))
+        lower = saved(rows.select("gram", "probability", "context", (F.col("freed") / F.col("total")).alias("backoff")), "grams")
+        part = lower.select(F.lit(level).alias("level"), "gram", "probability", "context", "backoff")
+        result = part if result is None else result.union(part)
+    return result
+
+
+def _cross_entropies(model: DataFrame) -> np.ndarray:
+    """Bits that each n-gram of full order costs, seen or not: ``SYMBOLS ** ORDER`` numbers, 10 MB."""
+    table = np.full(SYMBOLS, 1 / SYMBOLS)
+    for level in range(1, ORDER + 1):
+        rows = model.where(F.col("level") == level).select("gram", "probability", "context", "backoff").toPandas()
+        if level > 1:
+            table = np.tile(table, SYMBOLS)  # an n-gram without its first symbol
+        weights = np.ones(SYMBOLS ** (level - 1))
+        weights[rows["context"].to_numpy()] = rows["backoff"].to_numpy()
+        table *= np.repeat(weights, SYMBOLS)
+        table[rows["gram"].to_numpy()] = rows["probability"].to_numpy()
+    return -np.log2(table).astype(np.float32)
+
+
+def _score(bits: np.ndarray, average: float):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = []
+            for text in batch.column("text"):
+                codes = _grams(text.as_py())
+                total = bits[codes].sum(dtype=np.float64) + CREDIT * average
+                values.append(float(2 ** (total / (len(codes) + CREDIT))) if len(codes) else None)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(values, pa.float64())],
+                [*batch.schema.names[:-1], "perplexity"],
+            )
+
+    return score
+
+
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, trusted: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """One row per document: ``doc_id, lang, perplexity, threshold, kept``.
+
+    The model learns from the whole texts of all documents whose row in ``labels``
+    (``doc_id`` and what ``trusted`` needs) is trusted. A document is kept if
+    its perplexity is at most ``MARGIN`` times the ``QUANTILE`` of the trusted texts in its
+    language; a language without any takes the threshold over all languages. Null and
+    empty texts have no perplexity and are not kept. Without trusted text, all others are
+    kept. Rows that repeat an ID get a row each; other columns are ignored.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    good = labels.where(trusted).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    good = joinable(saved(good, "trusted"))
+    counts = saved(
+        rows.join(good, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
+        "gram-counts",
+    )
+    model = kneser_ney(counts)
+    cost = F.sum(F.col("n") * -F.log2("probability")) / F.sum("n")
+    average = model.where(F.col("level") == ORDER).join(counts, "gram").agg(cost.alias("average")).first()["average"] or 0.0
+    bits = docs.sparkSession.sparkContext.broadcast(_cross_entropies(model))
+    scored = saved(rows.mapInArrow(lambda batches: _score(bits.value, average)(batches), "doc_id long, lang string, perplexity double"), "perplexities")
+    known = scored.join(good, "doc_id", "left_semi")
+    limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
+    by_language = known.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
+    overall = F.broadcast(known.agg(limit.alias("overall")))
+    return (
+        scored.join(by_language, "lang", "left").crossJoin(overall)
+        .withColumn("threshold", F.coalesce("own", "overall", F.lit(float("inf"))))
+        .select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"))
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether it is kept."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    return classify_quality(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]), labels, F.col("quality") == 1)

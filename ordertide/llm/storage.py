@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordertide.streaming.workdir import fresh_dir
 
@@ -17,3 +18,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joinable(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``rows`` rows; else Spark shuffles both sides.
+
+    For narrow tables: with a few numbers to a row, a million rows take tens of megabytes.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

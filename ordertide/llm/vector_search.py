@@ -104,7 +104,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     components; empty ones score 0. Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-    layout = "width int, ids binary, vectors binary"
+    layout = "width long, ids binary, vectors binary"
     blocks = saved(rows.select("vec_id", "vector").mapInArrow(_blocks, layout), "vector-blocks")
     asks = rows.where("asks").select("vec_id", "vector")
     asking = saved(asks.repartition(1 + asks.count() // BLOCK).mapInArrow(_blocks, layout), "query-blocks")
