@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import line_dedup, near_dedup, packing, quality, secret_scan
+from ordertide.llm import line_dedup, near_dedup, packing, secret_scan, text_quality
 from ordertide.llm.storage import joinable, saved
 from ordertide.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that do not read like those labelled good."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
-    return _only(docs, quality.classify_quality(docs, labels, F.col("quality") == 1))
+    return _only(docs, text_quality.classify_quality(docs, labels, F.col("quality") == 1))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
