@@ -25,7 +25,11 @@ LEAST_WORDS = 8
 
 
 def _plain(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+    """Lower-cased words with one space between them. Few lines need the costly replacement."""
+    uneven = F.lit(False)
+    for space in ("  ", "\t", "\r", "\x0b", "\f"):
+        uneven |= F.contains(line, F.lit(space))
+    return F.trim(F.lower(F.when(uneven, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line)))
 
 
 def _without(words: str, place: str) -> str:
@@ -74,8 +78,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     exploded = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("place", "line")
     )
-    worded = exploded.select("doc_id", "place", _plain(F.col("line")).alias("words"))
-    worded = worded.withColumn("n", F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1).where(F.col("n") >= least_words)
+    count = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    worded = exploded.select("doc_id", "place", _plain(F.col("line")).alias("words")).withColumn("n", count).where(F.col("n") >= least_words)
     halves = F.array_distinct(
         F.array(
             *(
@@ -88,8 +92,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = saved(worded.select("doc_id", "place", F.xxhash64("words").alias("line"), halves.alias("halves")), "lines")
     firsts = saved(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
 
-    suspects = joinable(firsts.join(_suspects(lines), "line").select(F.col("first.doc_id").alias("doc_id"), F.col("first.place").alias("place"), "line", "first"))
-    texts = saved(worded.join(suspects, ["doc_id", "place"]).select("line", "first", "words", "n").dropDuplicates(["line"]), "suspect-texts")
+    suspects = firsts.join(_suspects(lines), "line").select(
+        F.col("first.doc_id").alias("doc_id"), F.col("first.place").alias("place"), F.col("line").alias("hash"), "first"
+    )
+    suspected = exploded.join(joinable(saved(suspects, "suspects")), ["doc_id", "place"])
+    texts = saved(
+        suspected.select(F.col("hash").alias("line"), "first", _plain(F.col("line")).alias("words")).withColumn("n", count).dropDuplicates(["line"]),
+        "suspect-texts",
+    )
     near = _near_repeats(texts).select("line", F.lit(True).alias("near"))
 
     judged = lines.select("doc_id", "place", "line").join(firsts, "line").join(joinable(saved(near, "near-repeats")), "line", "left")

@@ -28,7 +28,9 @@ SYMBOLS = 40
 ORDER = 4
 # A document is kept up to this quantile of the trusted texts in its language, and a margin beyond it.
 QUANTILE = 0.99
-MARGIN = 1.05
+MARGIN = 1.15
+# One in so many trusted texts is kept out of the model and sets the threshold, because a model knows its own texts too well.
+MEASURED = 5
 # A text counts as if so many characters of average trusted text preceded it, as a few words say little.
 CREDIT = 50
 # Characters counted at a time.
@@ -145,18 +147,19 @@ def classify_quality(
 ) -> DataFrame:
     """One row per document: ``doc_id, lang, perplexity, threshold, kept``.
 
-    The model learns from the whole texts of all documents whose row in ``labels``
-    (``doc_id`` and what ``trusted`` needs) is trusted. A document is kept if
-    its perplexity is at most ``MARGIN`` times the ``QUANTILE`` of the trusted texts in its
-    language; a language without any takes the threshold over all languages. Null and
+    The trusted texts are the whole texts of all documents whose row in ``labels``
+    (``doc_id`` and what ``trusted`` needs) is trusted. One in ``MEASURED`` sets the
+    thresholds and the model learns from the others. A document is kept if its perplexity
+    is at most ``MARGIN`` times the ``QUANTILE`` of the measured texts in its language; a language without any takes the threshold over all languages. Null and
     empty texts have no perplexity and are not kept. Without trusted text, all others are
     kept. Rows that repeat an ID get a row each; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     good = labels.where(trusted).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     good = joinable(saved(good, "trusted"))
+    measured = F.pmod(F.xxhash64("doc_id"), F.lit(MEASURED)) == 0
     counts = saved(
-        rows.join(good, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
+        rows.where(~measured).join(good, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
         "gram-counts",
     )
     model = kneser_ney(counts)
@@ -164,7 +167,7 @@ def classify_quality(
     average = model.where(F.col("level") == ORDER).join(counts, "gram").agg(cost.alias("average")).first()["average"] or 0.0
     bits = docs.sparkSession.sparkContext.broadcast(_cross_entropies(model))
     scored = saved(rows.mapInArrow(lambda batches: _score(bits.value, average)(batches), "doc_id long, lang string, perplexity double"), "perplexities")
-    known = scored.join(good, "doc_id", "left_semi")
+    known = scored.where(measured).join(good, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     by_language = known.where("lang is not null").groupBy("lang").agg(limit.alias("own"))
     overall = F.broadcast(known.agg(limit.alias("overall")))
