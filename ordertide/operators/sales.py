@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import GMV_KEY, SALES_TICK_MS, USER_COUNT_KEY
-from ordertide.functions.timefmt import cents, floor_div, java_number, local_date, local_hour, local_midnight_ms, money
+from ordertide.functions.timefmt import beyond_cents, cents, floor_div, java_number, local_date, local_hour, local_midnight_ms, money, revenue
 
 
 def daily_metrics(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(
-        money(F.sum(cents("price"))).alias("gmv"),
+        revenue("price").alias("gmv"),
         F.count_distinct("user_id").alias("buyers"),
     )
 
 
 def daily_gmv(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_date").agg(money(F.sum(cents("price"))).alias("gmv"))
+    return orders.groupBy("order_date").agg(revenue("price").alias("gmv"))
 
 
 def daily_buyers(orders: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def buyer_retention_next_day(orders: DataFrame) -> DataFrame:
 def buyer_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        money(F.sum(cents("price"))).alias("gmv"),
+        revenue("price").alias("gmv"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("units"),
         F.min("event_ms").alias("first_event_ms"),
         F.max("event_ms").alias("last_event_ms"),
@@ -97,12 +97,12 @@ def top_buyers_per_day(orders: DataFrame, n: int = 10) -> DataFrame:
     (``WindowGroupLimit``) before the shuffle, so each date's shuffle carries at
     most ``n`` rows per map task.
     """
-    spend = orders.groupBy("order_date", "user_id").agg(F.sum(cents("price")).alias("_gmv"))
-    w = Window.partitionBy("order_date").orderBy(F.desc("_gmv"), F.asc("user_id"))
+    spend = orders.groupBy("order_date", "user_id").agg(revenue("price").alias("gmv"))
+    w = Window.partitionBy("order_date").orderBy(F.desc("gmv"), F.asc("user_id"))
     return (
         spend.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
-        .select("order_date", "rank", "user_id", money("_gmv").alias("gmv"))
+        .select("order_date", "rank", "user_id", "gmv")
     )
 
 
@@ -110,7 +110,7 @@ def gmv_by_local_hour(orders: DataFrame) -> DataFrame:
     return (
         orders.withColumn("hour", local_hour("event_ms"))
         .groupBy("order_date", "hour")
-        .agg(F.count(F.lit(1)).alias("orders"), money(F.sum(cents("price"))).alias("gmv"))
+        .agg(F.count(F.lit(1)).alias("orders"), revenue("price").alias("gmv"))
     )
 
 
@@ -139,7 +139,7 @@ def late_order_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(late, 1)).alias("late_orders"),
-        money(F.coalesce(F.sum(F.when(late, cents("price"))), F.lit(0).cast("decimal(38,2)"))).alias("late_gmv"),
+        revenue(F.when(late, F.col("price"))).alias("late_gmv"),
         F.max(F.when(late, F.col("arrival_ms") - F.col("event_ms"))).alias("max_lateness_ms"),
     )
 
@@ -148,7 +148,7 @@ def orders_per_arrival_day(orders: DataFrame) -> DataFrame:
     return (
         orders.withColumn("window_start_ms", local_midnight_ms("arrival_ms"))
         .groupBy("window_start_ms")
-        .agg(F.count(F.lit(1)).alias("orders"), money(F.sum(cents("price"))).alias("gmv"))
+        .agg(F.count(F.lit(1)).alias("orders"), revenue("price").alias("gmv"))
     )
 
 
@@ -166,25 +166,34 @@ def running_daily_metrics(orders: DataFrame, tick_ms: int = SALES_TICK_MS) -> Da
     is bounded by the time span (one row per 4 s), not by the order volume.
     """
     ticked = orders.withColumn("tick_ms", tick_of("arrival_ms", tick_ms))
-    per_tick = ticked.groupBy("order_date", "tick_ms").agg(F.sum(cents("price")).alias("_gmv"))
-    first_ticks = (
-        ticked.groupBy("order_date", "user_id")
-        .agg(F.min("tick_ms").alias("tick_ms"))
-        .groupBy("order_date", "tick_ms")
-        .agg(F.count(F.lit(1)).alias("_new"))
-    )
+    first_ticks = ticked.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
+    return accumulate(changes_per_tick(ticked, first_ticks)).select("order_date", "tick_ms", *totals())
+
+
+def changes_per_tick(ticked: DataFrame, first_ticks: DataFrame) -> DataFrame:
+    """What each tick adds to a date: ``exact`` and ``beyond`` amounts, and ``buyers`` whose first tick it is."""
+    amounts = ticked.groupBy("order_date", "tick_ms").agg(F.sum(cents("price")).alias("exact"), F.sum(beyond_cents("price")).alias("beyond"))
+    new = first_ticks.groupBy("order_date", "tick_ms").agg(F.count(F.lit(1)).alias("buyers"))
+    return amounts.join(new, ["order_date", "tick_ms"], "left").withColumn("buyers", F.coalesce("buyers", F.lit(0).cast("long")))
+
+
+def accumulate(changes: DataFrame) -> DataFrame:
+    """Running totals of ``exact``, ``beyond`` and ``buyers`` per date in tick order."""
     w = Window.partitionBy("order_date").orderBy("tick_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        per_tick.join(first_ticks, ["order_date", "tick_ms"], "left")
-        .select(
-            "order_date",
-            "tick_ms",
-            money(F.sum("_gmv").over(w)).alias("gmv"),
-            F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("long").alias("buyers"),
-        )
+    return changes.select(
+        "order_date",
+        "tick_ms",
+        F.sum("exact").over(w).cast("decimal(38,2)").alias("exact"),
+        F.sum("beyond").over(w).alias("beyond"),
+        F.sum("buyers").over(w).cast("long").alias("buyers"),
     )
 
 
+def totals() -> list:
+    """The columns ``gmv`` and ``buyers`` of accumulated rows."""
+    return [(money("exact") + F.col("beyond")).alias("gmv"), F.col("buyers")]
+
+
 def serve_by_tick(running: DataFrame) -> DataFrame:
     """Values of the two undated store keys after each tick.
 
@@ -222,15 +231,16 @@ def served_daily_keys(orders: DataFrame, metrics: DataFrame, tick_ms: int = SALE
 
 
 def dated_keys(metrics: DataFrame) -> DataFrame:
-    """Date-qualified keys: ``GMV:<date>`` and ``userCount:<date>``."""
+    """Date-qualified keys, ``GMV:<date>`` and ``userCount:<date>``, with the tick of the date's last refresh."""
     return metrics.select(
+        "tick_ms",
         F.explode(
             F.array(
                 F.struct(F.concat(F.lit("GMV:"), "order_date").alias("key"), java_number("gmv").alias("value")),
                 F.struct(F.concat(F.lit("userCount:"), "order_date").alias("key"), java_number("buyers").alias("value")),
             )
         ).alias("kv")
-    ).select("kv.key", "kv.value")
+    ).select("tick_ms", "kv.key", "kv.value")
 
 
 def deduplicated_daily_metrics(accepted_with_value: DataFrame) -> DataFrame:
@@ -240,7 +250,7 @@ def deduplicated_daily_metrics(accepted_with_value: DataFrame) -> DataFrame:
     copy is kept by a ``groupBy(value)`` (partial aggregation merges copies
     before the shuffle).
     """
-    full = accepted_with_value.groupBy("order_date").agg(F.sum(cents("price")).alias("_all"))
+    full = accepted_with_value.groupBy("order_date").agg(F.sum(cents("price")).alias("_all"), F.sum(beyond_cents("price")).alias("_all_beyond"))
     once = accepted_with_value.groupBy("value").agg(
         F.first("order_date").alias("order_date"),
         F.first("price").alias("price"),
@@ -248,11 +258,12 @@ def deduplicated_daily_metrics(accepted_with_value: DataFrame) -> DataFrame:
     )
     dedup = once.groupBy("order_date").agg(
         F.sum(cents("price")).alias("_once"),
+        F.sum(beyond_cents("price")).alias("_beyond"),
         F.count_distinct("user_id").alias("buyers"),
     )
     return dedup.join(full, "order_date").select(
         "order_date",
-        money("_once").alias("gmv"),
+        (money("_once") + F.col("_beyond")).alias("gmv"),
         "buyers",
-        money(F.col("_all") - F.col("_once")).alias("resent_gmv"),
+        (money(F.col("_all") - F.col("_once")) + F.col("_all_beyond") - F.col("_beyond")).alias("resent_gmv"),
     )

@@ -6,11 +6,8 @@ through ``foreachBatch`` into batch-id-keyed log tables (see ``logs``), so a
 micro-batch replayed after a failure overwrites its own output and the
 tables never double count.
 
-The sales totals use two queries over the same topic. One is stateless and
-writes per-batch GMV partials per date. The other keeps exact distinct
-buyers with Spark's streaming deduplication of ``(order_date, user_id)``:
-its state is spread over the state-store partitions by the hash of the pair,
-and each batch emits only first-seen pairs, which are counted per date.
+The sales job is one query. Each micro-batch adds its orders to the totals that
+the batch before wrote, and counts as new the buyers not yet known on their date.
 
 The ``(spark, data_dir)`` functions replay the topic dumps of ``data_dir``
 with ``trigger(availableNow=True)`` and return what the jobs wrote.
@@ -18,16 +15,18 @@ with ``trigger(availableNow=True)`` and return what the jobs wrote.
 
 from __future__ import annotations
 
+from uuid import NAMESPACE_URL, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.config import DAY_MS, GMV_KEY, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, USER_COUNT_KEY, WINDOW_MS
+from ordertide.config import DAY_MS, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, WINDOW_MS
 from ordertide.functions import codec
-from ordertide.functions.timefmt import cents, java_number, local_date, money
+from ordertide.functions.timefmt import local_date
 from ordertide.operators import messages as msg
+from ordertide.operators import sales
 from ordertide.operators.items import pane_end
-from ordertide.operators.sales import tick_of
 from ordertide.sources import tables
 from ordertide.streaming import logs, topics
 from ordertide.streaming.workdir import fresh_dir
@@ -35,15 +34,13 @@ from ordertide.streaming.workdir import fresh_dir
 # Replays stage the dumps in slices of this much arrival time.
 REPLAY_SLICE_MS = 2 * DAY_MS
 
-GMV_PART = T.StructType(
-    [
-        T.StructField("order_date", T.StringType()),
-        T.StructField("gmv", T.DecimalType(38, 2)),
-        T.StructField("max_tick_ms", T.LongType()),
-    ]
-)
-BUYER_PART = T.StructType([T.StructField("order_date", T.StringType()), T.StructField("new_buyers", T.LongType())])
-STORE_ROW = T.StructType(
+# Totals of earlier batches come before every tick.
+START = -(2**62)
+
+DAY_TOTAL = "order_date string, tick_ms long, exact decimal(38,2), beyond double, buyers long"
+BUYER = "order_date string, user_id long, tick_ms long"
+STORE_ROW = "key string, value string, tick_ms long"
+ITEM_STORE_ROW = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType()), T.StructField("written_ms", T.LongType())]
 )
 PANE_PART = T.StructType(
@@ -80,121 +77,88 @@ def _quarantine(batch: DataFrame, folder: str, batch_id: int) -> None:
 
 
 class SalesTotals:
-    """Per-date GMV and exact buyers kept by two streaming queries over the sales topic."""
+    """Per-date GMV and exact buyers, refreshed for every tick of arrival time by one streaming query.
 
-    def __init__(self, spark: SparkSession, run_dir: str):
+    Batch ``n`` starts from the totals that batch ``n - 1`` wrote, one row per
+    date, and looks up only the known buyers of the dates it touches. It writes its
+    own totals and buyers, so a batch replayed after a failure gives the same result.
+
+    ``write_store(rows, batch_id)`` receives ``key, value, tick_ms`` and may put them in
+    any store; of several values of a key the one of the latest tick counts. By
+    default they go to a Parquet log, which ``served`` and ``history`` read.
+    """
+
+    def __init__(self, spark: SparkSession, run_dir: str, write_store=None):
         self.spark = spark
         self.run_dir = run_dir
-        self.gmv_log = f"{run_dir}/gmv_parts"
-        self.buyer_log = f"{run_dir}/buyer_parts"
+        self.buyers = f"{run_dir}/buyers"
         self.totals = f"{run_dir}/daily_totals"
         self.store = f"{run_dir}/store"
         self.quarantine = f"{run_dir}/quarantine"
-
-    # Readers -------------------------------------------------------------
-    def gmv(self) -> DataFrame:
-        return (
-            logs.read_log(self.spark, self.gmv_log, GMV_PART)
-            .groupBy("order_date")
-            .agg(F.sum("gmv").alias("gmv"), F.max("max_tick_ms").alias("max_tick_ms"))
-        )
-
-    def buyers(self) -> DataFrame:
-        return (
-            logs.read_log(self.spark, self.buyer_log, BUYER_PART)
-            .groupBy("order_date")
-            .agg(F.sum("new_buyers").alias("buyers"))
-        )
-
-    def metrics(self) -> DataFrame:
-        """Current totals: ``(order_date, gmv double, buyers, max_tick_ms)``."""
-        return self.gmv().join(self.buyers(), "order_date", "left").select(
-            "order_date",
-            money("gmv").alias("gmv"),
-            F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"),
-            "max_tick_ms",
-        )
+        self.write_store = write_store or (lambda rows, batch_id: logs.write_batch(rows, self.store, batch_id))
 
     def table(self) -> DataFrame:
-        """The keyed per-date table as upserted by the batches (newest write wins)."""
-        schema = T.StructType(
-            [
-                T.StructField("order_date", T.StringType()),
-                T.StructField("gmv", T.DoubleType()),
-                T.StructField("buyers", T.LongType()),
-                T.StructField("written_ms", T.LongType()),
-            ]
-        )
-        rows = logs.read_log(self.spark, self.totals, schema)
-        return logs.latest(rows, ["order_date"], ["written_ms", "batch_id"]).select("order_date", "gmv", "buyers")
+        """Current totals: ``order_date, gmv, buyers``."""
+        rows = logs.read_log(self.spark, self.totals, DAY_TOTAL)
+        last = rows.agg(F.max("batch_id")).first()[0]
+        return rows.where(F.col("batch_id") == last).select("order_date", *sales.totals())
+
+    def history(self) -> DataFrame:
+        """``tick_ms, key, value``: what the store was given for each tick."""
+        rows = logs.read_log(self.spark, self.store, STORE_ROW)
+        return logs.latest(rows, ["tick_ms", "key"], ["batch_id"]).select("tick_ms", "key", "value")
 
     def served(self) -> DataFrame:
         rows = logs.read_log(self.spark, self.store, STORE_ROW)
-        return logs.latest(rows, ["key"], ["written_ms", "batch_id"]).select("key", "value")
+        return logs.latest(rows, ["key"], ["tick_ms", "batch_id"]).select("key", "value")
+
+    def _new_buyers(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        """First tick of each buyer that no earlier batch has seen on that date."""
+        dates = [row["order_date"] for row in orders.select("order_date").distinct().collect()]
+        known = logs.read_log(self.spark, self.buyers, BUYER).where((F.col("batch_id") < batch_id) & F.col("order_date").isin(dates))
+        pairs = orders.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
+        new = pairs.join(known.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti")
+        logs.write_batch(new, self.buyers, batch_id, partition_by=["order_date"])
+        return logs.read_batch(self.spark, self.buyers, BUYER, batch_id)
+
+    def _fold(self, batch: DataFrame, batch_id: int, dated: bool) -> None:
+        batch = batch.persist()
+        _quarantine(batch, self.quarantine, batch_id)
+        accepted = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
+        orders = msg.with_order_date(accepted).withColumn("tick_ms", sales.tick_of("arrival_ms"))
+        changes = sales.changes_per_tick(orders, self._new_buyers(orders, batch_id)).persist()
+
+        before = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id - 1)
+        start = before.select("order_date", F.lit(START).alias("tick_ms"), "exact", "beyond", "buyers")
+        # A date last refreshed in a tick that goes on in this batch still takes part in that tick.
+        going_on = before.join(changes.select("tick_ms").distinct(), "tick_ms", "left_semi").join(changes, ["order_date", "tick_ms"], "left_anti")
+        unchanged = going_on.select(
+            "order_date", "tick_ms", F.lit(0).cast("decimal(38,2)").alias("exact"), F.lit(0.0).alias("beyond"), F.lit(0).cast("long").alias("buyers")
+        )
+        running = sales.accumulate(changes.unionByName(start).unionByName(unchanged)).persist()
+        ticks = running.where(F.col("tick_ms") > START)
 
-    # Writers -------------------------------------------------------------
-    def _upsert_dates(self, dates: DataFrame, batch_id: int) -> None:
-        """Rewrite the keyed table's rows of the dates a batch touched."""
-        touched = self.metrics().join(dates, "order_date", "left_semi").select("order_date", "gmv", "buyers")
-        logs.write_version(touched, self.totals, batch_id)
+        last = F.max_by(F.struct("exact", "beyond", "buyers"), "tick_ms").alias("last")
+        after = running.groupBy("order_date").agg(F.max("tick_ms").alias("seen_ms"), last).select("order_date", "seen_ms", "last.*")
+        after = after.join(before.select("order_date", F.col("tick_ms").alias("before_ms")), "order_date", "left")
+        after = after.withColumn("tick_ms", F.greatest("seen_ms", "before_ms")).select("order_date", "tick_ms", "exact", "beyond", "buyers")
+        logs.write_batch(after, self.totals, batch_id)
 
-    def _serve(self, batch_id: int, dated: bool, dates: DataFrame | None) -> None:
-        m = self.metrics()
         if dated:
-            picked = m.join(dates, "order_date", "left_semi")
-            keys = picked.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.concat(F.lit("GMV:"), "order_date").alias("key"), java_number("gmv").alias("value")),
-                        F.struct(F.concat(F.lit("userCount:"), "order_date").alias("key"), java_number("buyers").alias("value")),
-                    )
-                ).alias("kv")
-            )
+            touched = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id).join(changes.select("order_date").distinct(), "order_date", "left_semi")
+            keys = sales.dated_keys(touched.select("order_date", "tick_ms", *sales.totals()))
         else:
-            latest = m.agg(F.max(F.struct("max_tick_ms", "order_date")).alias("_t")).select(F.col("_t.order_date").alias("order_date"))
-            picked = m.join(latest, "order_date", "left_semi")
-            keys = picked.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.lit(GMV_KEY).alias("key"), java_number("gmv").alias("value")),
-                        F.struct(F.lit(USER_COUNT_KEY).alias("key"), java_number("buyers").alias("value")),
-                    )
-                ).alias("kv")
-            )
-        logs.write_version(keys.select("kv.key", "kv.value"), self.store, batch_id)
-
-    def run(self, source: str, dated: bool = False, trigger: dict | None = None, files_per_batch: int = 4) -> None:
-        """Process whatever the source holds (or run live with a processing-time trigger)."""
-        decoded = _decoded(topics.message_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
-        accepted = decoded.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
-        dated_orders = msg.with_order_date(accepted)
-
-        def buyers_batch(batch: DataFrame, batch_id: int) -> None:
-            parts = batch.groupBy("order_date").agg(F.count(F.lit(1)).alias("new_buyers"))
-            logs.write_batch(parts, self.buyer_log, batch_id)
-
-        pairs = dated_orders.select("order_date", "user_id").dropDuplicates(["order_date", "user_id"])
-        _run(pairs.writeStream.foreachBatch(buyers_batch), f"{self.run_dir}/ckpt_buyers", trigger)
-
-        def gmv_batch(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            _quarantine(batch, self.quarantine, batch_id)
-            ok = msg.with_order_date(batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms"))
-            parts = ok.groupBy("order_date").agg(
-                F.sum(cents("price")).alias("gmv"), F.max(tick_of("arrival_ms")).alias("max_tick_ms")
-            )
-            logs.write_batch(parts, self.gmv_log, batch_id)
-            dates = parts.select("order_date")
-            self._upsert_dates(dates, batch_id)
-            self._serve(batch_id, dated, dates)
-            batch.unpersist()
-
-        _run(decoded.writeStream.foreachBatch(gmv_batch), f"{self.run_dir}/ckpt_gmv", trigger)
+            keys = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
+        self.write_store(keys.select("key", "value", "tick_ms"), batch_id)
+        for frame in (running, changes, batch):
+            frame.unpersist()
 
-    def finish(self, dated: bool = False) -> None:
-        """Final refresh once both queries have caught up (the last tick's write)."""
-        self._serve(1 << 40, dated, self.metrics().select("order_date"))
-        self._upsert_dates(self.metrics().select("order_date"), 1 << 40)
+    def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+        """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
+        stream = topics.message_stream(self.spark, source, files_per_batch) if isinstance(source, str) else source
+        decoded = _decoded(stream, codec.SALES_FORMAT)
+        writer = decoded.writeStream.foreachBatch(lambda batch, batch_id: self._fold(batch, batch_id, dated))
+        _run(writer, f"{self.run_dir}/ckpt", trigger)
 
 
 def _stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: str = "all") -> str:
@@ -214,7 +178,6 @@ def _sales_run(spark: SparkSession, data_dir: str, dated: bool) -> SalesTotals:
     source = _stage_topic(spark, tables.order_messages(spark, data_dir), run_dir)
     job = SalesTotals(spark, run_dir)
     job.run(source, dated=dated)
-    job.finish(dated)
     return job
 
 
@@ -258,7 +221,6 @@ def resume_daily_sales_after_stop(spark: SparkSession, data_dir: str, stop_share
     job.run(source)
     _stage_topic(spark, rest, run_dir, part="rest")
     job.run(source)
-    job.finish()
     return job.table()
 
 
@@ -286,7 +248,7 @@ class HotItems:
         )
 
     def served(self) -> DataFrame:
-        rows = logs.read_log(self.spark, self.store, STORE_ROW)
+        rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
         return logs.latest(rows, ["key"], ["written_ms", "batch_id"]).select("key", "value")
 
     def closed_panes(self) -> DataFrame:
@@ -450,22 +412,25 @@ def ingest_topic(
 ) -> None:
     """Land a topic as a typed table (partitioned by order date for the sales feed).
 
-    Rejected messages go to ``quarantine`` with their reason. Rows are keyed by
-    ``(kafka_partition, kafka_offset)``; ``read_ingested`` keeps one row per
-    key, so offsets delivered again (a replay with a new checkpoint, or a
-    retried batch) leave the table's content unchanged.
+    Rejected messages go to ``quarantine`` with their reason. Both tables hold
+    each ``(kafka_partition, kafka_offset)`` once: offsets delivered again, by a
+    retried batch or a run with a new checkpoint, leave them unchanged.
     """
+    run = uuid5(NAMESPACE_URL, checkpoint).hex
     decoded = _decoded(topics.message_stream(spark, source, 4), fmt)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
-        _quarantine(batch, quarantine, batch_id)
+        rejected = batch.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason")
+        if not rejected.isEmpty():
+            logs.insert_new(rejected, quarantine, run, batch_id)
         ok = batch.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(fmt), "arrival_ms")
         if with_date:
             ok = ok.withColumn("order_date", local_date("event_ms"))
-            logs.write_batch(ok, table, batch_id, partition_by=["order_date"])
-        else:
-            logs.write_batch(ok, table, batch_id)
+        if not ok.isEmpty():
+            logs.insert_new(ok, table, run, batch_id, partition_by=["order_date"] if with_date else None)
         batch.unpersist()
 
     _run(decoded.writeStream.foreachBatch(batch_fn), checkpoint, trigger)
@@ -480,24 +445,10 @@ def _ingest(spark: SparkSession, messages: DataFrame, fmt: codec.MessageFormat,
 
 
 def read_ingested(spark: SparkSession, table: str, with_date: bool) -> DataFrame:
-    """The landed table with one row per (kafka_partition, kafka_offset): the newest write wins."""
+    """The landed table; empty when no message was accepted yet."""
     cols = msg.ORDER_SCHEMA_COLUMNS + (["order_date"] if with_date else [])
-    schema = T.StructType(
-        [
-            T.StructField("kafka_partition", T.IntegerType()),
-            T.StructField("kafka_offset", T.LongType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("item_id", T.LongType()),
-            T.StructField("price", T.DoubleType()),
-            T.StructField("qty", T.LongType()),
-            T.StructField("event_ms", T.LongType()),
-            T.StructField("arrival_ms", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-        + ([T.StructField("order_date", T.StringType())] if with_date else [])
-    )
-    rows = spark.read.schema(schema).parquet(table)
-    return logs.latest(rows, msg.KEY, ["batch_id"]).select(*cols)
+    schema = "kafka_partition int, kafka_offset long, user_id long, item_id long, price double, qty long, event_ms long, arrival_ms long"
+    return logs.read_log(spark, table, schema + (", order_date string" if with_date else "")).select(*cols)
 
 
 def ingest_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,45 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(f"{table}/batch_id={batch_id}")
 
 
+def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """What one batch wrote; empty when it wrote nothing."""
+    try:
+        return spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Add the messages of a batch that the table does not hold yet, whatever run wrote them.
+
+    Messages are known by ``kafka_partition`` and ``kafka_offset``. Each batch
+    of each run has a folder of its own, so a retried batch replaces only its own
+    attempt. Only the offset range of the batch is looked up, which Parquet's
+    statistics narrow down to few files.
+    """
+    key = ["kafka_partition", "kafka_offset"]
+    spark, own = df.sparkSession, (F.col("run") == run) & (F.col("batch_id") == batch_id)
+    span = df.agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).first()
+    schema = "kafka_partition int, kafka_offset long, run string, batch_id long"
+    try:
+        held = spark.read.schema(schema).parquet(table).where(~own & F.col("kafka_offset").between(span["low"], span["high"]))
+        fresh = df.dropDuplicates(key).join(held.select(*key), key, "left_anti")
+    except AnalysisException:  # the first batch of all
+        fresh = df.dropDuplicates(key)
+    write_batch(fresh, f"{table}/run={run}", batch_id, partition_by)
+
+
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     """Write new values of some keys, stamped so the newest write wins on read."""
     write_batch(df.withColumn("written_ms", F.unix_millis(F.current_timestamp())), table, batch_id)
 
 
-def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+def read_log(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """All batches of a log table, with ``batch_id``; empty when nothing was written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    if isinstance(schema, str):
+        full = f"{schema}, batch_id long"
+    else:
+        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(table)
     except AnalysisException:

@@ -106,3 +106,15 @@ def test_top_buyers_tie_break(spark):
     rows = [(u, 1, 10.0, 1, BASE, BASE) for u in range(15, 0, -1)]
     top = sales.top_buyers_per_day(msg.with_order_date(orders(spark, rows)), 10).orderBy("rank").collect()
     assert [r.user_id for r in top] == list(range(1, 11))
+
+
+def test_extreme_times_and_prices_leave_other_dates_alone(spark):
+    # Made-up orders: a time in nanoseconds, both 64-bit limits, and an amount no decimal holds.
+    noon = 1_741_060_800_000
+    times = [(1, noon, 10.1), (2, noon, 5.2), (3, noon * 1_000_000, 7.0), (4, 2**63 - 1, 7.0), (5, -(2**63), 7.0), (6, noon + 86_400_000, 1e40)]
+    orders = spark.createDataFrame(times, "user_id long, event_ms long, price double")
+    orders = orders.withColumn("order_date", local_date("event_ms"))
+    found = {row["order_date"]: (row["gmv"], row["buyers"]) for row in sales.daily_metrics(orders).collect()}
+    assert len(found) == 5
+    assert found["2025-03-04"] == (15.3, 2)
+    assert found["2025-03-05"] == (1e40, 1)

@@ -78,3 +78,22 @@ def test_watermark_stream_never_exceeds_batch_counts(spark, sf0001):
     assert got.count() > 0
     full = item_plans.item_orders(spark, sf0001).agg(F.sum("qty")).first()[0]
     assert got.agg(F.sum("qty")).first()[0] <= full
+
+
+def test_sales_job_history_equals_the_running_totals(spark, sf0001):
+    job = jobs._sales_run(spark, sf0001, dated=False)
+    cols = ["tick_ms", "key", "value"]
+    assert rows(job.history(), cols) == rows(sales_plans.serve_daily_metrics_by_tick(spark, sf0001), cols)
+
+
+def test_reading_some_offsets_again_changes_no_table(spark, sf0001):
+    run, cols = fresh_dir(spark, "test_reread"), ["kafka_partition", "kafka_offset", "user_id", "price", "order_date"]
+    messages = tables.order_messages(spark, sf0001)
+    everything = jobs._stage_topic(spark, messages, run)
+    jobs.ingest_topic(spark, everything, codec.SALES_FORMAT, f"{run}/table", f"{run}/rejected", f"{run}/first", True)
+    before = rows(jobs.read_ingested(spark, f"{run}/table", True), cols)
+    rejected = spark.read.parquet(f"{run}/rejected").count()
+    tenth = jobs._stage_topic(spark, messages.where("kafka_offset % 10 = 3"), f"{run}/again")
+    jobs.ingest_topic(spark, tenth, codec.SALES_FORMAT, f"{run}/table", f"{run}/rejected", f"{run}/second", True)
+    assert rows(jobs.read_ingested(spark, f"{run}/table", True), cols) == before
+    assert spark.read.parquet(f"{run}/rejected").count() == rejected
