@@ -26,8 +26,8 @@ from ordertide.sources.tables import read_table
 LONGEST_GRAM = 3
 CELLS = 2**15
 # The model learns from at most so many texts of each language, of at most so many languages.
-TEXTS_PER_LANGUAGE = 300
-LANGUAGES = 200
+TEXTS_PER_LANGUAGE = 200
+LANGUAGES = 100
 LANDMARKS = 256
 RIDGE = 1e-3
 # Texts scored at a time: a presence matrix of 8 MB.
@@ -62,18 +62,20 @@ def _presences(texts: list[np.ndarray]) -> np.ndarray:
     for points, row in zip(texts, rows, strict=True):
         if len(points):
             _mark(points, row)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 def fit_languages(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray]:
     """The languages and, per gram cell, a weight for each."""
     names = sorted(set(languages))
-    rows = _presences([_points(text) for text in texts])
-    landmarks = rows[np.random.Generator(np.random.PCG64(7)).permutation(len(rows))[:LANDMARKS]]
+    drawn = np.random.Generator(np.random.PCG64(7)).permutation(len(texts))[:LANDMARKS]
+    landmarks = _presences([_points(texts[i]) for i in drawn])
     values, directions = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     useful = values > 1e-6 * values[-1]
-    projection = landmarks.T @ (directions[:, useful] / np.sqrt(values[useful]))
-    mapped = rows @ projection
+    projection = landmarks.T @ (directions[:, useful] / np.sqrt(values[useful])).astype(np.float32)
+    batches = (texts[start : start + BATCH] for start in range(0, len(texts), BATCH))
+    mapped = np.vstack([_presences([_points(text) for text in batch]) @ projection for batch in batches]).astype(np.float64)
     targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     # Each language weighs the same, however many texts it has.
     weight = 1 / np.array([languages.count(name) for name in names])[np.searchsorted(names, languages)]
