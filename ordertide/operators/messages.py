@@ -100,3 +100,31 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             (F.col("_next") - F.col("kafka_offset") - 1).alias("missing"),
         )
     )
+
+
+def consumer_backlog(messages: DataFrame, committed: DataFrame) -> DataFrame:
+    """Unread messages of each consumer group and topic partition, and how long the oldest has waited.
+
+    A group without a committed offset has read nothing. Waiting is measured up to
+    the topic's latest message, so the result does not depend on when it is asked for.
+    """
+    place = ["topic", "kafka_partition"]
+    latest = messages.groupBy("topic").agg(F.max("arrival_ms").alias("latest_ms"))
+    start = F.coalesce("committed_offset", F.lit(-(2**63)))
+    unread = (
+        messages.join(committed, place)
+        .where(F.col("kafka_offset") >= start)
+        .groupBy("consumer_group", *place)
+        .agg(F.count(F.lit(1)).alias("unread"), F.min("arrival_ms").alias("oldest_unread_ms"))
+    )
+    return (
+        committed.join(unread, ["consumer_group", *place], "left")
+        .join(latest, "topic", "left")
+        .select(
+            "consumer_group",
+            *place,
+            F.coalesce("unread", F.lit(0).cast("long")).alias("unread"),
+            "oldest_unread_ms",
+            (F.col("latest_ms") - F.col("oldest_unread_ms")).alias("waited_ms"),
+        )
+    )

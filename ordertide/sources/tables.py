@@ -54,3 +54,7 @@ def id_workers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kv_snapshot", ["key", "value", "updated_ms"])
+
+
+def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "committed_offsets", ["consumer_group", "topic", "kafka_partition", "committed_offset"])

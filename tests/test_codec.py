@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ordertide.functions import codec
+from ordertide.operators.messages import consumer_backlog
 from ordertide.operators import messages as msg
 from tests.helpers import messages
 
@@ -95,3 +96,14 @@ def test_encode_then_decode_round_trips(spark):
     for r in dec.collect():
         assert r.reason is None
         assert r[5] == r.user_id and r[6] == r.item_id and r[7] == r.price and r[8] == r.qty
+
+
+def test_consumer_backlog_counts_unread_messages(spark):
+    messages = spark.createDataFrame(
+        [("a", 0, 5, 100), ("a", 0, 7, 300), ("a", 1, 1, 50), ("a", 1, 2, 900)], "topic string, kafka_partition int, kafka_offset long, arrival_ms long"
+    )
+    committed = [("new", "a", 0, None), ("slow", "a", 0, 6), ("done", "a", 1, 3), ("lost", "b", 0, 1)]
+    found = consumer_backlog(messages, spark.createDataFrame(committed, "consumer_group string, topic string, kafka_partition int, committed_offset long"))
+    assert {row["consumer_group"]: tuple(row)[3:] for row in found.collect()} == {
+        "new": (2, 100, 800), "slow": (1, 300, 600), "done": (0, None, None), "lost": (0, None, None)
+    }
