@@ -21,6 +21,9 @@ from ordertide.config import EVENT_WINDOW_MS, PANE_MS, WATERMARK_DELAY_MS, WINDO
 from ordertide.functions.timefmt import floor_div, floor_to, local_date
 from ordertide.operators.scan import max_before
 
+# Runs of window ends are cut into blocks of at most 2 ** TOP_LEVEL.
+TOP_LEVEL = 9
+
 
 def pane_end(arrival_ms: str = "arrival_ms", pane_ms: int = PANE_MS):
     return (floor_div(arrival_ms, pane_ms) + 1) * pane_ms
@@ -92,20 +95,55 @@ def top_per_group(df: DataFrame, group: list[str], order, n: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def top_items_per_window(windows: DataFrame, n: int = 1) -> DataFrame:
-    """Top ``n`` items per window end by units, ties to the lower item id.
+def _best(rows: DataFrame, group: list[str], n: int) -> DataFrame:
+    """Ranks 1..n per group by units, ties to the lower item id.
 
-    For the default ``n = 1`` this is a plain hash aggregation of
-    ``max(struct(qty, ~item_id))`` (bitwise NOT reverses the id order without
-    overflow), combined map-side; larger ``n`` use the ranked window.
+    ``n = 1`` is a plain hash aggregation of ``max(struct(qty, ~item_id))``
+    (bitwise NOT reverses the id order without overflow).
     """
-    if n == 1:
-        best = windows.groupBy("window_end_ms").agg(F.max(F.struct("qty", F.bitwise_not("item_id").alias("nid"))).alias("_b"))
-        return best.select(
-            "window_end_ms", F.lit(1).alias("rank"), F.bitwise_not("_b.nid").alias("item_id"), F.col("_b.qty").alias("qty")
-        )
-    ranked = top_per_group(windows, ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], n)
-    return ranked.select("window_end_ms", "rank", "item_id", "qty")
+    if n > 1:
+        return top_per_group(rows, group, [F.desc("qty"), F.asc("item_id")], n)
+    best = rows.groupBy(*group).agg(F.max(F.struct("qty", F.bitwise_not("item_id").alias("nid"))).alias("_b"))
+    return best.select(*group, F.lit(1).alias("rank"), F.bitwise_not("_b.nid").alias("item_id"), F.col("_b.qty").alias("qty"))
+
+
+def _run_blocks(points: DataFrame, pane_ms: int) -> DataFrame:
+    """Cut each run of equal totals into aligned blocks of 1, 2, 4 ... window ends.
+
+    Returns ``(level, block, item_id, qty)``: the item has ``qty`` units at all
+    ``2 ** level`` window ends from number ``block * 2 ** level`` on.
+    """
+    first, after = floor_div("t", pane_ms), floor_div("next_t", pane_ms)
+    blocks = []
+    for level in range(TOP_LEVEL + 1):
+        start, stop = F.shiftright(first + (2**level - 1), level), F.shiftright(after, level)
+        if level < TOP_LEVEL:
+            # Whole pairs of blocks belong to the next level; a block without its pair stays here.
+            single = F.array(F.when(start % 2 != 0, start), F.when(stop % 2 != 0, stop - 1))
+        else:
+            single = F.sequence(start, stop - 1)
+        numbers = F.when(start < stop, single).otherwise(F.array().cast("array<bigint>"))
+        blocks.append(F.arrays_zip(F.transform(numbers, lambda _: F.lit(level)).alias("level"), numbers.alias("block")))
+    return (
+        points.where(F.col("orders") > 0)
+        .select("item_id", "qty", F.explode(F.concat(*blocks)).alias("b"))
+        .where(F.col("b.block").isNotNull())
+        .select("b.level", "b.block", "item_id", "qty")
+    )
+
+
+def top_items_per_window(points: DataFrame, n: int = 1, pane_ms: int = PANE_MS) -> DataFrame:
+    """Top ``n`` items per window end by units, ties to the lower item id, from the change runs.
+
+    Items are ranked within blocks of window ends first, and only the best of
+    each block are expanded to window ends. So the expansion grows with the
+    time span and not with the number of items.
+    """
+    best = _best(_run_blocks(points, pane_ms), ["level", "block"], n)
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))
+    ends = F.sequence(F.col("block") * size, F.col("block") * size + size - 1)
+    windows = best.select(F.explode(ends).alias("end"), "item_id", "qty")
+    return _best(windows, ["end"], n).select((F.col("end") * pane_ms).alias("window_end_ms"), "rank", "item_id", "qty")
 
 
 def last_closed_window_end(orders: DataFrame, pane_ms: int = PANE_MS):

@@ -9,6 +9,8 @@ from ordertide.functions import codec
 from ordertide.functions.timefmt import local_date
 
 KEY = ["kafka_partition", "kafka_offset"]
+# Offsets of a topic partition that one task puts in order.
+OFFSET_RANGE = 1_000_000
 ORDER_SCHEMA_COLUMNS = KEY + codec.ORDER_COLUMNS + ["arrival_ms"]
 
 
@@ -55,53 +57,88 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
-def repeat_flags(messages: DataFrame) -> DataFrame:
-    """Flag rows whose non-null payload already arrived earlier in the same topic.
-
-    The earliest copy is found by aggregating ``min(struct(ts, partition,
-    offset))`` per payload (partial aggregation, no sort of a hot payload's
-    copies into one task) and joining back on the payload.
-    """
-    firsts = (
+def first_arrivals_by_day(messages: DataFrame) -> DataFrame:
+    """``topic, arrival_date, first_seen``: how many payloads arrived for the first time on each date."""
+    return (
         messages.where(F.col("value").isNotNull())
         .groupBy("topic", "value")
-        .agg(F.min(F.struct("arrival_ms", "kafka_partition", "kafka_offset")).alias("_first"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
+        .agg(F.min("arrival_date").alias("arrival_date"))
+        .groupBy("topic", "arrival_date")
+        .agg(F.count(F.lit(1)).alias("first_seen"))
     )
-    joined = messages.join(firsts, ["topic", "value"], "left")
-    first = F.col("_first")
-    is_first = (
-        (first["arrival_ms"] == F.col("arrival_ms"))
-        & (first["kafka_partition"] == F.col("kafka_partition"))
-        & (first["kafka_offset"] == F.col("kafka_offset"))
+
+
+def quality_by_day(messages: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
+    """Per topic and arrival date: messages, decode outcomes and repeated payloads.
+
+    All copies of a payload but the first are repeats, so a day's repeats are its
+    payloads less those that arrived for the first time.
+    """
+    dated = messages.withColumn("arrival_date", local_date("arrival_ms"))
+    outcome = lambda reason: F.count(F.when(F.col("reason") == reason, 1)).alias(reason)
+    days = (
+        classify(dated, fmt)
+        .groupBy("topic", "arrival_date")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+            *map(outcome, (codec.NOT_JSON, codec.BAD_TYPE, codec.MISSING_FIELD)),
+            F.count("value").alias("_payloads"),
+        )
+    )
+    repeats = F.col("_payloads") - F.coalesce("first_seen", F.lit(0))
+    return days.join(first_arrivals_by_day(dated), ["topic", "arrival_date"], "left").select(
+        *days.columns[:-1], repeats.alias("repeats")
     )
-    return joined.withColumn("is_repeat", first.isNotNull() & ~is_first).drop("_first")
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Runs of missing offsets inside each (topic, partition).
+def field_census(messages: DataFrame) -> DataFrame:
+    """``topic, field, messages, nulls, non_integer`` over the top-level fields of JSON objects.
 
-    ``lead`` over a window keyed by (topic, partition) sorts one partition's
-    offsets in one task. The offsets are first reduced to distinct values, and
-    a Kafka partition is the unit a broker and a consumer handle anyway, so
-    the per-task volume is one partition's offsets (8 bytes a row).
+    A field repeated in one message counts once, with its last value. Every
+    string gets a mark in front before parsing, which tells ``"16"`` from
+    ``16``; numbers and nested values keep their spelling.
     """
-    offsets = messages.select("topic", "kafka_partition", "kafka_offset").distinct()
-    w = Window.partitionBy("topic", "kafka_partition").orderBy("kafka_offset")
-    nxt = F.lead("kafka_offset").over(w)
+    marked = F.regexp_replace("value", r'"((?:[^"\\]|\\.)*+)"', '"~$1"')
+    fields = F.from_json(marked, "map<string,string>", codec.JSON_OPTIONS)
+    entries = (
+        messages.where(codec.single_json_value(F.col("value")))
+        .select("topic", F.map_entries(fields).alias("all"))
+        .select("topic", "all", F.posexplode("all").alias("place", "entry"))
+    )
+    later = F.exists(F.slice("all", F.col("place") + 2, F.size("all")), lambda other: other["key"] == F.col("entry.key"))
+    value = F.col("entry.value")
     return (
-        offsets.withColumn("_next", nxt)
-        .where(F.col("_next") > F.col("kafka_offset") + 1)
-        .select(
-            "topic",
-            "kafka_partition",
-            (F.col("kafka_offset") + 1).alias("gap_start"),
-            (F.col("_next") - F.col("kafka_offset") - 1).alias("missing"),
+        entries.where(~later)
+        .groupBy("topic", F.substring("entry.key", 2, 2**31 - 1).alias("field"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(value.isNull(), 1)).alias("nulls"),
+            F.count(F.when(~value.rlike("^-?[0-9]+$"), 1)).alias("non_integer"),
         )
     )
 
 
+def offset_gaps(messages: DataFrame, range_size: int = OFFSET_RANGE) -> DataFrame:
+    """Runs of missing offsets inside each (topic, partition).
+
+    A topic has few partitions at any volume, so each partition's offsets are
+    split into ranges. Gaps inside a range are found there; gaps between ranges
+    follow from the first and last offset of each.
+    """
+    place = ["topic", "kafka_partition"]
+    offsets = messages.select(*place, "kafka_offset", F.floor(F.col("kafka_offset") / range_size).alias("_range"))
+    following = F.lead("kafka_offset").over(Window.partitionBy(*place, "_range").orderBy("kafka_offset"))
+    inside = offsets.select(*place, F.col("kafka_offset").alias("_last"), following.alias("_next"))
+    ends = offsets.groupBy(*place, "_range").agg(F.min("kafka_offset").alias("_first"), F.max("kafka_offset").alias("_last"))
+    between = ends.select(*place, "_last", F.lead("_first").over(Window.partitionBy(*place).orderBy("_range")).alias("_next"))
+    return (
+        inside.union(between)
+        .where(F.col("_next") > F.col("_last") + 1)
+        .select(*place, (F.col("_last") + 1).alias("gap_start"), (F.col("_next") - F.col("_last") - 1).alias("missing"))
+    )
+
+
 def consumer_backlog(messages: DataFrame, committed: DataFrame) -> DataFrame:
     """Unread messages of each consumer group and topic partition, and how long the oldest has waited.
 

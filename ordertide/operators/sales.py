@@ -9,12 +9,15 @@ date, so no task ever holds a whole day's buyers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import GMV_KEY, SALES_TICK_MS, USER_COUNT_KEY
 from ordertide.functions.timefmt import beyond_cents, cents, floor_div, java_number, local_date, local_hour, local_midnight_ms, money, revenue
 
+# Lags are searched for their median in ranges of 2 ** LAG_RANGE_BITS milliseconds.
+LAG_RANGE_BITS = 12
+
 
 def daily_metrics(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(
@@ -114,23 +117,46 @@ def gmv_by_local_hour(orders: DataFrame) -> DataFrame:
     )
 
 
+def _lag() -> Column:
+    """Milliseconds from order time to arrival, held at the limits of 64 bits."""
+    limit = F.when(F.col("event_ms") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    return F.coalesce(F.try_subtract("arrival_ms", "event_ms"), limit)
+
+
 def arrival_lag_by_hour(orders: DataFrame) -> DataFrame:
-    """Lag from order time to arrival per arrival hour.
+    """Lag from order time to arrival per arrival hour, with the exact lower median.
 
-    The lower median is an exact ``percentile_disc(0.5)``. It sorts each hour's
-    lags, but an hour holds one hour of traffic whatever the data volume.
+    Orders are counted per hour and lag. Running counts over ranges of lags tell
+    which range holds the median, and only that range is then searched, so no
+    task puts all lags of an hour in order.
     """
-    lag = F.col("arrival_ms") - F.col("event_ms")
-    return (
-        orders.select(floor_div("arrival_ms", 3_600_000).alias("_h"), lag.alias("lag_ms"))
+    counts = (
+        orders.select(floor_div("arrival_ms", 3_600_000).alias("_h"), _lag().alias("lag_ms"))
+        .groupBy("_h", "lag_ms")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_range", F.shiftright("lag_ms", LAG_RANGE_BITS))
+    )
+    ranges = counts.groupBy("_h", "_range").agg(
+        F.sum("n").alias("orders"), F.sum(F.when(F.col("lag_ms") > 60_000, F.col("n")).otherwise(0)).alias("late"), F.max("lag_ms").alias("most")
+    )
+    upto = lambda column, order: F.sum(column).over(Window.partitionBy("_h").orderBy(order))
+    hours = ranges.groupBy("_h").agg(F.sum("orders").alias("orders"), F.sum("late").alias("over_minute"), F.max("most").alias("max_lag_ms"))
+    middle = F.floor((F.col("total") + 1) / 2)
+    holding = (
+        ranges.withColumn("_upto", upto("orders", "_range"))
+        .withColumn("total", F.sum("orders").over(Window.partitionBy("_h")))
+        .where((F.col("_upto") >= middle) & (F.col("_upto") - F.col("orders") < middle))
+        .select("_h", "_range", (middle - F.col("_upto") + F.col("orders")).alias("_place"))
+    )
+    medians = (
+        counts.join(holding, ["_h", "_range"])
+        .withColumn("_upto", upto("n", "lag_ms"))
+        .where(F.col("_upto") >= F.col("_place"))
         .groupBy("_h")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count(F.when(F.col("lag_ms") > 60_000, 1)).alias("over_minute"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("long").alias("median_lag_ms"),
-            F.max("lag_ms").alias("max_lag_ms"),
-        )
-        .select((F.col("_h") * 3_600_000).alias("arrival_hour_ms"), "orders", "over_minute", "median_lag_ms", "max_lag_ms")
+        .agg(F.min("lag_ms").alias("median_lag_ms"))
+    )
+    return hours.join(medians, "_h").select(
+        (F.col("_h") * 3_600_000).alias("arrival_hour_ms"), "orders", "over_minute", "median_lag_ms", "max_lag_ms"
     )
 
 
@@ -140,7 +166,7 @@ def late_order_totals(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(late, 1)).alias("late_orders"),
         revenue(F.when(late, F.col("price"))).alias("late_gmv"),
-        F.max(F.when(late, F.col("arrival_ms") - F.col("event_ms"))).alias("max_lateness_ms"),
+        F.max(F.when(late, _lag())).alias("max_lateness_ms"),
     )
 
 

@@ -41,7 +41,7 @@ def hot_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_items_per_window(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    return items.top_items_per_window(hot_items_sliding(spark, data_dir), n)
+    return items.top_items_per_window(_points(spark, data_dir), n)
 
 
 def item_units_as_of_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ with ``trigger(availableNow=True)`` and return what the jobs wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -462,11 +463,16 @@ def ingest_item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ tap
 
 
-def tap_results(spark: SparkSession, data_dir: str, rows_per_batch: int = 20) -> DataFrame:
-    """Decoded sales orders, printed per micro-batch and kept whole in a table.
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(*row, sep="\t")
 
-    The console copy shows ``rows_per_batch`` rows of each batch, like
-    Spark's console sink; the table holds every row.
+
+def tap_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded sales orders, printed as they arrive and kept in a table.
+
+    The tasks of each micro-batch print their own rows, all of them, so on a
+    cluster the printed copy is in the executors' output.
     """
     run_dir = fresh_dir(spark, "tap")
     source = _stage_topic(spark, tables.order_messages(spark, data_dir), run_dir)
@@ -475,12 +481,13 @@ def tap_results(spark: SparkSession, data_dir: str, rows_per_batch: int = 20) ->
     orders = decoded.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- decoded orders, batch {batch_id}")
-        batch.show(rows_per_batch, truncate=False)
+        batch = batch.persist()
+        batch.foreachPartition(_print_rows)
         logs.write_batch(batch, table, batch_id)
+        batch.unpersist()
 
     _run(orders.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
-    return spark.read.parquet(table).select(*msg.ORDER_SCHEMA_COLUMNS)
+    return logs.read_log(spark, table, orders.schema).select(*msg.ORDER_SCHEMA_COLUMNS)
 
 
 # ------------------------------------------------------------------ publishing

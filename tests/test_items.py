@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators import items
@@ -67,8 +68,7 @@ def test_sliding_and_changes_equal_brute_force(spark):
 
 def test_top_items_tie_break(spark):
     df = orders(spark, [(1, 7, None, 2, BASE, BASE), (1, 3, None, 2, BASE, BASE)])
-    w = items.sliding_windows(items.change_points(items.item_panes(df)))
-    top = items.top_items_per_window(w, 1).collect()
+    top = items.top_items_per_window(items.change_points(items.item_panes(df)), 1).collect()
     assert {r.item_id for r in top} == {3} and len(top) == 720
 
 
@@ -99,12 +99,12 @@ def test_event_time_watermark_equals_sequential_model(spark):
     assert counts == kept
 
 
-def test_top_one_equals_ranked_window(spark):
+@pytest.mark.parametrize("n", [1, 3])
+def test_top_items_equal_ranked_windows(spark, n):
     df, _ = _random_orders(spark, seed=5, n=200)
-    w = items.sliding_windows(items.change_points(items.item_panes(df)))
-    fast = {(r.window_end_ms, r.rank, r.item_id, r.qty) for r in items.top_items_per_window(w, 1).collect()}
-    ranked = items.top_per_group(w, ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], 1)
-    slow = {(r.window_end_ms, r.rank, r.item_id, r.qty) for r in ranked.collect()}
-    assert fast == slow
-    two = items.top_items_per_window(w, 2)
-    assert two.where("rank = 1").count() == len(fast)
+    # An item that sells the same in every pane has one run of over 2 ** TOP_LEVEL window ends.
+    steady = orders(spark, [(1, 9, None, 1, 0, BASE + 5000 * i) for i in range(2500)])
+    points = items.change_points(items.item_panes(df.union(steady)))
+    ranked = items.top_per_group(items.sliding_windows(points), ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], n)
+    rows = lambda top: sorted((r.window_end_ms, r.rank, r.item_id, r.qty) for r in top.collect())
+    assert rows(items.top_items_per_window(points, n)) == rows(ranked)
