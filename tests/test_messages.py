@@ -2,9 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from ordertide.functions import codec
 from ordertide.operators import messages as msg
 from ordertide.operators import sales
+from ordertide.plans import items, quality
 from tests.helpers import BASE, messages, orders
 
 DAY = 86_400_000
@@ -55,3 +58,9 @@ def test_arrival_lag_survives_extreme_times(spark):
     feed = orders(spark, [(1, 1, 1.0, 1, event, BASE) for event in (-(2**63), 2**63 - 1, BASE - 10)])
     (row,) = sales.arrival_lag_by_hour(feed).collect()
     assert (row.orders, row.over_minute, row.median_lag_ms, row.max_lag_ms) == (3, 1, 10, 2**63 - 1)
+
+
+def test_estimated_item_buyers_are_close(spark, sf0001):
+    exact = items.item_orders(spark, sf0001).where("user_id is not null").groupBy("item_id").agg(F.count_distinct("user_id").alias("buyers"))
+    both = quality.approx_item_buyers(spark, sf0001).join(exact, "item_id", "full").collect()
+    assert sum(abs(r.buyers_estimate - r.buyers) <= 0.02 * r.buyers for r in both) >= 0.95 * len(both) > 0

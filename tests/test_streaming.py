@@ -97,3 +97,8 @@ def test_reading_some_offsets_again_changes_no_table(spark, sf0001):
     jobs.ingest_topic(spark, tenth, codec.SALES_FORMAT, f"{run}/table", f"{run}/rejected", f"{run}/second", True)
     assert rows(jobs.read_ingested(spark, f"{run}/table", True), cols) == before
     assert spark.read.parquet(f"{run}/rejected").count() == rejected
+
+
+def test_tapped_orders_are_the_decoded_orders(spark, sf0001):
+    tapped, decoded = jobs.tap_results(spark, sf0001), sales_plans.decode_order_messages(spark, sf0001)
+    assert rows(tapped, decoded.columns) == rows(decoded, decoded.columns)
