@@ -26,6 +26,9 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# A marked string that holds a JSON number.
+QUOTED_NUMBER = r"\A~-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 NOT_JSON = "not_json"
 BAD_TYPE = "bad_type"
 MISSING_FIELD = "missing_field"
@@ -139,6 +142,34 @@ def with_decoded(df, fmt: MessageFormat, value_col: str = "value"):
     return parsed.withColumn("reason", reject_reason(F.col(value_col), F.col("_msg"), fmt))
 
 
+def marked_fields(value: Column) -> Column:
+    """All ``(key, value)`` texts of a JSON object in their order, repeated keys included.
+
+    Every string, keys too, gets a ``~`` in front before parsing, which tells ``"16"`` from
+    ``16``; numbers and nested values keep their spelling.
+    """
+    marked = F.regexp_replace(value, r'"((?:[^"\\]|\\.)*+)"', '"~$1"')
+    return F.map_entries(F.from_json(marked, "map<string,string>", JSON_OPTIONS))
+
+
+def mended(value: Column, fmt: MessageFormat) -> Column:
+    """A JSON object with the fields of ``fmt`` alone; null if ``value`` is none.
+
+    A field takes the key of its exact name or, without one, a key that differs only in letter
+    case; of several the last counts. A string that is a JSON number and nothing else becomes
+    the number. Everything else stays as it is.
+    """
+    fields = marked_fields(value)
+    texts = []
+    for name, _, _ in fmt.fields:
+        exact = F.filter(fields, lambda entry: entry["key"] == f"~{name}")
+        similar = F.filter(fields, lambda entry: F.lower(entry["key"]) == f"~{name.lower()}")
+        found = F.get(F.reverse(F.when(F.size(exact) > 0, exact).otherwise(similar)), F.lit(0))["value"]
+        plain = F.when(found.rlike(QUOTED_NUMBER), F.substr(found, F.lit(2))).when(found.startswith("~"), F.lit('"text"')).otherwise(found)
+        texts.append(F.concat(F.lit(f'"{name}":'), plain))
+    return F.when(single_json_value(value) & fields.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *texts), F.lit("}")))
+
+
 def order_fields(fmt: MessageFormat) -> list[Column]:
     """Typed order columns from the parsed struct, with 64-bit quantities."""
     cols = []

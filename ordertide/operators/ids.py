@@ -157,3 +157,17 @@ def registry_floor(workers: DataFrame) -> DataFrame:
         .groupBy("dc", "machine")
         .agg((F.max(slot_of_id(F.col("last_id"))) + 1).alias("floor_slot"))
     )
+
+
+def updated_registry(workers: DataFrame, issued: DataFrame) -> DataFrame:
+    """``host, dc, machine, last_id`` after a run that issued ``issued``.
+
+    Hosts that share a worker pair get the pair's highest ID. Pairs without a new
+    ID keep what they had, and hosts new to the registry gain a row.
+    """
+    place = ["host", *WORKER]
+    highest = issued.groupBy(*place).agg(F.max("id").alias("id"))
+    per_pair = highest.groupBy(*WORKER).agg(F.max("id").alias("new_id"))
+    rows = workers.select(*place, "last_id").unionByName(highest.select(*place), allowMissingColumns=True)
+    known = rows.groupBy(*place).agg(F.max("last_id").alias("last_id"))
+    return known.join(per_pair, WORKER, "left").select(*place, F.coalesce("new_id", "last_id").alias("last_id"))

@@ -33,6 +33,15 @@ def rejects(messages: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
     return classify(messages, fmt).where(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
 
 
+def repaired(rejected: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
+    """Rejected messages, judged again after mending quoted numbers and the letter case of field names.
+
+    ``_msg`` and ``reason`` are as in ``classify``; ``value`` stays the original text.
+    """
+    mended = rejected.drop("reason").withColumn("_mended", codec.mended(F.col("value"), fmt))
+    return codec.with_decoded(mended, fmt, "_mended").drop("_mended")
+
+
 def with_order_date(orders: DataFrame) -> DataFrame:
     """Business date (UTC+8) that an order's totals count toward."""
     return orders.withColumn("order_date", local_date("event_ms"))
@@ -95,15 +104,11 @@ def quality_by_day(messages: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """``topic, field, messages, nulls, non_integer`` over the top-level fields of JSON objects.
 
-    A field repeated in one message counts once, with its last value. Every
-    string gets a mark in front before parsing, which tells ``"16"`` from
-    ``16``; numbers and nested values keep their spelling.
+    A field repeated in one message counts once, with its last value.
     """
-    marked = F.regexp_replace("value", r'"((?:[^"\\]|\\.)*+)"', '"~$1"')
-    fields = F.from_json(marked, "map<string,string>", codec.JSON_OPTIONS)
     entries = (
         messages.where(codec.single_json_value(F.col("value")))
-        .select("topic", F.map_entries(fields).alias("all"))
+        .select("topic", codec.marked_fields(F.col("value")).alias("all"))
         .select("topic", "all", F.posexplode("all").alias("place", "entry"))
     )
     later = F.exists(F.slice("all", F.col("place") + 2, F.size("all")), lambda other: other["key"] == F.col("entry.key"))

@@ -34,15 +34,28 @@ def invalid_id_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continue_ids_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IDs above each worker's previously issued highest ID.
+    """IDs above each worker's previously issued highest ID."""
+    return issued_above(tables.id_requests(spark, data_dir), tables.id_workers(spark, data_dir)).select("request_seq", "id")
 
-    The registry holds at most one row per host and the worker space is
-    bounded (32 x 32 pairs), so the floor table is broadcast.
+
+def issued_above(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """In-range requests with IDs above those that ``registry`` lists for their workers.
+
+    The worker space is bounded (32 x 32 pairs), so the floor table is broadcast.
+    """
+    floors = F.broadcast(ids.registry_floor(registry))
+    return ids.assign_slots(ids.in_range(requests).join(floors, ids.WORKER, "left"), floor_slot=F.col("floor_slot"))
+
+
+def id_registry_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worker registry after a run, so that the next run goes on above it.
+
+    The issued IDs and the new registry are written under the shared checkpoint folder.
     """
-    floors = F.broadcast(ids.registry_floor(tables.id_workers(spark, data_dir)))
-    reqs = _in_range(spark, data_dir).join(floors, ids.WORKER, "left")
-    out = ids.assign_slots(reqs, floor_slot=F.col("floor_slot"))
-    return out.select("request_seq", "id")
+    registry, out = tables.id_workers(spark, data_dir), fresh_dir(spark, "id_registry")
+    issued_above(tables.id_requests(spark, data_dir), registry).select("request_seq", "host", *ids.WORKER, "id").write.parquet(f"{out}/issued")
+    ids.updated_registry(registry, spark.read.parquet(f"{out}/issued")).write.parquet(f"{out}/registry")
+    return spark.read.parquet(f"{out}/registry")
 
 
 def id_spill_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions import codec
@@ -73,17 +73,54 @@ def encoded_item_messages(placed: DataFrame) -> DataFrame:
     return placed.withColumn("value", value)
 
 
+def _holds_order(message: Column) -> Column:
+    """Whether a parsed sales message has exactly the values of the placed order beside it; absent equals null only."""
+    return (
+        message["userId"].eqNullSafe(F.col("user_id"))
+        & message["itemId"].eqNullSafe(F.col("item_id"))
+        & message["price"].eqNullSafe(F.col("price"))
+        & message["count"].cast("long").eqNullSafe(F.col("qty"))
+        & message["time"].eqNullSafe(F.col("event_ms"))
+    )
+
+
 def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed orders that do not survive encoding and decoding unchanged."""
     enc = encoded_sales_messages(tables.placed_orders(spark, data_dir))
     dec = msg.classify(enc, codec.SALES_FORMAT)
-    m = F.col("_msg")
-    same = (
-        m["userId"].eqNullSafe(F.col("user_id"))
-        & m["itemId"].eqNullSafe(F.col("item_id"))
-        & m["price"].eqNullSafe(F.col("price"))
-        & m["count"].cast("long").eqNullSafe(F.col("qty"))
-        & m["time"].eqNullSafe(F.col("event_ms"))
-    )
+    same = _holds_order(F.col("_msg"))
     stage = F.when(~F.col("ok"), F.lit("encode")).when(F.col("reason").isNotNull() | ~same, F.lit("decode"))
     return dec.select("order_seq", stage.alias("stage")).where(F.col("stage").isNotNull())
+
+
+def audit_order_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placed orders that did not reach the keyed topic once and unchanged, and messages of unknown orders."""
+    return delivery_problems(tables.placed_orders(spark, data_dir), tables.keyed_order_messages(spark, data_dir))
+
+
+def delivery_problems(placed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``order_seq, problem, messages``; the first problem of ``unknown, missing, changed, repeated`` that applies.
+
+    Equal messages of an order are counted before they are compared, so an order sent any
+    number of times is compared once per version.
+    """
+    readable = F.col("reason").isNull() | (F.col("reason") == codec.MISSING_FIELD)
+    versions = (
+        msg.classify(messages.where(F.col("order_seq").isNotNull()), codec.SALES_FORMAT)
+        .groupBy("order_seq", readable.alias("readable"), F.when(readable, F.col("_msg")).alias("_msg"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    orders = placed.where(F.col("order_seq").isNotNull()).dropDuplicates(["order_seq"]).withColumn("placed", F.lit(True))
+    matches = F.col("readable") & _holds_order(F.col("_msg"))
+    judged = orders.join(versions, "order_seq", "full_outer").groupBy("order_seq").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("messages"),
+        F.bool_or("placed").alias("placed"),
+        F.coalesce(F.bool_and(matches), F.lit(True)).alias("same"),
+    )
+    problem = (
+        F.when(F.col("placed").isNull(), F.lit("unknown"))
+        .when(F.col("messages") == 0, F.lit("missing"))
+        .when(~F.col("same"), F.lit("changed"))
+        .when(F.col("messages") > 1, F.lit("repeated"))
+    )
+    return judged.select("order_seq", problem.alias("problem"), "messages").where(F.col("problem").isNotNull())

@@ -17,6 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Table ``name`` as a pattern: a file stream takes a plain path only if it is a folder, not a single file."""
+    return os.path.join(data_dir, f"{name}[.]parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
@@ -40,6 +45,10 @@ def item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, data_dir, "item_messages")
 
 
+def keyed_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "keyed_order_messages", ["kafka_partition", "kafka_offset", "kafka_ts", "topic", "order_seq", "value"])
+
+
 def placed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "placed_orders", ["order_seq", "user_id", "item_id", "price", "qty", "event_ms"])
 

@@ -20,14 +20,14 @@ from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordertide.config import DAY_MS, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, WINDOW_MS
 from ordertide.functions import codec
 from ordertide.functions.timefmt import local_date
 from ordertide.operators import messages as msg
 from ordertide.operators import sales
-from ordertide.operators.items import pane_end
+from ordertide.operators.items import change_points, item_panes
+from ordertide.plans.store import encoded_item_messages, encoded_sales_messages
 from ordertide.sources import tables
 from ordertide.streaming import logs, topics
 from ordertide.streaming.workdir import fresh_dir
@@ -41,24 +41,15 @@ START = -(2**62)
 DAY_TOTAL = "order_date string, tick_ms long, exact decimal(38,2), beyond double, buyers long"
 BUYER = "order_date string, user_id long, tick_ms long"
 STORE_ROW = "key string, value string, tick_ms long"
-ITEM_STORE_ROW = T.StructType(
-    [T.StructField("key", T.StringType()), T.StructField("value", T.StringType()), T.StructField("written_ms", T.LongType())]
-)
-PANE_PART = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("pane_end_ms", T.LongType()),
-        T.StructField("qty", T.LongType()),
-        T.StructField("orders", T.LongType()),
-    ]
-)
-PROGRESS = T.StructType([T.StructField("max_arrival_ms", T.LongType())])
-CLOSED_PANE = T.StructType(
-    [T.StructField("item_id", T.LongType()), T.StructField("pane_end_ms", T.LongType()), T.StructField("qty", T.LongType())]
-)
-
-
-def _run(writer, checkpoint: str, trigger: dict | None) -> None:
+ITEM_STORE_ROW = "key string, value string, since_ms long, tick_ms long"
+PANE = "item_id long, pane_end_ms long, qty long, orders long"
+REACHED = "fired_ms long, closed_ms long"
+EVENT_WINDOW = "item_id long, window_start_ms long, qty long"
+# Batch numbers from here on belong to the end of a topic.
+FINISH = 1 << 40
+
+
+def run_query(writer, checkpoint: str, trigger: dict | None) -> None:
     """Start a query and wait for it; ``trigger`` defaults to draining what is available."""
     q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
@@ -66,11 +57,11 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> None:
         raise q.exception()
 
 
-def _decoded(stream: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
+def decoded(stream: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
     return msg.classify(stream, fmt)
 
 
-def _quarantine(batch: DataFrame, folder: str, batch_id: int) -> None:
+def quarantine(batch: DataFrame, folder: str, batch_id: int) -> None:
     logs.write_batch(batch.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason"), folder, batch_id)
 
 
@@ -124,7 +115,7 @@ class SalesTotals:
 
     def _fold(self, batch: DataFrame, batch_id: int, dated: bool) -> None:
         batch = batch.persist()
-        _quarantine(batch, self.quarantine, batch_id)
+        quarantine(batch, self.quarantine, batch_id)
         accepted = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
         orders = msg.with_order_date(accepted).withColumn("tick_ms", sales.tick_of("arrival_ms"))
         changes = sales.changes_per_tick(orders, self._new_buyers(orders, batch_id)).persist()
@@ -156,13 +147,12 @@ class SalesTotals:
 
     def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int = 4) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
-        stream = topics.message_stream(self.spark, source, files_per_batch) if isinstance(source, str) else source
-        decoded = _decoded(stream, codec.SALES_FORMAT)
-        writer = decoded.writeStream.foreachBatch(lambda batch, batch_id: self._fold(batch, batch_id, dated))
-        _run(writer, f"{self.run_dir}/ckpt", trigger)
+        messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
+        writer = messages.writeStream.foreachBatch(lambda batch, batch_id: self._fold(batch, batch_id, dated))
+        run_query(writer, f"{self.run_dir}/ckpt", trigger)
 
 
-def _stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: str = "all") -> str:
+def stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: str = "all") -> str:
     """Stage dump rows for replay into ``<run_dir>/source``; later parts extend it."""
     return topics.stage_replay(
         spark,
@@ -176,7 +166,7 @@ def _stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: s
 
 def _sales_run(spark: SparkSession, data_dir: str, dated: bool) -> SalesTotals:
     run_dir = fresh_dir(spark, "daily_sales")
-    source = _stage_topic(spark, tables.order_messages(spark, data_dir), run_dir)
+    source = stage_topic(spark, tables.order_messages(spark, data_dir), run_dir)
     job = SalesTotals(spark, run_dir)
     job.run(source, dated=dated)
     return job
@@ -217,10 +207,10 @@ def resume_daily_sales_after_stop(spark: SparkSession, data_dir: str, stop_share
     """
     run_dir = fresh_dir(spark, "daily_sales_resume")
     first, rest = _split_at_stop(tables.order_messages(spark, data_dir), stop_share)
-    source = _stage_topic(spark, first, run_dir)
+    source = stage_topic(spark, first, run_dir)
     job = SalesTotals(spark, run_dir)
     job.run(source)
-    _stage_topic(spark, rest, run_dir, part="rest")
+    stage_topic(spark, rest, run_dir, part="rest")
     job.run(source)
     return job.table()
 
@@ -229,117 +219,132 @@ def resume_daily_sales_after_stop(spark: SparkSession, data_dir: str, stop_share
 
 
 class HotItems:
-    """Item panes and served item counts from the item topic."""
+    """Units of each item in the trailing hour at every 5 s window end, and the closed panes.
+
+    Batch ``n`` starts from the panes that batch ``n - 1`` left, those of the last hour
+    and those still open. It fires the window ends that its messages have passed by
+    ``lateness_ms``, so that messages read out of order still count, and leaves its own
+    panes. What it reads is bounded by that time, and a batch replayed after a
+    failure gives the same result. Orders that come later still count in the
+    windows that have not fired, and their panes are listed in ``late_panes``.
+
+    ``write_store(rows, batch_id)`` receives ``key, value, since_ms, tick_ms``: the key has
+    this value at every window end from ``since_ms`` to ``tick_ms``. Of several values of
+    a key the one of the latest ``tick_ms`` counts. By default the rows go to a
+    Parquet log, which ``served`` and ``history`` read.
+    """
 
-    def __init__(self, spark: SparkSession, run_dir: str, lateness_ms: int = 0):
+    def __init__(self, spark: SparkSession, run_dir: str, lateness_ms: int = PANE_MS, write_store=None):
         self.spark = spark
-        self.run_dir = run_dir
         self.lateness_ms = lateness_ms
-        self.pane_log = f"{run_dir}/pane_parts"
-        self.progress = f"{run_dir}/progress"
+        self.checkpoint = f"{run_dir}/ckpt"
+        self.panes = f"{run_dir}/panes"
+        self.reached = f"{run_dir}/reached"
+        self.finished = f"{run_dir}/finished"
         self.closed = f"{run_dir}/closed_panes"
+        self.late = f"{run_dir}/late_panes"
         self.store = f"{run_dir}/store"
         self.quarantine = f"{run_dir}/quarantine"
-
-    def panes(self) -> DataFrame:
-        return (
-            logs.read_log(self.spark, self.pane_log, PANE_PART)
-            .groupBy("item_id", "pane_end_ms")
-            .agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders"))
-        )
+        self.write_store = write_store or (lambda rows, batch_id: logs.write_batch(rows, self.store, batch_id))
 
     def served(self) -> DataFrame:
         rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
-        return logs.latest(rows, ["key"], ["written_ms", "batch_id"]).select("key", "value")
+        return logs.latest(rows, ["key"], ["tick_ms", "batch_id"]).select("key", "value")
+
+    def history(self) -> DataFrame:
+        """``item_id, window_end_ms, value``: every value written to an item's key."""
+        rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
+        return rows.select(
+            F.substring("key", len(ITEM_KEY_PREFIX) + 1, 20).cast("long").alias("item_id"),
+            F.explode(F.sequence("since_ms", "tick_ms", F.lit(PANE_MS).cast("long"))).alias("window_end_ms"),
+            "value",
+        )
 
     def closed_panes(self) -> DataFrame:
-        return logs.read_log(self.spark, self.closed, CLOSED_PANE).select("item_id", "pane_end_ms", "qty")
+        return logs.read_log(self.spark, self.closed, PANE).select("item_id", "pane_end_ms", "qty")
+
+    def _reached(self, batch_id: int) -> Row:
+        """Up to where windows had fired and panes were closed after a batch."""
+        return logs.read_batch(self.spark, self.reached, REACHED, batch_id).first() or Row(fired_ms=START, closed_ms=START)
+
+    def _save_reached(self, table: str, batch_id: int, fired_ms: int, closed_ms: int) -> None:
+        row = self.spark.range(1).select(F.lit(fired_ms).cast("long").alias("fired_ms"), F.lit(closed_ms).cast("long").alias("closed_ms"))
+        logs.write_batch(row, table, batch_id)
+
+    def _fire(self, panes: DataFrame, after_ms: int, upto_ms: int, batch_id: int) -> None:
+        """Write the keys of all items for the window ends in ``(after_ms, upto_ms]``."""
+        runs = change_points(panes).where(F.col("orders") > 0)
+        writes = runs.select(
+            F.concat(F.lit(ITEM_KEY_PREFIX), F.col("item_id").cast("string")).alias("key"),
+            F.col("qty").cast("string").alias("value"),
+            F.greatest(F.col("t"), F.lit(after_ms + PANE_MS)).alias("since_ms"),
+            F.least(F.col("next_t") - PANE_MS, F.lit(upto_ms)).alias("tick_ms"),
+        )
+        self.write_store(writes.where(F.col("since_ms") <= F.col("tick_ms")), batch_id)
 
-    def _seen_until(self, before_batch: int | None = None) -> int | None:
-        prog = logs.read_log(self.spark, self.progress, PROGRESS)
-        if before_batch is not None:
-            prog = prog.where(F.col("batch_id") < before_batch)
-        return prog.agg(F.max("max_arrival_ms")).first()[0]
+    def _close(self, panes: DataFrame, after_ms: int, upto_ms: int, batch_id: int) -> None:
+        """Append the panes that end in ``(after_ms, upto_ms]``."""
+        ended = (F.col("pane_end_ms") > after_ms) & (F.col("pane_end_ms") <= upto_ms)
+        logs.write_batch(panes.where(ended), self.closed, batch_id)
 
-    def _serve(self, batch_id: int, end_ms: int | None, prev_end_ms: int | None) -> None:
-        """Write the keys of items whose windows fired in ``(prev_end, end]``.
+    def _fold(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        quarantine(batch, self.quarantine, batch_id)
+        orders = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
+        before = self._reached(batch_id - 1)
+        finished = logs.read_batch(self.spark, self.finished, REACHED, batch_id - 1).first()
+        closed = max(before.closed_ms, finished.closed_ms if finished else START)
+        seen = orders.agg(F.max("arrival_ms")).first()[0]
+        upto = before.fired_ms if seen is None else max(before.fired_ms, (seen - self.lateness_ms) // PANE_MS * PANE_MS)
+
+        new = item_panes(orders)
+        logs.write_batch(new.where(F.col("pane_end_ms") <= closed), self.late, batch_id)
+        known = logs.read_batch(self.spark, self.panes, PANE, batch_id - 1)
+        panes = known.unionByName(new).groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders")).persist()
+        self._fire(panes, before.fired_ms, upto, batch_id)
+        self._close(panes, closed, upto, batch_id)
+        logs.write_batch(panes.where(F.col("pane_end_ms") > upto - WINDOW_MS), self.panes, batch_id)
+        self._save_reached(self.reached, batch_id, upto, max(closed, upto))
+        for frame in (panes, batch):
+            frame.unpersist()
 
-        An item still active in the window ending at ``end`` gets that window's
-        units; one whose panes all left the window gets its last non-empty
-        window, which holds only its last pane. ``end=None`` fires everything.
-        """
-        panes = self.panes()
-        if prev_end_ms is not None:
-            panes = panes.where(F.col("pane_end_ms") > prev_end_ms - WINDOW_MS)
-        if end_ms is not None:
-            panes = panes.where(F.col("pane_end_ms") <= end_ms)
-            in_window = F.col("pane_end_ms") > end_ms - WINDOW_MS
-        else:
-            in_window = F.lit(False)
-        per_item = panes.groupBy("item_id").agg(
-            F.sum(F.when(in_window, F.col("qty"))).alias("_win"),
-            F.count(F.when(in_window & (F.col("orders") > 0), 1)).alias("_active"),
-            F.max_by("qty", "pane_end_ms").alias("_last"),
-        )
-        value = F.when(F.col("_active") > 0, F.col("_win")).otherwise(F.col("_last"))
-        keys = per_item.select(
-            F.concat(F.lit(ITEM_KEY_PREFIX), F.col("item_id").cast("string")).alias("key"), value.cast("string").alias("value")
-        )
-        logs.write_version(keys, self.store, batch_id)
-
-    def _close(self, batch_id: int, upto_ms: int | None, after_ms: int | None) -> None:
-        """Append panes that closed in ``(after, upto]`` (all remaining when ``upto`` is None)."""
-        panes = self.panes()
-        if after_ms is not None:
-            panes = panes.where(F.col("pane_end_ms") > after_ms)
-        if upto_ms is not None:
-            panes = panes.where(F.col("pane_end_ms") <= upto_ms)
-        logs.write_batch(panes.select("item_id", "pane_end_ms", "qty"), self.closed, batch_id)
-
-    def run(self, source: str, trigger: dict | None = None, files_per_batch: int = 4) -> None:
-        decoded = _decoded(topics.message_stream(self.spark, source, files_per_batch), codec.ITEM_FORMAT)
-
-        def batch_fn(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            _quarantine(batch, self.quarantine, batch_id)
-            ok = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
-            parts = (
-                ok.withColumn("pane_end_ms", pane_end("arrival_ms"))
-                .groupBy("item_id", "pane_end_ms")
-                .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("orders"))
-            )
-            logs.write_batch(parts, self.pane_log, batch_id)
-            logs.write_batch(ok.agg(F.max("arrival_ms").alias("max_arrival_ms")), self.progress, batch_id)
-            batch.unpersist()
-            prev = self._seen_until(batch_id)
-            now = self._seen_until()
-            if now is None:
-                return
-            end = now - now % PANE_MS
-            prev_end = None if prev is None else prev - prev % PANE_MS
-            self._serve(batch_id, end, prev_end)
-            closed_to = now - self.lateness_ms
-            closed_from = None if prev is None else prev - self.lateness_ms
-            self._close(batch_id, closed_to, closed_from)
-
-        _run(decoded.writeStream.foreachBatch(batch_fn), f"{self.run_dir}/ckpt", trigger)
+    def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+        """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
+        messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.ITEM_FORMAT)
+        run_query(messages.writeStream.foreachBatch(self._fold), self.checkpoint, trigger)
 
     def finish(self) -> None:
-        """Fire every remaining window and close every open pane (the stream has ended)."""
-        last = self._seen_until()
-        self._serve(1 << 40, None, None)
-        self._close(1 << 40, None, None if last is None else last - self.lateness_ms)
+        """Fire every window that is left and close every pane, when the topic has ended.
+
+        A later run goes on from the state before: it fires these windows again with what has
+        come since, and its next ``finish`` replaces the windows fired by this one.
+        """
+        last = logs.read_log(self.spark, self.reached, REACHED).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return
+        reached, panes = self._reached(last), logs.read_batch(self.spark, self.panes, PANE, last)
+        end = panes.agg(F.max("pane_end_ms")).first()[0]
+        if end is None:
+            return
+        self._fire(panes, reached.fired_ms, end + WINDOW_MS, FINISH)
+        self._close(panes, reached.closed_ms, end, FINISH + last)
+        self._save_reached(self.finished, last, reached.fired_ms, end)
 
 
 def _items_run(spark: SparkSession, data_dir: str, name: str) -> HotItems:
     run_dir = fresh_dir(spark, name)
-    source = _stage_topic(spark, tables.item_messages(spark, data_dir), run_dir)
+    source = stage_topic(spark, tables.item_messages(spark, data_dir), run_dir)
     job = HotItems(spark, run_dir, lateness_ms=REPLAY_SLICE_MS)
     job.run(source)
     job.finish()
     return job
 
 
+def served_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that the hot-item job writes to an item's key, by window end."""
+    return _items_run(spark, data_dir, "item_history").history()
+
+
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item store keys once every window of the whole topic has fired."""
     return _items_run(spark, data_dir, "hot_items").served()
@@ -353,10 +358,10 @@ def stream_item_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_hot_items_after_stop(spark: SparkSession, data_dir: str, stop_share: float = 0.5) -> DataFrame:
     run_dir = fresh_dir(spark, "hot_items_resume")
     first, rest = _split_at_stop(tables.item_messages(spark, data_dir), stop_share)
-    source = _stage_topic(spark, first, run_dir)
+    source = stage_topic(spark, first, run_dir)
     job = HotItems(spark, run_dir, lateness_ms=REPLAY_SLICE_MS)
     job.run(source)
-    _stage_topic(spark, rest, run_dir, part="rest")
+    stage_topic(spark, rest, run_dir, part="rest")
     job.run(source)
     job.finish()
     return job.served()
@@ -374,10 +379,10 @@ def watermark_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     not emitted.
     """
     run_dir = fresh_dir(spark, "event_time_counts")
-    source = _stage_topic(spark, tables.item_messages(spark, data_dir), run_dir)
-    decoded = _decoded(topics.message_stream(spark, source, 1), codec.ITEM_FORMAT)
+    source = stage_topic(spark, tables.item_messages(spark, data_dir), run_dir)
+    messages = decoded(topics.message_stream(spark, source, 1), codec.ITEM_FORMAT)
     orders = (
-        decoded.where(F.col("reason").isNull())
+        messages.where(F.col("reason").isNull())
         .select(*codec.order_fields(codec.ITEM_FORMAT))
         .where(F.col("event_ms").isNotNull())
         .withColumn("event_ts", F.timestamp_millis("event_ms"))
@@ -389,13 +394,8 @@ def watermark_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("item_id", F.unix_millis("window.start").alias("window_start_ms"), "qty")
     )
     out = f"{run_dir}/counts"
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", out), f"{run_dir}/ckpt", None)
-    return spark.read.schema(CLOSED_PANE_WINDOW).parquet(out)
-
-
-CLOSED_PANE_WINDOW = T.StructType(
-    [T.StructField("item_id", T.LongType()), T.StructField("window_start_ms", T.LongType()), T.StructField("qty", T.LongType())]
-)
+    run_query(counts.writeStream.outputMode("append").format("parquet").option("path", out), f"{run_dir}/ckpt", None)
+    return spark.read.schema(EVENT_WINDOW).parquet(out)
 
 
 # ------------------------------------------------------------------ ingestion
@@ -403,7 +403,7 @@ CLOSED_PANE_WINDOW = T.StructType(
 
 def ingest_topic(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     fmt: codec.MessageFormat,
     table: str,
     quarantine: str,
@@ -418,13 +418,13 @@ def ingest_topic(
     retried batch or a run with a new checkpoint, leave them unchanged.
     """
     run = uuid5(NAMESPACE_URL, checkpoint).hex
-    decoded = _decoded(topics.message_stream(spark, source, 4), fmt)
+    messages = decoded(topics.as_stream(spark, source), fmt)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         batch = batch.persist()
-        rejected = batch.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason")
+        rejected = batch.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason", "arrival_ms")
         if not rejected.isEmpty():
             logs.insert_new(rejected, quarantine, run, batch_id)
         ok = batch.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(fmt), "arrival_ms")
@@ -434,30 +434,30 @@ def ingest_topic(
             logs.insert_new(ok, table, run, batch_id, partition_by=["order_date"] if with_date else None)
         batch.unpersist()
 
-    _run(decoded.writeStream.foreachBatch(batch_fn), checkpoint, trigger)
+    run_query(messages.writeStream.foreachBatch(batch_fn), checkpoint, trigger)
 
 
-def _ingest(spark: SparkSession, messages: DataFrame, fmt: codec.MessageFormat, name: str, with_date: bool) -> DataFrame:
+def _ingest(spark: SparkSession, source: str, fmt: codec.MessageFormat, name: str, with_date: bool) -> DataFrame:
     run_dir = fresh_dir(spark, name)
-    source = _stage_topic(spark, messages, run_dir)
     table = f"{run_dir}/table"
     ingest_topic(spark, source, fmt, table, f"{run_dir}/quarantine", f"{run_dir}/ckpt", with_date)
     return read_ingested(spark, table, with_date)
 
 
-def read_ingested(spark: SparkSession, table: str, with_date: bool) -> DataFrame:
-    """The landed table; empty when no message was accepted yet."""
+def read_ingested(spark: SparkSession, table: str, with_date: bool, run: str | None = None) -> DataFrame:
+    """The landed table, or what one run added to it; empty when no message was accepted yet."""
     cols = msg.ORDER_SCHEMA_COLUMNS + (["order_date"] if with_date else [])
-    schema = "kafka_partition int, kafka_offset long, user_id long, item_id long, price double, qty long, event_ms long, arrival_ms long"
-    return logs.read_log(spark, table, schema + (", order_date string" if with_date else "")).select(*cols)
+    schema = "kafka_partition int, kafka_offset long, user_id long, item_id long, price double, qty long, event_ms long, arrival_ms long, run string"
+    rows = logs.read_log(spark, table, schema + (", order_date string" if with_date else ""))
+    return (rows.where(F.col("run") == run) if run else rows).select(*cols)
 
 
 def ingest_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, tables.order_messages(spark, data_dir), codec.SALES_FORMAT, "ingest_orders", True)
+    return _ingest(spark, tables.stream_path(data_dir, "order_messages"), codec.SALES_FORMAT, "ingest_orders", True)
 
 
 def ingest_item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, tables.item_messages(spark, data_dir), codec.ITEM_FORMAT, "ingest_items", False)
+    return _ingest(spark, tables.stream_path(data_dir, "item_messages"), codec.ITEM_FORMAT, "ingest_items", False)
 
 
 # ------------------------------------------------------------------ tap
@@ -475,10 +475,9 @@ def tap_results(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster the printed copy is in the executors' output.
     """
     run_dir = fresh_dir(spark, "tap")
-    source = _stage_topic(spark, tables.order_messages(spark, data_dir), run_dir)
     table = f"{run_dir}/tap"
-    decoded = _decoded(topics.message_stream(spark, source, 4), codec.SALES_FORMAT)
-    orders = decoded.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
+    messages = decoded(topics.as_stream(spark, tables.stream_path(data_dir, "order_messages")), codec.SALES_FORMAT)
+    orders = messages.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -486,43 +485,43 @@ def tap_results(spark: SparkSession, data_dir: str) -> DataFrame:
         logs.write_batch(batch, table, batch_id)
         batch.unpersist()
 
-    _run(orders.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
+    run_query(orders.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
     return logs.read_log(spark, table, orders.schema).select(*msg.ORDER_SCHEMA_COLUMNS)
 
 
 # ------------------------------------------------------------------ publishing
 
 
-def _publish(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
-    """Encode placed orders as messages and append them to a topic folder.
+def publish(orders: DataFrame, topic: str, run_dir: str, write_messages=None, trigger: dict | None = None) -> None:
+    """Encode a stream of placed orders as messages of ``topic`` and hand them to ``write_messages``.
 
-    Orders that cannot be encoded (a 32-bit ``count`` on the sales topic) go
-    to a side table. With a Kafka connector, the same frame is written with
-    ``format("kafka")``; messages are unkeyed.
+    ``write_messages(rows, batch_id)`` receives ``order_seq, topic, value``, the columns that
+    Spark's Kafka writer takes from a batch; by default they go to the folder
+    ``<run_dir>/topic``. Orders that cannot be encoded (a ``count`` beyond 32 bits on the
+    sales topic) go to ``<run_dir>/rejected``.
     """
-    from ordertide.plans.store import encoded_item_messages, encoded_sales_messages
-
-    run_dir = fresh_dir(spark, name)
-    placed = tables.placed_orders(spark, data_dir)
-    source = topics.stage_replay(spark, placed, F.col("event_ms"), REPLAY_SLICE_MS, f"{run_dir}/staging", f"{run_dir}/source")
-    stream = topics.file_stream(spark, source, placed.schema, 4)
-    encoded = encoded_sales_messages(stream) if topic == SALES_TOPIC else encoded_item_messages(stream).withColumn("ok", F.lit(True))
-    out = f"{run_dir}/topic"
-    rejected = f"{run_dir}/rejected"
+    encoded = encoded_sales_messages(orders) if topic == SALES_TOPIC else encoded_item_messages(orders).withColumn("ok", F.lit(True))
+    write_messages = write_messages or (lambda rows, batch_id: logs.write_batch(rows, f"{run_dir}/topic", batch_id))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        logs.write_batch(batch.where(~F.col("ok")).drop("ok", "value"), rejected, batch_id)
-        logs.write_batch(batch.where(F.col("ok")).select("order_seq", F.lit(topic).alias("topic"), "value"), out, batch_id)
+        logs.write_batch(batch.where(~F.col("ok")).drop("ok", "value"), f"{run_dir}/rejected", batch_id)
+        write_messages(batch.where(F.col("ok")).select("order_seq", F.lit(topic).alias("topic"), "value"), batch_id)
         batch.unpersist()
 
-    _run(encoded.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
-    return spark.read.parquet(out).select("order_seq", "value")
+    run_query(encoded.writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", trigger)
+
+
+def _published(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
+    run_dir = fresh_dir(spark, name)
+    schema = tables.placed_orders(spark, data_dir).schema
+    publish(topics.file_stream(spark, tables.stream_path(data_dir, "placed_orders"), schema), topic, run_dir)
+    return logs.read_log(spark, f"{run_dir}/topic", "order_seq long, value string").select("order_seq", "value")
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, SALES_TOPIC, "publish_orders")
+    return _published(spark, data_dir, SALES_TOPIC, "publish_orders")
 
 
 def publish_item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, ITEM_TOPIC, "publish_items")
+    return _published(spark, data_dir, ITEM_TOPIC, "publish_items")

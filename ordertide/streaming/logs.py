@@ -49,11 +49,6 @@ def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by:
     write_batch(fresh, f"{table}/run={run}", batch_id, partition_by)
 
 
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write new values of some keys, stamped so the newest write wins on read."""
-    write_batch(df.withColumn("written_ms", F.unix_millis(F.current_timestamp())), table, batch_id)
-
-
 def read_log(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """All batches of a log table, with ``batch_id``; empty when nothing was written yet."""
     if isinstance(schema, str):

@@ -53,6 +53,11 @@ def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     return file_stream(spark, source_dir, MESSAGE_SCHEMA, files_per_batch).withColumn("arrival_ms", F.unix_millis("kafka_ts"))
 
 
+def as_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int = 4) -> DataFrame:
+    """A stream of messages as it is, or a topic folder as a stream."""
+    return message_stream(spark, source, files_per_batch) if isinstance(source, str) else source
+
+
 def stage_replay(
     spark: SparkSession, df: DataFrame, time_ms: Column, slice_ms: int, staging_dir: str, source_dir: str
 ) -> str:

@@ -92,3 +92,10 @@ def test_decode_id_inverts_layout(spark):
     df = spark.range(1).select(F.lit(773134103326502912).alias("id"))
     r = df.select(*ids.decode_id(F.col("id"))).first()
     assert (r.id_ms, r.dc, r.machine, r.sequence) == (1664496000001, 2, 3, 0)
+
+
+def test_registry_holds_the_highest_id_of_each_pair(spark):
+    workers = spark.createDataFrame([("a", 1, 1, 5), ("b", 1, 1, None), ("c", 2, 2, 7), ("d", 3, 3, None)], "host string, dc long, machine long, last_id long")
+    issued = spark.createDataFrame([("a", 1, 1, 10), ("new", 1, 1, 12), ("c", 4, 4, 9)], "host string, dc long, machine long, id long")
+    got = {tuple(row) for row in ids.updated_registry(workers, issued).collect()}
+    assert got == {("a", 1, 1, 12), ("b", 1, 1, 12), ("new", 1, 1, 12), ("c", 2, 2, 7), ("c", 4, 4, 9), ("d", 3, 3, None)}

@@ -64,3 +64,21 @@ def test_estimated_item_buyers_are_close(spark, sf0001):
     exact = items.item_orders(spark, sf0001).where("user_id is not null").groupBy("item_id").agg(F.count_distinct("user_id").alias("buyers"))
     both = quality.approx_item_buyers(spark, sf0001).join(exact, "item_id", "full").collect()
     assert sum(abs(r.buyers_estimate - r.buyers) <= 0.02 * r.buyers for r in both) >= 0.95 * len(both) > 0
+
+
+def test_repaired_messages_follow_the_last_fitting_key(spark):
+    good = '"price":1.5,"time":1704067200000,"itemId":7,"count":1'
+    values = [
+        '{"userId":"12",' + good + "}",
+        '{"userid":3,"USERID":4,' + good + "}",
+        '{"userId":null,"userid":5,' + good + "}",
+        '{"userId":" 12",' + good + "}",
+        '{"userId":"a\\"b",' + good + "}",
+        '{"userId":"9","userId":"10","other":{"userId":1},' + good + "}",
+        "[1]",
+        None,
+    ]
+    rejected = msg.rejects(messages(spark, values), codec.SALES_FORMAT)
+    found = {row["kafka_offset"]: (row["reason"], row["_msg"]["userId"] if row["_msg"] else None) for row in msg.repaired(rejected, codec.SALES_FORMAT).collect()}
+    assert {i: user for i, (reason, user) in found.items() if reason is None} == {0: 12, 1: 4, 5: 10}
+    assert found[2][0] == "missing_field" and found[3][0] == found[4][0] == "bad_type" and found[6][0] == found[7][0] == "not_json"

@@ -53,9 +53,27 @@ def test_streamed_panes_equal_batch_panes(spark, sf0001):
     assert rows(jobs.stream_item_panes(spark, sf0001), cols) == rows(item_plans.item_units_per_pane(spark, sf0001), cols)
 
 
+def test_hot_item_history_survives_an_early_end(spark, sf0001):
+    """A topic that was taken as ended, and then goes on, gives the values and panes of an unbroken run."""
+    run = fresh_dir(spark, "test_items")
+    first, rest = jobs._split_at_stop(tables.item_messages(spark, sf0001), 0.5)
+    source = jobs.stage_topic(spark, first, run)
+    job = jobs.HotItems(spark, run, lateness_ms=jobs.REPLAY_SLICE_MS)
+    job.run(source)
+    job.finish()
+    jobs.stage_topic(spark, rest, run, part="rest")
+    job.run(source)
+    job.finish()
+    job.finish()
+    windows = item_plans.hot_items_sliding(spark, sf0001).select("item_id", "window_end_ms", F.col("qty").cast("string").alias("value"))
+    assert job.history().exceptAll(windows).isEmpty() and windows.exceptAll(job.history()).isEmpty()
+    closed = job.closed_panes()
+    assert closed.count() == closed.select("item_id", "pane_end_ms").distinct().count()
+
+
 def test_ingest_replay_leaves_table_unchanged(spark, sf0001):
     run = fresh_dir(spark, "test_ingest")
-    source = jobs._stage_topic(spark, tables.order_messages(spark, sf0001), run)
+    source = jobs.stage_topic(spark, tables.order_messages(spark, sf0001), run)
     table = f"{run}/table"
     jobs.ingest_topic(spark, source, codec.SALES_FORMAT, table, f"{run}/q", f"{run}/ckpt1", True)
     cols = ["kafka_partition", "kafka_offset", "user_id", "price", "order_date"]
@@ -89,11 +107,11 @@ def test_sales_job_history_equals_the_running_totals(spark, sf0001):
 def test_reading_some_offsets_again_changes_no_table(spark, sf0001):
     run, cols = fresh_dir(spark, "test_reread"), ["kafka_partition", "kafka_offset", "user_id", "price", "order_date"]
     messages = tables.order_messages(spark, sf0001)
-    everything = jobs._stage_topic(spark, messages, run)
+    everything = jobs.stage_topic(spark, messages, run)
     jobs.ingest_topic(spark, everything, codec.SALES_FORMAT, f"{run}/table", f"{run}/rejected", f"{run}/first", True)
     before = rows(jobs.read_ingested(spark, f"{run}/table", True), cols)
     rejected = spark.read.parquet(f"{run}/rejected").count()
-    tenth = jobs._stage_topic(spark, messages.where("kafka_offset % 10 = 3"), f"{run}/again")
+    tenth = jobs.stage_topic(spark, messages.where("kafka_offset % 10 = 3"), f"{run}/again")
     jobs.ingest_topic(spark, tenth, codec.SALES_FORMAT, f"{run}/table", f"{run}/rejected", f"{run}/second", True)
     assert rows(jobs.read_ingested(spark, f"{run}/table", True), cols) == before
     assert spark.read.parquet(f"{run}/rejected").count() == rejected
