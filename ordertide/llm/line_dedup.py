@@ -24,12 +24,12 @@ from ordertide.sources.tables import read_table
 LEAST_WORDS = 8
 
 
-def _plain(line: Column) -> Column:
-    """Lower-cased words with one space between them. Few lines need the costly replacement."""
+def _plain(text: Column) -> Column:
+    """Lower-cased text with one space for each stretch of white space within a line. Few texts need the costly replacement."""
     uneven = F.lit(False)
     for space in ("  ", "\t", "\r", "\x0b", "\f"):
-        uneven |= F.contains(line, F.lit(space))
-    return F.trim(F.lower(F.when(uneven, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line)))
+        uneven |= F.contains(text, F.lit(space))
+    return F.lower(F.when(uneven, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")).otherwise(text))
 
 
 def _without(words: str, place: str) -> str:
@@ -76,10 +76,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Earlier means a smaller document ID, or a line further up.
     """
     exploded = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("place", "line")
-    )
-    count = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
-    worded = exploded.select("doc_id", "place", _plain(F.col("line")).alias("words")).withColumn("n", count).where(F.col("n") >= least_words)
+        F.col(id_col).alias("doc_id"), F.posexplode(F.split(_plain(F.col(text_col)), "\n", -1)).alias("place", "line")
+    ).select("doc_id", "place", F.trim("line").alias("words"))
+    count = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    worded = exploded.withColumn("n", count).where(F.col("n") >= least_words)
     halves = F.array_distinct(
         F.array(
             *(
@@ -97,7 +97,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     suspected = exploded.join(joinable(saved(suspects, "suspects")), ["doc_id", "place"])
     texts = saved(
-        suspected.select(F.col("hash").alias("line"), "first", _plain(F.col("line")).alias("words")).withColumn("n", count).dropDuplicates(["line"]),
+        suspected.select(F.col("hash").alias("line"), "first", "words").withColumn("n", count).dropDuplicates(["line"]),
         "suspect-texts",
     )
     near = _near_repeats(texts).select("line", F.lit(True).alias("near"))
