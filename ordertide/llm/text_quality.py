@@ -1,145 +1,159 @@
 """Keeps documents that read like trusted text.
 
-An interpolated modified Kneser-Ney model of character n-grams is counted over every
-trusted text. Characters fall into ``SYMBOLS`` classes, so there are at most ``SYMBOLS
-** ORDER`` n-grams whatever the size of the corpus. Each task counts its texts and
-emits a row per n-gram it met; the rows are summed by n-gram, and the counts of each
-order join those of the next lower order, all spread over the cluster by n-gram.
-Only the finished table, of proven size, goes to every executor.
+An interpolated Kneser-Ney model of word pairs is counted over every trusted text and
+grows with it. In scripts without spaces each character is a word. The model is a table
+of ``gram, value`` for words and pairs alike, spread over the cluster, and made such that
+a text's log probability is the sum of its grams' values. So scoring is one join of the
+grams of each document with the table. Grams that are met so often that they make up much
+of any text are looked up in a table of bounded size before, which spares them the join.
 
 A document's perplexity is compared with those of the trusted texts in its language.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
+from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.storage import joinable, saved
 from ordertide.sources.tables import read_table
 
-SYMBOLS = 40
-ORDER = 4
 # A document is kept up to this quantile of the trusted texts in its language, and a margin beyond it.
 QUANTILE = 0.99
 MARGIN = 1.15
 # One in so many trusted texts is kept out of the model and sets the threshold, because a model knows its own texts too well.
 MEASURED = 5
-# A text counts as if so many characters of average trusted text preceded it, as a few words say little.
-CREDIT = 50
-# Characters counted at a time.
-_CHUNK = 1 << 20
+# A text counts as if so many words of average trusted text preceded it, as a few words say little.
+CREDIT = 10
+# Most grams that are looked up without a join; 16 MB.
+FREQUENT = 1_000_000
+# Characters that are words of their own: marks, and letters of scripts that put no spaces between words.
+SINGLE = r"([\p{P}\p{S}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
-def _symbol(character: str) -> int:
-    """The class of a character: letters without accents apart, everything else by kind."""
-    if "a" <= character <= "z":
-        return 1 + ord(character) - ord("a")
-    if character in " \n.,":
-        return 27 + " \n.,".index(character)
-    kind = unicodedata.category(character)
-    if kind == "Ll":
-        return 31
-    if kind in ("Lu", "Lt"):
-        return 32
-    return {"L": 33, "M": 34, "N": 35, "P": 36, "S": 37, "Z": 38}.get(kind[0], 39)
+def _hash(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-@lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    return np.fromiter((_symbol(chr(i)) for i in range(0x110000)), np.uint8, 0x110000)
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts and the text each is from. The hash of the empty word stands before each text and at the end."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), SINGLE, r" \1 ")
+    lists = pc.utf8_split_whitespace(pc.replace_substring_regex(plain, r"\p{Nd}", "0"))
+    words = lists.flatten().dictionary_encode()
+    hashes = np.array([_hash(word) for word in words.dictionary.to_pylist()], np.int64)[words.indices.to_numpy()]
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    real = hashes != _hash("")
+    hashes, text = hashes[real], text[real]
+    starts = np.searchsorted(text, np.arange(len(texts) + 1))
+    return np.insert(hashes, starts, _hash("")), np.insert(text, starts, np.arange(len(texts) + 1))
 
 
-def _grams(text: str | None) -> np.ndarray:
-    """The code of each character's n-gram of full order; the text's start is padded with 0."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), _symbols()[points].astype(np.int32)])
-    codes = np.zeros(len(points), np.int32)
-    for place in range(ORDER):
-        codes = codes * SYMBOLS + symbols[place : place + len(points)]
-    return codes
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """The gram of each word but the last with the next one: the first hash, rotated by a bit, xor the second."""
+    first = words[:-1].view(np.uint64)
+    return ((first << np.uint64(1)) | (first >> np.uint64(63))).view(np.int64) ^ words[1:]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for batch in batches:
-        for text in batch.column("text"):
-            codes = _grams(text.as_py())
-            for start in range(0, len(codes), _CHUNK):
-                np.add.at(counts, codes[start : start + _CHUNK], 1)
-    met = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(met, pa.int64()), pa.array(counts[met], pa.int64())], ["gram", "n"])
+        words, _ = _words(batch.column("text"))
+        grams, places, counts = np.unique(_pairs(words), return_index=True, return_counts=True)
+        columns = [grams, words[:-1][places], words[1:][places], counts]
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["gram", "first", "second", "n"])
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """``gram, probability`` of every n-gram of full order in ``counts``, and for unseen ones ``gram, backoff``.
+def _discount(rows: DataFrame) -> Column:
+    """What Kneser-Ney smoothing takes from a count ``n``, by how many rows have counts of 1 to 4."""
+    few = rows.groupBy().agg(*(F.sum((F.col("n") == i).cast("long")).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
+    n1, n2, n3, n4 = (few[f"n{i}"] or 0 for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+    discounts = [min(i, max(0.1, i - (i + 1) * y * after / of)) if of else 0.5 * i for i, of, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    discounts[0] = min(discounts[0], 0.95)  # a pair met once is still likelier than one never met
+    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
 
-    ``counts`` holds ``gram, n``. The rows of the lower orders tell what an unseen
-    n-gram falls back to: ``level`` is the number of symbols a gram has, and
-    ``backoff`` the weight its successors' lower-order probabilities get.
+
+def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """``gram, n, value`` of every word and pair in ``pairs``, and the log probability of a word that is not there.
+
+    ``pairs`` holds ``gram, first, second, n``. A text's log probability is that of as many unknown
+    words, plus the values of its words and pairs. A word's value has two parts: how much likelier it is
+    than an unknown one, and what is left for pairs never met when it comes first.
     """
-    levels, level = {ORDER: counts}, ORDER
-    while level > 1:  # lower orders count in how many contexts a gram continues, not how often it occurs
-        level -= 1
-        levels[level] = levels[level + 1].groupBy((F.col("gram") % SYMBOLS**level).alias("gram")).agg(F.count("*").alias("n"))
-    result = None
-    lower = None
-    for level in range(1, ORDER + 1):
-        rows = levels[level]
-        few = rows.groupBy().agg(*(F.sum((F.col("n") == i).cast("long")).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
-        n1, n2, n3, n4 = (few[f"n{i}"] or 0 for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-        discounts = [min(i, max(0.1, i - (i + 1) * y * after / of)) if of else 0.5 * i for i, of, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        discount = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        rows = rows.withColumn("context", F.floor(F.col("gram") / SYMBOLS).cast("long")).withColumn("discount", discount)
-        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        rows = rows.join(totals, "context").withColumn("own", (F.col("n") - F.col("discount")) / F.col("total"))
-        if lower is None:
-            rows = rows.withColumn("probability", F.col("own") + F.col("freed") / F.col("total") / SYMBOLS)
-        else:
-            below = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("below"))
-            rows = rows.withColumn("shorter", F.col("gram") % SYMBOLS ** (level - 1)).join(below, "shorter")
-            rows = rows.withColumn("probability", F.col("own") + F.col("freed") / F.col("total") * F.col("below"))
-        lower = saved(rows.select("gram", "probability", "context", (F.col("freed") / F.col("total")).alias("backoff")), "grams")
-        part = lower.select(F.lit(level).alias("level"), "gram", "probability", "context", "backoff")
-        result = part if result is None else result.union(part)
-    return result
-
-
-def _cross_entropies(model: DataFrame) -> np.ndarray:
-    """Bits that each n-gram of full order costs, seen or not: ``SYMBOLS ** ORDER`` numbers, 10 MB."""
-    table = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in range(1, ORDER + 1):
-        rows = model.where(F.col("level") == level).select("gram", "probability", "context", "backoff").toPandas()
-        if level > 1:
-            table = np.tile(table, SYMBOLS)  # an n-gram without its first symbol
-        weights = np.ones(SYMBOLS ** (level - 1))
-        weights[rows["context"].to_numpy()] = rows["backoff"].to_numpy()
-        table *= np.repeat(weights, SYMBOLS)
-        table[rows["gram"].to_numpy()] = rows["probability"].to_numpy()
-    return -np.log2(table).astype(np.float32)
-
-
-def _score(bits: np.ndarray, average: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = pairs.withColumn("discount", _discount(pairs))
+    # A word alone counts by the number of words it follows, not by how often it occurs.
+    follows = saved(pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("n")), "words")
+    size = follows.agg(F.count("*").alias("words"), F.sum("n").alias("total"), F.sum(_discount(follows)).alias("freed")).first()
+    unknown = size["freed"] / size["total"] / (size["words"] + 1) if size["total"] else 1.0
+    alone = follows.select("gram", ((F.col("n") - _discount(follows)) / (size["total"] or 1) + unknown).alias("probability"))
+    leads = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("n"), F.sum("discount").alias("freed"))
+    words = saved(alone.join(leads, "gram"), "words")
+    first = joinable(words.select(F.col("gram").alias("first"), "freed"), 100_000)
+    second = joinable(words.select(F.col("gram").alias("second"), "probability"), 100_000)
+    gain = F.log1p((F.col("n") - F.col("discount")) / (F.col("freed") * F.col("probability")))
+    met = pairs.join(first, "first").join(second, "second").select("gram", "n", gain.alias("value"))
+    value = F.log(F.col("probability") / unknown) + F.log(F.col("freed") / F.col("n"))
+    return saved(words.select("gram", "n", value.alias("value")).union(met), "grams"), log(unknown)
+
+
+def _often(model: DataFrame, most: int) -> int:
+    """The least count that at most ``most`` grams reach."""
+    sizes = model.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count("*").alias("grams"), F.min("n").alias("least")).collect()
+    least, grams = 1 << 62, 0
+    for row in sorted(sizes, key=lambda row: -row["size"]):
+        grams += row["grams"]
+        if grams > most:
+            break
+        least = row["least"]
+    return least
+
+
+def _look_up(frequent, unknown: float):
+    """Sums up the values of frequent grams and lists the others, by text."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = frequent.value
         for batch in batches:
-            values = []
-            for text in batch.column("text"):
-                codes = _grams(text.as_py())
-                total = bits[codes].sum(dtype=np.float64) + CREDIT * average
-                values.append(float(2 ** (total / (len(codes) + CREDIT))) if len(codes) else None)
+            words, text = _words(batch.column("text"))
+            empty = pc.fill_null(pc.equal(batch.column("text"), ""), True).to_numpy(zero_copy_only=False)
+            n_words = np.bincount(text, minlength=batch.num_rows + 1)[:-1]
+            grams, text = np.concatenate([words[:-1], _pairs(words)]), np.concatenate([text[:-1], text[:-1]])
+            places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            found = known[places] == grams if len(known) else np.zeros(len(grams), bool)
+            total = n_words * unknown + np.bincount(text[found], values[places[found]], batch.num_rows)
+            grams, text = grams[~found], text[~found]
+            order = np.lexsort((grams, text))
+            grams, text = grams[order], text[order]
+            new = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])])[: len(grams)])
+            times = np.diff(np.append(new, len(grams)))
+            rest = pa.StructArray.from_arrays([pa.array(grams[new], pa.int64()), pa.array(times, pa.int32())], ["gram", "times"])
+            ends = pa.array(np.searchsorted(text[new], np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(values, pa.float64())],
-                [*batch.schema.names[:-1], "perplexity"],
+                [*(batch.column(name) for name in ("doc_id", "lang", "row")), pa.array(n_words - 1, pa.int64(), mask=empty), pa.array(total, pa.float64()), pa.ListArray.from_arrays(ends, rest)],
+                ["doc_id", "lang", "row", "words", "known", "rest"],
             )
 
-    return score
+    return look_up
+
+
+def log_probabilities(rows: DataFrame, model: DataFrame, unknown: float, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id, lang, words, total`` for each of ``rows``, which hold ``doc_id, lang, text``; ``total`` is the text's log probability, ``words`` null for null and empty texts."""
+    least = _often(model, frequent)
+    table = model.where(F.col("n") >= least).select("gram", "value").toArrow().sort_by("gram")
+    lookup = rows.sparkSession.sparkContext.broadcast((table["gram"].to_numpy(), table["value"].to_numpy()))
+    texts = rows.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("row"), "text")
+    kinds = "doc_id long, lang string, row long, words long, known double, rest array<struct<gram: long, times: int>>"
+    scanned = saved(texts.mapInArrow(_look_up(lookup, unknown), kinds), "scanned")
+    joined = scanned.select("row", F.inline("rest")).join(model.where(F.col("n") < least), "gram").select("row", (F.col("times") * F.col("value")).alias("value"), F.lit(0).alias("copies"))
+    # Rows of the same ID and text have their grams summed together.
+    rest = joined.union(scanned.select("row", F.lit(0.0), F.lit(1))).groupBy("row").agg((F.sum("value") / F.sum("copies")).alias("others"))
+    return scanned.drop("rest").join(rest, "row").select("doc_id", "lang", "words", (F.col("known") + F.col("others")).alias("total"))
 
 
 def classify_quality(
@@ -158,15 +172,14 @@ def classify_quality(
     good = labels.where(trusted).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     good = joinable(saved(good, "trusted"))
     measured = F.pmod(F.xxhash64("doc_id"), F.lit(MEASURED)) == 0
-    counts = saved(
-        rows.where(~measured).join(good, "doc_id", "left_semi").select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
-        "gram-counts",
-    )
-    model = kneser_ney(counts)
-    cost = F.sum(F.col("n") * -F.log2("probability")) / F.sum("n")
-    average = model.where(F.col("level") == ORDER).join(counts, "gram").agg(cost.alias("average")).first()["average"] or 0.0
-    bits = docs.sparkSession.sparkContext.broadcast(_cross_entropies(model))
-    scored = saved(rows.mapInArrow(lambda batches: _score(bits.value, average)(batches), "doc_id long, lang string, perplexity double"), "perplexities")
+    trusted_texts = rows.where(~measured).join(good, "doc_id", "left_semi").select("text")
+    counted = trusted_texts.mapInArrow(_count, "gram long, first long, second long, n long")
+    pairs = counted.groupBy("gram").agg(F.min("first").alias("first"), F.min("second").alias("second"), F.sum("n").alias("n"))
+    summed = saved(log_probabilities(rows, *kneser_ney(saved(pairs, "pairs"))), "log-probabilities")
+    average = F.sum("total") / F.sum("words")
+    usual = summed.where(measured & F.col("words").isNotNull()).join(good, "doc_id", "left_semi").agg(average.alias("usual")).first()["usual"] or 0.0
+    perplexity = F.exp(-(F.col("total") + CREDIT * usual) / (F.col("words") + CREDIT))
+    scored = summed.select("doc_id", "lang", perplexity.alias("perplexity"))
     known = scored.where(measured).join(good, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
     by_language = known.where("lang is not null").groupBy("lang").agg(limit.alias("own"))

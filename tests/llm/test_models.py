@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.chat import rotate_perspectives
 from ordertide.llm.language_id import identify_languages
 from ordertide.llm.secret_scan import MASK, find_secrets, mask_secrets
-from ordertide.llm.text_quality import classify_quality
+from ordertide.llm.text_quality import _count, classify_quality, kneser_ney, log_probabilities
 from ordertide.llm.vector_search import nearest_vectors
 
 
@@ -90,3 +90,32 @@ def test_quality_of_odd_rows(spark, odd_docs):
     assert not rows[4]["kept"] and not rows[5]["kept"] and rows[1]["kept"]
     assert classify_quality(odd_docs.limit(0), labels, F.col("quality") == 1).collect() == []
     assert all(row["kept"] for row in classify_quality(odd_docs.where("text > ' '"), labels.limit(0), F.col("quality") == 1).collect())
+
+
+def test_quality_sees_salad_of_letters_and_words_in_any_script(spark):
+    # Invented texts: sentences of a small grammar, then their letters and their words in random order.
+    draw = random.Random(8)
+    parts = {
+        "el": (["ο σκύλος", "η γάτα", "το παιδί"], ["βλέπει", "ακούει", "θέλει"], ["το σπίτι", "τη θάλασσα", "το ψωμί"], " "),
+        "zh": (["小狗", "孩子", "老师"], ["看见", "喜欢", "需要"], ["房子", "大海", "面包"], ""),
+    }
+    rows = []
+    for lang, (*places, space) in parts.items():
+        for i in range(200):
+            text = " ".join(space.join(draw.choice(place) for place in places) + "." for _ in range(12))
+            pieces = text.split(" ") if space else list(text)
+            letters = ["".join(draw.sample(word, len(word))) for word in text.split(" ")]
+            kind = ("good", "letters", "words")[max(0, i - 197)]
+            rows.append((len(rows), lang, {"good": text, "letters": " ".join(letters), "words": space.join(draw.sample(pieces, len(pieces)))}[kind], kind))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, kind string")
+    found = classify_quality(docs, docs.select("doc_id", "kind"), F.col("kind") == "good").join(docs.select("doc_id", "kind"), "doc_id").collect()
+    assert not [row for row in found if row["kind"] != "good" and row["kept"]]
+    assert sum(row["kept"] for row in found if row["kind"] == "good") > 380
+
+
+def test_joined_and_looked_up_grams_give_the_same_sums(spark, odd_docs):
+    rows = odd_docs.select("doc_id", "lang", "text")
+    pairs = spark.createDataFrame(rows.where("text is not null").select("text").mapInArrow(_count, "gram long, first long, second long, n long").groupBy("gram", "first", "second").agg(F.sum("n").alias("n")).collect())
+    model, unknown = kneser_ney(pairs)
+    sums = [sorted((row["doc_id"] or 0, row["words"], round(row["total"], 6)) for row in log_probabilities(rows, model, unknown, most).collect()) for most in (0, 20, 10**6)]
+    assert sums[0] == sums[1] == sums[2]
