@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.vocabulary import NOT_SPACE, SPACE, RememberedWords, byte_letters
+from ordertide.llm.vocabulary import NOT_SPACE, SPACE, RememberedWords, byte_letters, id_lists, of_ids
 from ordertide.sources.tables import read_table
 
 
@@ -114,35 +114,39 @@ def _encode_batches(definition: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition)
         for batch in batches:
-            counts, id_hashes, text_hashes = [], [], []
+            counts, all_ids, decoded = [], [], []
             for text in batch.column("text"):
                 ids = codec.encode(text.as_py() or "")
                 counts.append(len(ids))
-                id_hashes.append(sha256(ids.tobytes()).hexdigest())
-                text_hashes.append(sha256(codec.decode(ids).encode("utf-8")).hexdigest())
+                all_ids.append(ids.tobytes())
+                decoded.append(codec.decode(ids))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(id_hashes, pa.string()), pa.array(text_hashes, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), id_lists(all_ids), pa.array(decoded, pa.string())],
+                ["doc_id", "n_tokens", "ids", "decoded"],
             )
 
     return encode
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+    """One row per document: ``doc_id, n_tokens, ids, decoded``.
 
-    ``vocabulary`` is the content of a vocabulary file. ``ids_sha256`` is taken
-    over the IDs as little-endian 32-bit integers, ``decoded_sha256`` over the
-    UTF-8 text that the IDs decode to. Null texts count as empty and have no
+    ``vocabulary`` is the content of a vocabulary file. ``ids`` are the token IDs
+    and ``decoded`` is the text that they decode to. Null texts count as empty and have no
     tokens. Rows that repeat an ID get a row each; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_encode_batches(vocabulary), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.mapInArrow(_encode_batches(vocabulary), "doc_id long, n_tokens long, ids array<int>, decoded string")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document with the lower-casing 49k vocabulary and decode it again."""
+    """Encode every document with the lower-casing 49k vocabulary and decode it again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+
+    ``ids_sha256`` is taken over the IDs as little-endian 32-bit integers, ``decoded_sha256`` over the UTF-8 text.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         vocabulary = file.read()
-    return encode_and_decode(read_table(spark, data_dir, "documents", ["doc_id", "text"]), vocabulary)
+    encoded = encode_and_decode(read_table(spark, data_dir, "documents", ["doc_id", "text"]), vocabulary)
+    ids_sha256 = of_ids(lambda ids: sha256(ids).hexdigest(), "string")("ids")
+    return encoded.select("doc_id", "n_tokens", ids_sha256.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 # White space as Unicode defines it, for use inside a character class, and what only Python counts as such.
 SPACE = r"\t-\r \x85\xa0  -     　"
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -38,3 +44,19 @@ class RememberedWords(dict):
         found = self._older.get(word)
         self[word] = found = self._encode(word) if found is None else found
         return found
+
+
+def id_lists(encoded: list[bytes]) -> pa.Array:
+    """Token IDs, given as little-endian 32-bit integers, as one list for each text."""
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4"), pa.int32()))
+
+
+def of_ids(digest: Callable, kind: str):
+    """A column function that applies ``digest`` to lists of token IDs as little-endian 32-bit integers."""
+
+    def digests(ids: pa.Array) -> pa.Array:
+        data, ends = memoryview(ids.values.to_numpy().astype("<i4")).cast("B"), ids.offsets.to_pylist()
+        return pa.array([digest(data[4 * start : 4 * stop]) for start, stop in zip(ends, ends[1:], strict=False)], pa.int64() if kind == "long" else pa.string())
+
+    return F.arrow_udf(digests, kind)

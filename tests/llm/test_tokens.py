@@ -7,8 +7,8 @@ from zlib import crc32
 import pytest
 from tokenizers import Tokenizer
 
-from ordertide.llm.bpe import BytePairCodec, encode_and_decode
-from ordertide.llm.packing import ByteLevelTokenizer, byte_level_vocabulary, pack_documents, plan_sequences
+from ordertide.llm.bpe import BytePairCodec, encode_and_decode, encode_documents
+from ordertide.llm.packing import ByteLevelTokenizer, byte_level_vocabulary, pack_documents, packed_documents, plan_sequences
 
 TEXTS = ["", " ", "Hello, WORLD's  end!", "Straße ΟΔΟΣ 1234 x\x1cy\x85z", "a<|endoftext|>b", "naïve\n\n\n  café 😀 it'll", "aaaaaaaaaaaaaaaaaaaaaaab" * 9]
 
@@ -39,7 +39,12 @@ def test_byte_level_ids_equal_the_library():
 def test_encoding_odd_rows(odd_docs):
     rows = {row["doc_id"]: row for row in encode_and_decode(odd_docs, _definition()).collect()}
     assert rows[4]["n_tokens"] == rows[5]["n_tokens"] == 0
-    assert rows[4]["ids_sha256"] == rows[4]["decoded_sha256"] == sha256(b"").hexdigest()
+    assert rows[4]["ids"] == [] and rows[4]["decoded"] == ""
+    library = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    for doc in odd_docs.collect():
+        ids = library.encode(doc["text"] or "", add_special_tokens=False).ids
+        assert rows[doc["doc_id"]]["ids"] == ids
+        assert rows[doc["doc_id"]]["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert encode_and_decode(odd_docs.limit(0), _definition()).collect() == []
 
 
@@ -51,7 +56,7 @@ def test_packed_pieces_fill_sequences_without_gaps(odd_docs, capacity):
         ids = [*library.encode(doc["text"] or "", add_special_tokens=False).ids, 0]
         own = [row for row in rows if row["doc_id"] == doc["doc_id"]]
         for row in own:
-            assert row["ids_crc32"] == crc32(array("I", ids[row["start"] : row["start"] + row["length"]]).tobytes())
+            assert row["ids"] == ids[row["start"] : row["start"] + row["length"]]
             assert row["length"] == capacity or row["piece"] == 0
         assert {row["start"] + row["length"] for row in own if row["piece"] == max(r["piece"] for r in own)} == {len(ids)}
     ends = {}
@@ -62,6 +67,17 @@ def test_packed_pieces_fill_sequences_without_gaps(odd_docs, capacity):
     assert pack_documents(odd_docs.limit(0), byte_level_vocabulary(), capacity).collect() == []
 
 
+def test_queries_return_digests_of_the_ids(spark, sf0001):
+    docs = {row["doc_id"]: row["text"] or "" for row in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
+    tokenizer, codec = ByteLevelTokenizer(byte_level_vocabulary()), BytePairCodec(_definition())
+    for row in packed_documents(spark, sf0001).collect():
+        ids = tokenizer(docs[row["doc_id"]]) + bytes(4)
+        assert row["ids_crc32"] == crc32(ids[4 * row["start"] : 4 * (row["start"] + row["length"])])
+    for row in encode_documents(spark, sf0001).collect():
+        ids = codec.encode(docs[row["doc_id"]])
+        assert (row["ids_sha256"], row["decoded_sha256"]) == (sha256(ids.tobytes()).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest())
+
+
 def test_plans_place_every_piece_once_and_waste_little():
     draw = random.Random(2)
     for capacity in (10, 50, 100):
