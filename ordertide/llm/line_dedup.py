@@ -1,6 +1,7 @@
-"""Removes lines that repeat an earlier line of the corpus, up to one word.
+"""Removes lines that repeat an earlier line of the corpus, up to one word or character.
 
-Lines are compared as words, after lower-casing and with white space evened out.
+Lines are compared after lower-casing and with white space evened out: as words, or as characters
+if they have few words, as short lines and those of scripts without spaces do. Below, word means either.
 Exact repeats are found by hash. For the rest, every line emits the hash of what
 remains when one word is deleted; two lines one word apart share such a variant, or
 one is a variant of the other. Within a variant only the earliest line is of interest,
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from ordertide.llm.storage import joinable, saved
 from ordertide.sources.tables import read_table
 
-# Shorter lines (headings, greetings, list marks) may repeat.
+# Lines of fewer words are compared by character.
 LEAST_WORDS = 8
+# In shorter lines one character makes another word, so only exact repeats count.
+LEAST_CHARACTERS = 8
 
 
 def _plain(text: Column) -> Column:
@@ -32,6 +35,11 @@ def _plain(text: Column) -> Column:
     return F.lower(F.when(uneven, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")).otherwise(text))
 
 
+def _characters(words: Column) -> Column:
+    """Each character as a word of its own, marked so that it equals no word of a text."""
+    return F.trim(F.regexp_replace(F.translate(words, " ", "\x02"), "(?s)(.)", "$1\x01 "))
+
+
 def _without(words: str, place: str) -> str:
     """SQL for the text ``words`` of ``n`` words less the one at ``place``; all of it if ``place`` is -1."""
     return (
@@ -79,16 +87,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(_plain(F.col(text_col)), "\n", -1)).alias("place", "line")
     ).select("doc_id", "place", F.trim("line").alias("words"))
     count = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
-    worded = exploded.withColumn("n", count).where(F.col("n") >= least_words)
-    halves = F.array_distinct(
-        F.array(
-            *(
-                F.expr(f"xxhash64('{side}', {half}, substring_index(words, ' ', {sign}({half})))")
-                for half in ("cast((n - 1) / 2 as int)", "cast((n - 2) / 2 as int)")
-                for side, sign in (("start", ""), ("end", "-"))
-            )
-        )
-    )
+    worded = exploded.where("words != ''").withColumn("n", count).withColumn("characters", F.length("words"))
+
+    def halves_of(n: str, *parts: tuple[str, str]) -> Column:
+        sizes = (f"cast(({n} - 1) / 2 as int)", f"cast(({n} - 2) / 2 as int)")
+        return F.array_distinct(F.array(*(F.expr(f"xxhash64('{side}', {size}, {part.format(size)})") for size in sizes for side, part in parts)))
+
+    by_word = halves_of("n", ("start", "substring_index(words, ' ', {})"), ("end", "substring_index(words, ' ', -({}))"))
+    by_character = halves_of("characters", ("first", "left(words, {})"), ("last", "right(words, {})"))
+    halves = F.when(F.col("n") >= least_words, by_word).when(F.col("characters") >= LEAST_CHARACTERS, by_character)
     lines = saved(worded.select("doc_id", "place", F.xxhash64("words").alias("line"), halves.alias("halves")), "lines")
     firsts = saved(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
 
@@ -97,7 +104,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     suspected = exploded.join(joinable(saved(suspects, "suspects")), ["doc_id", "place"])
     texts = saved(
-        suspected.select(F.col("hash").alias("line"), "first", "words").withColumn("n", count).dropDuplicates(["line"]),
+        suspected.select(F.col("hash").alias("line"), "first", F.when(count < least_words, _characters(F.col("words"))).otherwise(F.col("words")).alias("words"))
+        .withColumn("n", count).dropDuplicates(["line"]),
         "suspect-texts",
     )
     near = _near_repeats(texts).select("line", F.lit(True).alias("near"))
@@ -110,9 +118,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and their number in ``removed_lines``.
 
-    A line of ``least_words`` words or more goes if an earlier line of the corpus has
-    the same words, or the same but for one word added, removed or replaced; the
-    earliest stays. All other lines and the order of lines stay as they are, and a document that
+    A line goes if an earlier line of the corpus has the same words, or the same but for one
+    word added, removed or replaced; the earliest stays. Lines of fewer than ``least_words``
+    words may differ in one character instead, if they have ``LEAST_CHARACTERS`` or more.
+    Blank lines, all other lines and the order of lines stay as they are, and a document that
     loses every line keeps its row with an empty text. Null texts stay null. Rows
     that repeat an ID lose the same lines; rows without an ID are left alone. The other
     columns pass through; one named ``removed_lines`` is replaced.

@@ -65,21 +65,22 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def _sequential(texts, least=8):
-    """Lines that stay when texts are read in order and a line within one word of an earlier one goes."""
+    """Lines that stay when texts are read in order and a line within one word, or character if short, of an earlier one goes."""
     earlier, result = [], []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            words = re.sub(r"\s+", " ", line.lower()).strip().split(" ")
+            plain = re.sub(r"\s+", " ", line.lower()).strip()
+            words = plain.split(" ")
+            words = words if len(words) >= least else [f"{character}|" for character in plain]
             near = lambda other, words=words: any(
                 words[:i] + words[i + a :] == other[:i] + other[i + b :]
                 for a, b in ((0, 0), (1, 1), (1, 0), (0, 1))
                 for i in range(max(len(words), len(other)))
             )
-            if len(words) < least or not any(map(near, earlier)):
+            if not plain or not (words in earlier or any(near(other) for other in earlier if min(len(words), len(other)) >= 8)):
                 kept.append(line)
-            if len(words) >= least:
-                earlier.append(words)
+            earlier.append(words)
         result.append("\n".join(kept))
     return result
 
@@ -107,6 +108,13 @@ def test_repeated_lines_equal_a_sequential_reading(spark):
     assert [found[i] for i in range(len(texts))] == _sequential(texts)
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    # Invented lines: exact copies, copies but for a character, a blank line and single letters.
+    texts = ["Read more here\n\nYes\n小狗喜欢在大海边看见新房子\na b c d e f g h", "read  more here\n\nYet\n小狗喜欢在大海旁看见新房子\nabcdefgh", "Read more there\nyes\n孩子需要面包"]
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row["text"] for row in sorted(found)] == [texts[0], "\nYet\nabcdefgh", "孩子需要面包"] == _sequential(texts)
+
+
 def test_repeated_lines_of_odd_rows(odd_docs):
     found = without_repeated_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "removed_lines"]
