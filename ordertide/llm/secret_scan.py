@@ -1,6 +1,6 @@
 """Finds credentials in texts and tells them from harmless strings.
 
-A broad pattern collects candidates: long unbroken strings with a digit. A random forest
+Candidates are long unbroken strings with a digit, every value after a secret's name and every password in a URL. A random forest
 then removes false positives by the candidate's length, how often its characters
 change kind, how much of it is made of common words, where the text comes from and the
 words around it. It learns from labelled findings; by default these are the candidates
@@ -29,6 +29,13 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_
 # Formats that vendors give their keys, and names that a value is a secret of.
 VENDOR_KEY = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}")
 NAMED_SECRET = re.compile(r"(?i)(password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*[\"']?$")
+NAMED_VALUE = re.compile(
+    r"(?i)(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[:=]\s*"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"']*[^\s\"'.,;:)\]}]))"
+)
+URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
+# A named value that is no ordinary word or small number.
+UNUSUAL = re.compile(r"(?s)(?=.*([0-9]|[a-z][A-Z])).{6,}")
 HARMLESS = re.compile(r"[0-9/_+-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 NAMED_CHECKSUM = re.compile(r"(?i)(sha-?[0-9]*|md5|checksum|digest|commit)[\"']?\s*[:= ]\s*[\"']?$")
 
@@ -63,11 +70,19 @@ def _features(found: str, source: str | None, before: str, after: str, common: f
 
 def _rule(found: str, before: str) -> float | None:
     """1 for what is surely a secret, 0 for what surely is none, else null."""
-    if VENDOR_KEY.fullmatch(found) or NAMED_SECRET.search(before):
+    if VENDOR_KEY.fullmatch(found) or NAMED_SECRET.search(before) and UNUSUAL.fullmatch(found):
         return 1.0
     return 0.0 if HARMLESS.fullmatch(found) or NAMED_CHECKSUM.search(before) else None
 
 
+def _candidates(text: str) -> dict[tuple[int, int], bool]:
+    """Start and stop of each candidate, and whether it is a password in a URL. Candidates may overlap."""
+    spans = {match.span(): False for match in CANDIDATE.finditer(text)}
+    spans.update((match.span(match.lastindex), False) for match in NAMED_VALUE.finditer(text))
+    spans.update((match.span(1), True) for match in URL_PASSWORD.finditer(text))
+    return spans
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter()
@@ -82,9 +97,9 @@ def _collect(common: frozenset[str]):
             rows = []
             for doc_id, source, text in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "source")), batch.column("text"), strict=True):
                 text = text.as_py() or ""
-                for match in CANDIDATE.finditer(text):
-                    before, after = text[max(0, match.start() - _AROUND) : match.start()], text[match.end() : match.end() + _AROUND]
-                    rows.append((doc_id, match.start(), match.end(), _features(match[0], source, before, after, common), _rule(match[0], before)))
+                for (start, stop), in_url in _candidates(text).items():
+                    found, before, after = text[start:stop], text[max(0, start - _AROUND) : start], text[stop : stop + _AROUND]
+                    rows.append((doc_id, start, stop, _features(found, source, before, after, common), 1.0 if in_url else _rule(found, before)))
             columns = [list(column) for column in zip(*rows, strict=True)] or [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.float64()]
             yield pa.RecordBatch.from_arrays(
@@ -135,8 +150,10 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     masked = F.aggregate(
         "_spans",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("place")),
-        lambda done, span: F.struct(
-            F.concat(done["text"], F.substring(text, done["place"] + 1, span["start"] - done["place"]), F.lit(MASK)).alias("text"), span["stop"].alias("place")
+        lambda done, span: F.struct(  # a span that overlaps the one before only makes it longer
+            F.when((span["start"] < done["place"]), done["text"])
+            .otherwise(F.concat(done["text"], F.substring(text, done["place"] + 1, span["start"] - done["place"]), F.lit(MASK))).alias("text"),
+            F.greatest(span["stop"], done["place"]).alias("place"),
         ),
         lambda done: F.concat(done["text"], F.substring(text, done["place"] + 1, F.length(text))),
     )

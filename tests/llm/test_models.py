@@ -38,6 +38,17 @@ def test_secrets_are_masked_and_numbers_are_not(spark):
         assert texts[i] == text.replace(secret, MASK)
 
 
+def test_named_values_and_passwords_in_urls_are_masked(spark):
+    # Invented credentials.
+    draw = random.Random(9)
+    forms = ['password = "{}"', "password: {}", 'api_key = "{}"', "postgres://admin:{}@db/prod"]
+    secrets = ["P@ssw0rd!2024", "hunter2", "qWmZxKfRtYpLsNvBhGjD", "S3cr3t!"]
+    rows = [(i, f"order {draw.randrange(10**15, 10**16)} and {forms[i % 4]} are here", secrets[i % 4]) for i in range(80)]
+    docs = spark.createDataFrame([(i, text.format(secret), "web") for i, text, secret in rows], "doc_id long, text string, source string")
+    texts = {row["doc_id"]: row["text"] for row in mask_secrets(docs).collect()}
+    assert texts == {i: text.format(MASK) for i, text, _ in rows}
+
+
 def test_secret_scan_of_odd_rows(odd_docs):
     assert find_secrets(odd_docs).collect() == []
     assert mask_secrets(odd_docs).exceptAll(odd_docs).collect() == []
