@@ -94,10 +94,13 @@ class TokenAligner:
         for (flat, counts, *_), own, other in zip(sides, ends, reversed(ends), strict=True):
             data, stops = (2 * flat + np.isin(own, other)).astype("<i4").tobytes(), 4 * np.cumsum(counts)
             marked.append([data[stop - 4 * count : stop] for stop, count in zip(stops.tolist(), counts.tolist(), strict=True)])
-        texts = [text.encode() for text in spaced]
-        ids = [[x.ids for x in first], [x["ids"] for x in second]]
-        decoded = [[b"".join(map(names.__getitem__, word)) for word in side] for side, names in zip(ids, (self._first_bytes, self._second_bytes), strict=True)]
-        return [pair if text == a == b else () for pair, text, a, b in zip(zip(*marked, strict=True), texts, *decoded, strict=True)]
+        pairs, names = list(zip(*marked, strict=True)), (self._first_bytes, self._second_bytes)
+        if all(b"".join(map(name.__getitem__, side[0].tolist())) == "".join(spaced).encode() for side, name in zip(sides, names, strict=True)):
+            return pairs
+        if len(words) == 1:
+            return [()]
+        middle = len(words) // 2  # one of the words is not rendered as it is
+        return self._align(words[:middle]) + self._align(words[middle:])
 
     def __call__(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Marked IDs of both tokenizers for each text."""

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text held by one slice; a single longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # What the remembered words of one Python worker take at most, besides the words of one slice.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 32 << 20
+# New words that are encoded at once.
+TOGETHER = 2_000
 # Python's own objects for one remembered word.
 _ENTRY_BYTES = 250
 
@@ -48,7 +50,9 @@ class WordMemory:
         if self._size > self._most:
             self._known, self._size = {}, 0
         new = list(set(words).difference(self._known))
-        for word, found in zip(new, self._encode(new) if new else [], strict=True):
-            self._known[word] = found
-            self._size += _ENTRY_BYTES + len(word) + sum(map(len, found))
+        for start in range(0, len(new), TOGETHER):
+            part = new[start : start + TOGETHER]
+            for word, found in zip(part, self._encode(part), strict=True):
+                self._known[word] = found
+                self._size += _ENTRY_BYTES + len(word) + sum(map(len, found))
         return self._known
