@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.streaming.workdir import fresh_dir
@@ -26,3 +26,8 @@ def joinable(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     For narrow tables: with a few numbers to a row, a million rows take tens of megabytes.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def joinable_by_size(df: DataFrame, row_bytes: Column, most: int = 64 << 20) -> DataFrame:
+    """``df``, marked for broadcasting if its rows take at most ``most`` bytes together; else Spark shuffles both sides."""
+    return F.broadcast(df) if (df.agg(F.sum(row_bytes)).first()[0] or 0) <= most else df

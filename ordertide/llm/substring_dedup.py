@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ordertide.llm.batches import slices
-from ordertide.llm.storage import saved
+from ordertide.llm.storage import joinable_by_size, saved
 from ordertide.sources.tables import read_table
 
 WIDTH = 50
-# Windows of the documents in one shard, on average.
-SHARD_WINDOWS = 200_000
+# Windows of the documents in one shard, on average; an automaton takes about a kilobyte for each.
+SHARD_WINDOWS = 50_000
 SPANS = "array<struct<start: int, stop: int>>"
 # Documents without an ID come after all others.
 LAST = 2**63 - 1
@@ -124,19 +124,19 @@ def _suspicious_windows(width: int):
     return find
 
 
-def _letters(*phrases: np.ndarray) -> list[int]:
-    """Each phrase as two letters, as those of an automaton have 32 bits."""
-    return np.stack(phrases, axis=1).astype("<i8").view("<u4").ravel().tolist()
+def _letters(*phrases: np.ndarray) -> str:
+    """Each phrase as eight letters. An automaton searches the letters that can follow one by one, so the alphabet must be small."""
+    return np.stack(phrases, axis=1).tobytes().decode("latin-1")
 
 
 def _locate(width: int):
     def locate(docs: pa.Table, passages: pa.Table) -> pa.Table:
         """The stretches of each document that an automaton of the shard's passages finds in earlier documents."""
         half, found = width // 2, []
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        automaton = ahocorasick.Automaton()
         letters = _letters(*(passages[name].to_numpy() for name in ("first", "second")))
         for i, earliest in enumerate(passages["earliest"].to_pylist()):
-            automaton.add_word(tuple(letters[4 * i : 4 * i + 4]), earliest)
+            automaton.add_word(letters[16 * i : 16 * i + 16], earliest)
         automaton.make_automaton()
         for row in range(docs.num_rows if len(automaton) else 0):
             doc_id = docs["doc_id"][row].as_py()
@@ -145,7 +145,7 @@ def _locate(width: int):
             places, index = np.unique(np.concatenate([starts, starts + half]), return_index=True)
             order = np.lexsort((places, places % half))  # phrases that follow each other half a window apart
             places, phrases = places[order], np.concatenate([firsts, seconds])[index[order]]
-            ends = [end // 2 for end, earliest in automaton.iter(tuple(_letters(phrases))) if end % 2 and earliest < own]
+            ends = [end // 8 for end, earliest in automaton.iter(_letters(phrases)) if end % 8 == 7 and earliest < own]
             ends = np.array(ends, np.int64)
             repeated = np.sort(places[ends - 1][places[ends] - places[ends - 1] == half])
             if len(repeated):
@@ -165,7 +165,8 @@ def _order(column: str = "doc_id") -> Column:
 
 def _joined(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """``texts`` with what was found for the row of the same ID and version."""
-    found = found.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    list_bytes = 8 * F.size([name for name in found.columns if name not in ("doc_id", "version")][0])
+    found = joinable_by_size(found, 32 + list_bytes).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     return texts.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), how).drop("_id", "_version")
 
 
@@ -195,13 +196,13 @@ def repeated_passages(texts: DataFrame, width: int = WIDTH) -> DataFrame:
 
     shards = 1 + (windows.agg(F.sum(F.size("starts"))).first()[0] or 0) // SHARD_WINDOWS
     dealt = windows.withColumn("shard", F.pmod(F.xxhash64(*named), F.lit(shards)))
-    phrases = dealt.select("doc_id", "shard", F.explode(F.arrays_zip("firsts", "seconds")).alias("both")).select("doc_id", "shard", "both.firsts", "both.seconds")
-    met = saved(
-        phrases.groupBy(F.col("firsts").alias("first"), F.col("seconds").alias("second"), "shard").agg(F.min(_order()).alias("least"), F.max(_order()).alias("most")),
-        "met-windows",
+    phrases = dealt.select("doc_id", "shard", F.explode(F.arrays_zip("firsts", "seconds")).alias("both"))
+    confirmed = (
+        phrases.groupBy(F.col("both.firsts").alias("first"), F.col("both.seconds").alias("second"))
+        .agg(F.min(_order()).alias("earliest"), F.max(_order()).alias("latest"), F.collect_set("shard").alias("shards"))
+        .where("earliest < latest")
     )
-    confirmed = met.groupBy("first", "second").agg(F.min("least").alias("earliest"), F.max("most").alias("latest")).where("earliest < latest")
-    passages = met.join(confirmed, ["first", "second"]).where("most > earliest").select("shard", "first", "second", "earliest")
+    passages = confirmed.select("first", "second", "earliest", F.explode("shards").alias("shard"))
     located = dealt.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(_locate(width), f"doc_id long, version long, spans {SPANS}")
     return saved(located.dropDuplicates(named).union(copies), "repeated-passages")
 
