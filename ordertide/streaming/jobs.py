@@ -18,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.config import DAY_MS, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, WINDOW_MS
 from ordertide.functions import codec
-from ordertide.functions.timefmt import local_date
+from ordertide.functions.timefmt import floor_div, local_date
 from ordertide.operators import messages as msg
 from ordertide.operators import sales
 from ordertide.operators.items import change_points, item_panes
@@ -43,10 +43,8 @@ BUYER = "order_date string, user_id long, tick_ms long"
 STORE_ROW = "key string, value string, tick_ms long"
 ITEM_STORE_ROW = "key string, value string, since_ms long, tick_ms long"
 PANE = "item_id long, pane_end_ms long, qty long, orders long"
-REACHED = "fired_ms long, closed_ms long"
+REACHED = "horizon_ms long, partitions map<int, long>"
 EVENT_WINDOW = "item_id long, window_start_ms long, qty long"
-# Batch numbers from here on belong to the end of a topic.
-FINISH = 1 << 40
 
 
 def run_query(writer, checkpoint: str, trigger: dict | None) -> None:
@@ -140,7 +138,11 @@ class SalesTotals:
             touched = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id).join(changes.select("order_date").distinct(), "order_date", "left_semi")
             keys = sales.dated_keys(touched.select("order_date", "tick_ms", *sales.totals()))
         else:
-            keys = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
+            # A late order changes its date's totals under an old tick, so the newest tick is served from the totals of its date.
+            last = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id).orderBy(F.desc("tick_ms"), F.desc("order_date")).limit(1)
+            newest = sales.serve_by_tick(last.select("order_date", "tick_ms", *sales.totals()))
+            earlier = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
+            keys = newest.union(earlier.join(F.broadcast(last.select("tick_ms")), "tick_ms", "left_anti"))
         self.write_store(keys.select("key", "value", "tick_ms"), batch_id)
         for frame in (running, changes, batch):
             frame.unpersist()
@@ -221,22 +223,25 @@ def resume_daily_sales_after_stop(spark: SparkSession, data_dir: str, stop_share
 class HotItems:
     """Units of each item in the trailing hour at every 5 s window end, and the closed panes.
 
-    Batch ``n`` starts from the panes that batch ``n - 1`` left, those of the last hour
-    and those still open. It fires the window ends that its messages have passed by
-    ``lateness_ms``, so that messages read out of order still count, and leaves its own
-    panes. What it reads is bounded by that time, and a batch replayed after a
-    failure gives the same result. Orders that come later still count in the
-    windows that have not fired, and their panes are listed in ``late_panes``.
+    The *horizon* is the time up to which all windows have fired and all panes are closed. It follows the topic
+    partition that has been read least far, less ``lateness_ms``, so orders of partitions that are
+    read at different speeds still meet in their windows. A partition that lags more than ``patience_ms``
+    behind the first one is not waited for. Orders behind the horizon are never lost: their panes are
+    added to ``late_panes``, and every window that counts them is written again.
 
-    ``write_store(rows, batch_id)`` receives ``key, value, since_ms, tick_ms``: the key has
+    Batch ``n`` starts from the panes and the horizon that batch ``n - 1`` left. What it reads is bounded by
+    the last hour and the hours that it corrects, and a batch replayed after a failure gives the same result.
+
+    ``write_store(rows, number)`` receives ``key, value, since_ms, tick_ms``: the key has
     this value at every window end from ``since_ms`` to ``tick_ms``. Of several values of
-    a key the one of the latest ``tick_ms`` counts. By default the rows go to a
+    a key the one of the latest ``tick_ms`` counts, and then that of the greatest number. By default the rows go to a
     Parquet log, which ``served`` and ``history`` read.
     """
 
-    def __init__(self, spark: SparkSession, run_dir: str, lateness_ms: int = PANE_MS, write_store=None):
+    def __init__(self, spark: SparkSession, run_dir: str, lateness_ms: int = 0, write_store=None, patience_ms: int = 60_000):
         self.spark = spark
         self.lateness_ms = lateness_ms
+        self.patience_ms = patience_ms
         self.checkpoint = f"{run_dir}/ckpt"
         self.panes = f"{run_dir}/panes"
         self.reached = f"{run_dir}/reached"
@@ -245,67 +250,93 @@ class HotItems:
         self.late = f"{run_dir}/late_panes"
         self.store = f"{run_dir}/store"
         self.quarantine = f"{run_dir}/quarantine"
-        self.write_store = write_store or (lambda rows, batch_id: logs.write_batch(rows, self.store, batch_id))
+        self.write_store = write_store or (lambda rows, number: logs.write_batch(rows, self.store, number))
 
     def served(self) -> DataFrame:
         rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
         return logs.latest(rows, ["key"], ["tick_ms", "batch_id"]).select("key", "value")
 
     def history(self) -> DataFrame:
-        """``item_id, window_end_ms, value``: every value written to an item's key."""
+        """``item_id, window_end_ms, value``: the value last written to an item's key for each window end."""
         rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
-        return rows.select(
+        written = rows.select(
             F.substring("key", len(ITEM_KEY_PREFIX) + 1, 20).cast("long").alias("item_id"),
             F.explode(F.sequence("since_ms", "tick_ms", F.lit(PANE_MS).cast("long"))).alias("window_end_ms"),
             "value",
+            "batch_id",
         )
+        return written.groupBy("item_id", "window_end_ms").agg(F.max_by("value", "batch_id").alias("value"))
 
     def closed_panes(self) -> DataFrame:
-        return logs.read_log(self.spark, self.closed, PANE).select("item_id", "pane_end_ms", "qty")
+        """``item_id, pane_end_ms, qty`` of all closed panes, with the orders that came after they were closed."""
+        both = logs.read_log(self.spark, self.closed, PANE).union(logs.read_log(self.spark, self.late, PANE))
+        return both.groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"))
 
-    def _reached(self, batch_id: int) -> Row:
-        """Up to where windows had fired and panes were closed after a batch."""
-        return logs.read_batch(self.spark, self.reached, REACHED, batch_id).first() or Row(fired_ms=START, closed_ms=START)
+    def _reached(self, table: str, batch_id: int) -> Row:
+        """The horizon and the latest arrival in each topic partition after a batch."""
+        return logs.read_batch(self.spark, table, REACHED, batch_id).first() or Row(horizon_ms=START, partitions={})
 
-    def _save_reached(self, table: str, batch_id: int, fired_ms: int, closed_ms: int) -> None:
-        row = self.spark.range(1).select(F.lit(fired_ms).cast("long").alias("fired_ms"), F.lit(closed_ms).cast("long").alias("closed_ms"))
-        logs.write_batch(row, table, batch_id)
+    def _save_reached(self, table: str, batch_id: int, horizon_ms: int, partitions: dict[int, int]) -> None:
+        logs.write_batch(self.spark.createDataFrame([(horizon_ms, partitions)], REACHED), table, batch_id)
 
-    def _fire(self, panes: DataFrame, after_ms: int, upto_ms: int, batch_id: int) -> None:
-        """Write the keys of all items for the window ends in ``(after_ms, upto_ms]``."""
-        runs = change_points(panes).where(F.col("orders") > 0)
-        writes = runs.select(
-            F.concat(F.lit(ITEM_KEY_PREFIX), F.col("item_id").cast("string")).alias("key"),
+    def _values(self, points: DataFrame, item: str, since: Column, until: Column) -> DataFrame:
+        """Store rows for the window ends from ``since`` to ``until`` in which an item has orders."""
+        rows = points.where(F.col("orders") > 0).select(
+            F.concat(F.lit(ITEM_KEY_PREFIX), F.col(item).cast("string")).alias("key"),
             F.col("qty").cast("string").alias("value"),
-            F.greatest(F.col("t"), F.lit(after_ms + PANE_MS)).alias("since_ms"),
-            F.least(F.col("next_t") - PANE_MS, F.lit(upto_ms)).alias("tick_ms"),
+            F.greatest(F.col("t"), since).alias("since_ms"),
+            F.least(F.col("next_t") - PANE_MS, until).alias("tick_ms"),
         )
-        self.write_store(writes.where(F.col("since_ms") <= F.col("tick_ms")), batch_id)
-
-    def _close(self, panes: DataFrame, after_ms: int, upto_ms: int, batch_id: int) -> None:
-        """Append the panes that end in ``(after_ms, upto_ms]``."""
-        ended = (F.col("pane_end_ms") > after_ms) & (F.col("pane_end_ms") <= upto_ms)
-        logs.write_batch(panes.where(ended), self.closed, batch_id)
+        return rows.where(F.col("since_ms") <= F.col("tick_ms"))
+
+    def _fired(self, panes: DataFrame, after_ms: int, upto_ms: int) -> DataFrame:
+        """The values of all items for the window ends in ``(after_ms, upto_ms]``."""
+        return self._values(change_points(panes), "item_id", F.lit(after_ms + PANE_MS), F.lit(upto_ms))
+
+    def _corrected(self, late: DataFrame, horizon_ms: int) -> DataFrame:
+        """New values for the hours of windows up to the horizon that count a pane of ``late``, by item."""
+        hour = floor_div(F.col("pane_end_ms") - 1, WINDOW_MS)
+        touching = F.explode(F.array(hour, hour + 1)).alias("hour")  # a pane counts in windows of its own hour and the next
+        touched = late.select("item_id", touching).distinct().persist()
+        hours = sorted({row["hour"] + shift for row in touched.select("hour").distinct().collect() for shift in (-1, 0)})
+        known = [logs.read_parts(self.spark, table, PANE, "hour", hours) for table in (self.closed, self.late)]
+        panes = known[0].union(known[1]).where(F.col("pane_end_ms") <= horizon_ms).groupBy("item_id", "pane_end_ms")
+        panes = panes.agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders"))
+        spread = panes.select("item_id", "pane_end_ms", "qty", "orders", touching).join(touched, ["item_id", "hour"], "left_semi")
+        points = change_points(spread.withColumn("item_id", F.struct("item_id", "hour")))
+        start = F.col("item_id.hour") * WINDOW_MS
+        return self._values(points, "item_id.item_id", start + PANE_MS, F.least(start + WINDOW_MS, F.lit(horizon_ms)))
+
+    def _close(self, panes: DataFrame, table: str, after_ms: int, upto_ms: int, number: int) -> None:
+        """Add the panes that end in ``(after_ms, upto_ms]`` to a table by hour."""
+        ended = panes.where((F.col("pane_end_ms") > after_ms) & (F.col("pane_end_ms") <= upto_ms))
+        hour = floor_div(F.col("pane_end_ms") - 1, WINDOW_MS)
+        logs.write_parts(ended.select("item_id", "pane_end_ms", "qty", "orders", hour.alias("hour")), table, "hour", number)
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         quarantine(batch, self.quarantine, batch_id)
         orders = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
-        before = self._reached(batch_id - 1)
-        finished = logs.read_batch(self.spark, self.finished, REACHED, batch_id - 1).first()
-        closed = max(before.closed_ms, finished.closed_ms if finished else START)
-        seen = orders.agg(F.max("arrival_ms")).first()[0]
-        upto = before.fired_ms if seen is None else max(before.fired_ms, (seen - self.lateness_ms) // PANE_MS * PANE_MS)
-
-        new = item_panes(orders)
-        logs.write_batch(new.where(F.col("pane_end_ms") <= closed), self.late, batch_id)
+        before, finished = (self._reached(table, batch_id - 1) for table in (self.reached, self.finished))
+        horizon = max(before.horizon_ms, finished.horizon_ms)
+        partitions = dict(before.partitions)
+        for row in batch.groupBy("kafka_partition").agg(F.max("arrival_ms").alias("latest")).collect():
+            partitions[row["kafka_partition"]] = max(row["latest"], partitions.get(row["kafka_partition"], START))
+        slowest = max(min(partitions.values(), default=START), max(partitions.values(), default=START) - self.patience_ms)
+        upto = max(horizon, (slowest - self.lateness_ms) // PANE_MS * PANE_MS)
+
+        new = item_panes(orders).persist()
         known = logs.read_batch(self.spark, self.panes, PANE, batch_id - 1)
         panes = known.unionByName(new).groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders")).persist()
-        self._fire(panes, before.fired_ms, upto, batch_id)
-        self._close(panes, closed, upto, batch_id)
+        values, late = self._fired(panes, horizon, upto), new.where(F.col("pane_end_ms") <= horizon)
+        if not late.isEmpty():
+            self._close(late, self.late, START, horizon, 2 * batch_id)
+            values = values.union(self._corrected(late, horizon))
+        self.write_store(values, 2 * batch_id)
+        self._close(panes, self.closed, horizon, upto, 2 * batch_id)
         logs.write_batch(panes.where(F.col("pane_end_ms") > upto - WINDOW_MS), self.panes, batch_id)
-        self._save_reached(self.reached, batch_id, upto, max(closed, upto))
-        for frame in (panes, batch):
+        self._save_reached(self.reached, batch_id, upto, partitions)
+        for frame in (panes, new, batch):
             frame.unpersist()
 
     def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int = 4) -> None:
@@ -316,19 +347,19 @@ class HotItems:
     def finish(self) -> None:
         """Fire every window that is left and close every pane, when the topic has ended.
 
-        A later run goes on from the state before: it fires these windows again with what has
-        come since, and its next ``finish`` replaces the windows fired by this one.
+        If the topic goes on after all, its orders correct the windows fired here.
         """
         last = logs.read_log(self.spark, self.reached, REACHED).agg(F.max("batch_id")).first()[0]
         if last is None:
             return
-        reached, panes = self._reached(last), logs.read_batch(self.spark, self.panes, PANE, last)
-        end = panes.agg(F.max("pane_end_ms")).first()[0]
-        if end is None:
+        reached, panes = self._reached(self.reached, last), logs.read_batch(self.spark, self.panes, PANE, last)
+        latest = panes.agg(F.max("pane_end_ms")).first()[0]
+        if latest is None:
             return
-        self._fire(panes, reached.fired_ms, end + WINDOW_MS, FINISH)
-        self._close(panes, reached.closed_ms, end, FINISH + last)
-        self._save_reached(self.finished, last, reached.fired_ms, end)
+        end = max(reached.horizon_ms, latest + WINDOW_MS)
+        self.write_store(self._fired(panes, reached.horizon_ms, end), 2 * last + 1)
+        self._close(panes, self.closed, reached.horizon_ms, end, 2 * last + 1)
+        self._save_reached(self.finished, last, end, {})
 
 
 def _items_run(spark: SparkSession, data_dir: str, name: str) -> HotItems:
@@ -367,6 +398,42 @@ def resume_hot_items_after_stop(spark: SparkSession, data_dir: str, stop_share:
     return job.served()
 
 
+def recover_hot_items_job(spark: SparkSession, data_dir: str, partition: int | None = None) -> DataFrame:
+    """The panes that change when a topic partition can be read only after all others.
+
+    Every window fires from the other partitions first. The late partition, by default the one with
+    the least number, then corrects panes, windows and store keys.
+    """
+    run_dir = fresh_dir(spark, "recover_hot_items")
+    messages = tables.item_messages(spark, data_dir)
+    if partition is None:
+        partition = messages.agg(F.min("kafka_partition")).first()[0]
+    is_late = F.col("kafka_partition") == partition
+    source = stage_topic(spark, messages.where(~is_late), run_dir)
+    job = HotItems(spark, run_dir, lateness_ms=REPLAY_SLICE_MS)
+    job.run(source)
+    job.finish()
+    return recovered_panes(job, stage_topic(spark, messages.where(is_late), run_dir, part="late"))
+
+
+def recovered_panes(job: HotItems, source: str | DataFrame) -> DataFrame:
+    """Read what was missing and return each changed pane: ``item_id, pane_end_ms, late_orders, qty_before, qty``."""
+    known = logs.read_log(job.spark, job.reached, REACHED).agg(F.max("batch_id")).first()[0]
+    job.run(source)
+    job.finish()
+    panes = logs.read_log(job.spark, job.closed, PANE).union(logs.read_log(job.spark, job.late, PANE))
+    is_new = F.col("batch_id") > 2 * (-1 if known is None else known) + 1
+    return (
+        panes.groupBy("item_id", "pane_end_ms")
+        .agg(
+            F.sum(F.when(is_new, F.col("orders")).otherwise(0)).alias("late_orders"),
+            F.coalesce(F.sum(F.when(~is_new, F.col("qty"))), F.lit(0)).cast("long").alias("qty_before"),
+            F.sum("qty").alias("qty"),
+        )
+        .where(F.col("late_orders") > 0)
+    )
+
+
 # ------------------------------------------------------- event-time watermark
 
 

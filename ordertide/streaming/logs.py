@@ -29,6 +29,26 @@ def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> D
         return spark.createDataFrame([], schema)
 
 
+def write_parts(df: DataFrame, table: str, part: str, batch_id: int) -> None:
+    """Add the rows of one batch to a table kept in folders by the column ``part``; a repeated batch replaces its own rows."""
+    writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(part, "batch_id").parquet(table)
+
+
+def read_parts(spark: SparkSession, table: str, schema: str, part: str, values: list[int | str]) -> DataFrame:
+    """The rows of some parts, of all batches. Only the folders of these parts are listed, so the rest may grow."""
+    full = f"{schema}, batch_id long"
+    folders = [f"{table}/{part}={{{','.join(map(str, values[i : i + 500]))}}}" for i in range(0, len(values), 500)]
+    found = spark.createDataFrame([], full)
+    for folder in folders:
+        try:
+            rows = spark.read.schema(full).option("basePath", table).parquet(folder)
+        except AnalysisException:  # nothing was written there yet
+            continue
+        found = found.union(rows.select(found.columns))
+    return found
+
+
 def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Add the messages of a batch that the table does not hold yet, whatever run wrote them.
 
