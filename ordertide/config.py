@@ -6,6 +6,7 @@ what is served today.
 """
 
 # Business time zone: Asia/Shanghai, a fixed UTC+8 offset with no daylight saving.
+BUSINESS_ZONE = "Asia/Shanghai"
 ZONE_OFFSET_MS = 8 * 3600 * 1000
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.config import DAY_MS, HOUR_MS, ZONE_OFFSET_MS
+from ordertide.config import BUSINESS_ZONE, DAY_MS, HOUR_MS, ZONE_OFFSET_MS
 
 # Amounts below this have exact cents as a double.
 EXACT_PRICE = 1e13
@@ -59,6 +59,20 @@ def local_date(ms: Column | str) -> Column:
     return F.coalesce(usual, F.concat(year.cast("string"), F.date_format(within, "-MM-dd")))
 
 
+def zone_date(ms: Column | str, zone: str) -> Column:
+    """``yyyy-MM-dd`` date of an epoch-millisecond time by the clocks of a time zone, with the rules that held at that moment.
+
+    The business zone keeps its fixed offset throughout. Times before the year 1 or after 9999
+    take the offset of the nearest year in between.
+    """
+    if zone == BUSINESS_ZONE:
+        return local_date(ms)
+    first, last = (F.lit(day * DAY_MS).cast("long") for day in FOUR_DIGIT_YEARS)
+    within = F.greatest(F.least(_col(ms), last), first)
+    offset = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(within), zone)) - within
+    return local_date(F.coalesce(F.try_add(_col(ms), offset - ZONE_OFFSET_MS), _col(ms)))
+
+
 def local_hour(ms: Column | str) -> Column:
     """Hour 0..23 of the business-zone clock."""
     return floor_div(_local_time(ms) % DAY_MS, HOUR_MS).cast("int")

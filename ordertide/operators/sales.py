@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import GMV_KEY, SALES_TICK_MS, USER_COUNT_KEY
-from ordertide.functions.timefmt import beyond_cents, cents, floor_div, java_number, local_date, local_hour, local_midnight_ms, money, revenue
+from ordertide.functions.timefmt import beyond_cents, cents, floor_div, java_number, local_date, local_hour, local_midnight_ms, money, revenue, zone_date
 
 # Lags are searched for their median in ranges of 2 ** LAG_RANGE_BITS milliseconds.
 LAG_RANGE_BITS = 12
@@ -26,6 +26,15 @@ def daily_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_by_zone(orders: DataFrame, zones: list[str]) -> DataFrame:
+    """Orders, GMV and exact buyers per business day of each time zone; days may have 23 or 25 hours."""
+    dates = F.array(*(F.struct(F.lit(zone).alias("zone"), zone_date("event_ms", zone).alias("order_date")) for zone in zones))
+    dated = orders.select(F.inline(dates), "price", "user_id")
+    return dated.groupBy("zone", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), revenue("price").alias("gmv"), F.count_distinct("user_id").alias("buyers")
+    )
+
+
 def daily_gmv(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(revenue("price").alias("gmv"))
 

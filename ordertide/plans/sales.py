@@ -44,6 +44,10 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_metrics(sales_orders(spark, data_dir))
 
 
+def daily_sales_by_zone(spark: SparkSession, data_dir: str, zones: tuple[str, ...] = ("Asia/Shanghai", "America/New_York")) -> DataFrame:
+    return sales.daily_sales_by_zone(decode_order_messages(spark, data_dir), list(zones))
+
+
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.metric_rows(daily_metrics(spark, data_dir))
 

@@ -55,6 +55,11 @@ def run_query(writer, checkpoint: str, trigger: dict | None) -> None:
         raise q.exception()
 
 
+def run_name(checkpoint: str) -> str:
+    """A name for all batches that share a checkpoint."""
+    return uuid5(NAMESPACE_URL, checkpoint).hex
+
+
 def decoded(stream: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
     return msg.classify(stream, fmt)
 
@@ -102,21 +107,27 @@ class SalesTotals:
         rows = logs.read_log(self.spark, self.store, STORE_ROW)
         return logs.latest(rows, ["key"], ["tick_ms", "batch_id"]).select("key", "value")
 
+    def remember(self, buyers: DataFrame, batch_id: int) -> None:
+        """Add ``order_date, user_id, tick_ms`` to the known buyers, which are kept by date."""
+        logs.write_parts(buyers, self.buyers, "order_date", batch_id)
+
     def _new_buyers(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """First tick of each buyer that no earlier batch has seen on that date."""
         dates = [row["order_date"] for row in orders.select("order_date").distinct().collect()]
-        known = logs.read_log(self.spark, self.buyers, BUYER).where((F.col("batch_id") < batch_id) & F.col("order_date").isin(dates))
+        seen = logs.read_parts(self.spark, self.buyers, BUYER, "order_date", dates).where(F.col("batch_id") < batch_id)
         pairs = orders.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
-        new = pairs.join(known.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti")
-        logs.write_batch(new, self.buyers, batch_id, partition_by=["order_date"])
-        return logs.read_batch(self.spark, self.buyers, BUYER, batch_id)
+        new = pairs.join(seen.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti").persist()
+        self.remember(new, batch_id)
+        return new
 
-    def _fold(self, batch: DataFrame, batch_id: int, dated: bool) -> None:
+    def fold(self, batch: DataFrame, batch_id: int, dated: bool = False) -> None:
+        """Add a batch of decoded messages to the totals and refresh the store."""
         batch = batch.persist()
         quarantine(batch, self.quarantine, batch_id)
         accepted = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
         orders = msg.with_order_date(accepted).withColumn("tick_ms", sales.tick_of("arrival_ms"))
-        changes = sales.changes_per_tick(orders, self._new_buyers(orders, batch_id)).persist()
+        new_buyers = self._new_buyers(orders, batch_id)
+        changes = sales.changes_per_tick(orders, new_buyers).persist()
 
         before = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id - 1)
         start = before.select("order_date", F.lit(START).alias("tick_ms"), "exact", "beyond", "buyers")
@@ -144,13 +155,13 @@ class SalesTotals:
             earlier = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
             keys = newest.union(earlier.join(F.broadcast(last.select("tick_ms")), "tick_ms", "left_anti"))
         self.write_store(keys.select("key", "value", "tick_ms"), batch_id)
-        for frame in (running, changes, batch):
+        for frame in (running, changes, new_buyers, batch):
             frame.unpersist()
 
     def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int = 4) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
-        writer = messages.writeStream.foreachBatch(lambda batch, batch_id: self._fold(batch, batch_id, dated))
+        writer = messages.writeStream.foreachBatch(lambda batch, batch_id: self.fold(batch, batch_id, dated))
         run_query(writer, f"{self.run_dir}/ckpt", trigger)
 
 
@@ -484,7 +495,7 @@ def ingest_topic(
     each ``(kafka_partition, kafka_offset)`` once: offsets delivered again, by a
     retried batch or a run with a new checkpoint, leave them unchanged.
     """
-    run = uuid5(NAMESPACE_URL, checkpoint).hex
+    run = run_name(checkpoint)
     messages = decoded(topics.as_stream(spark, source), fmt)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
