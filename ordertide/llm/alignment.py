@@ -148,6 +148,11 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The linked IDs of every group, the first one in the upper half of the number."""
     a, b = _flat(batch.column("a"))[0], _flat(batch.column("b"))[0]
@@ -155,7 +160,7 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_rows(batches):
         links, counts = np.unique(_links(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(links, pa.int64()), pa.array(counts, pa.int64())], ["link", "n"])
 
@@ -165,35 +170,33 @@ def _describe(known):
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = known.value
-        written: dict[int, tuple[str, ...]] = {}
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                (a, a_stops), (b, b_stops) = (_flat(batch.column(name)) for name in ("a", "b"))
-                found = np.searchsorted(links, _links(batch))
-                # The tokens of a group stand together: those of the first tokenizer, then those of the second.
-                a_group, b_group = (np.cumsum(side % 2) - side % 2 for side in (a, b))
-                a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
-                b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")
-                tokens = np.empty(len(a) + len(b), np.int64)
-                tokens[a_place], tokens[b_place] = a, b + (1 << 32)
-                for token in np.unique(tokens).tolist():
-                    if token not in written:
-                        mark = "," if token % 2 == 0 else ";" if token >> 32 else "|"
-                        written[token] = str((token & 0xFFFFFFFF) >> 1) + mark
-                texts = list(map(written.__getitem__, tokens.tolist()))
-                groups = np.cumsum(a % 2)
-                ends = np.concatenate([[0], groups])[a_stops]
-                total, top = (np.concatenate([[0], np.cumsum(x[found])]) for x in (counts, best))
-                size = lambda stops: np.diff(stops, prepend=0)
-                both = a_stops + b_stops
-                n_groups = size(ends)
-                columns = [size(a_stops), size(b_stops), n_groups, n_groups, size(top[ends]), size(total[ends])]
-                joined = ["".join(texts[i:j])[:-1] for i, j in zip([0, *both[:-1].tolist()], both.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in columns), pa.array(joined, pa.string())],
-                    [field.split()[0] for field in COLUMNS.split(", ")],
-                )
+        written: dict[int, str] = {}
+        for batch in _few_rows(batches):
+            (a, a_stops), (b, b_stops) = (_flat(batch.column(name)) for name in ("a", "b"))
+            found = np.searchsorted(links, _links(batch))
+            # The tokens of a group stand together: those of the first tokenizer, then those of the second.
+            a_group, b_group = (np.cumsum(side % 2) - side % 2 for side in (a, b))
+            a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+            b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")
+            tokens = np.empty(len(a) + len(b), np.int64)
+            tokens[a_place], tokens[b_place] = a, b + (1 << 32)
+            for token in np.unique(tokens).tolist():
+                if token not in written:
+                    mark = "," if token % 2 == 0 else ";" if token >> 32 else "|"
+                    written[token] = str((token & 0xFFFFFFFF) >> 1) + mark
+            texts = list(map(written.__getitem__, tokens.tolist()))
+            groups = np.cumsum(a % 2)
+            ends = np.concatenate([[0], groups])[a_stops]
+            total, top = (np.concatenate([[0], np.cumsum(x[found])]) for x in (counts, best))
+            size = lambda stops: np.diff(stops, prepend=0)
+            both = a_stops + b_stops
+            n_groups = size(ends)
+            columns = [size(a_stops), size(b_stops), n_groups, n_groups, size(top[ends]), size(total[ends])]
+            joined = ["".join(texts[i:j])[:-1] for i, j in zip([0, *both[:-1].tolist()], both.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in columns), pa.array(joined, pa.string())],
+                [field.split()[0] for field in COLUMNS.split(", ")],
+            )
 
     return describe
 

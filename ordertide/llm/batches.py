@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 # Text held by one slice; a single longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 # What the remembered words of one Python worker take at most, besides the words of one slice.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 96 << 20
 # New words that are encoded at once.
 TOGETHER = 2_000
 # Python's own objects for one remembered word.
