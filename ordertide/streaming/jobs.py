@@ -280,8 +280,12 @@ class HotItems:
 
     def closed_panes(self) -> DataFrame:
         """``item_id, pane_end_ms, qty`` of all closed panes, with the orders that came after they were closed."""
-        both = logs.read_log(self.spark, self.closed, PANE).union(logs.read_log(self.spark, self.late, PANE))
-        return both.groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"))
+        return self.written_panes().groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"))
+
+    def written_panes(self) -> DataFrame:
+        """What each batch closed or added later: ``item_id, pane_end_ms, qty, orders, batch_id``."""
+        closed, late = (logs.read_log(self.spark, table, PANE).drop("hour") for table in (self.closed, self.late))
+        return closed.unionByName(late)
 
     def _reached(self, table: str, batch_id: int) -> Row:
         """The horizon and the latest arrival in each topic partition after a batch."""
@@ -432,10 +436,9 @@ def recovered_panes(job: HotItems, source: str | DataFrame) -> DataFrame:
     known = logs.read_log(job.spark, job.reached, REACHED).agg(F.max("batch_id")).first()[0]
     job.run(source)
     job.finish()
-    panes = logs.read_log(job.spark, job.closed, PANE).union(logs.read_log(job.spark, job.late, PANE))
     is_new = F.col("batch_id") > 2 * (-1 if known is None else known) + 1
     return (
-        panes.groupBy("item_id", "pane_end_ms")
+        job.written_panes().groupBy("item_id", "pane_end_ms")
         .agg(
             F.sum(F.when(is_new, F.col("orders")).otherwise(0)).alias("late_orders"),
             F.coalesce(F.sum(F.when(~is_new, F.col("qty"))), F.lit(0)).cast("long").alias("qty_before"),
