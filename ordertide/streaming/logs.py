@@ -31,7 +31,8 @@ def read_batch(spark: SparkSession, table: str, schema: str, batch_id: int) -> D
 
 def write_parts(df: DataFrame, table: str, part: str, batch_id: int) -> None:
     """Add the rows of one batch to a table kept in folders by the column ``part``; a repeated batch replaces its own rows."""
-    writer = df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalanced, the rows of a part are written by few tasks, and a large part by several.
+    writer = df.hint("rebalance", part).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(part, "batch_id").parquet(table)
 
 
