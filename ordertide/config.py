@@ -42,6 +42,7 @@ USER_COUNT_KEY = "userCount = "
 # Prefix of the per-item keys written by the hot-item job.
 ITEM_KEY_PREFIX = "sku_id="
 
-# Topics of the two message feeds.
+# Topics of the message feeds; the keyed one carries sales under their order number.
 SALES_TOPIC = "order_created"
+KEYED_SALES_TOPIC = "order_keyed"
 ITEM_TOPIC = "order_detail"

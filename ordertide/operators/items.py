@@ -187,13 +187,15 @@ def with_event_watermark(
     delay_ms: int = WATERMARK_DELAY_MS,
     window_ms: int = EVENT_WINDOW_MS,
     block_ms: int = 1000,
+    seen_ms: int | None = None,
 ) -> DataFrame:
     """Orders in arrival order with the watermark each one meets, and whether it is dropped.
 
     The watermark before an order is the greatest ``event_ms`` of all earlier
     orders (by arrival time, partition, offset) minus ``delay_ms``. It is a
     global running maximum, computed as a blocked scan over arrival seconds so
-    no task has to sort the whole feed.
+    no task has to sort the whole feed. ``seen_ms`` is the greatest ``event_ms``
+    of orders that arrived before all of these.
     """
     timed = orders.where(F.col("event_ms").isNotNull())
     scanned = max_before(
@@ -206,7 +208,7 @@ def with_event_watermark(
     )
     start = floor_to("event_ms", window_ms)
     return (
-        scanned.withColumn("watermark_ms", F.col("_max_before") - delay_ms)
+        scanned.withColumn("watermark_ms", F.greatest("_max_before", F.lit(seen_ms).cast("long")) - delay_ms)
         .withColumn("window_start_ms", start)
         .withColumn("dropped", F.coalesce(start + (window_ms - 1) <= F.col("watermark_ms"), F.lit(False)))
         .drop("_max_before")

@@ -237,7 +237,7 @@ class HotItems:
     The *horizon* is the time up to which all windows have fired and all panes are closed. It follows the topic
     partition that has been read least far, less ``lateness_ms``, so orders of partitions that are
     read at different speeds still meet in their windows. A partition that lags more than ``patience_ms``
-    behind the first one is not waited for. Orders behind the horizon are never lost: their panes are
+    behind the first one is not waited for; ``topics.heartbeats`` in the stream let time go on while no message arrives. Orders behind the horizon are never lost: their panes are
     added to ``late_panes``, and every window that counts them is written again.
 
     Batch ``n`` starts from the panes and the horizon that batch ``n - 1`` left. What it reads is bounded by
@@ -308,15 +308,19 @@ class HotItems:
         """The values of all items for the window ends in ``(after_ms, upto_ms]``."""
         return self._values(change_points(panes), "item_id", F.lit(after_ms + PANE_MS), F.lit(upto_ms))
 
+    def panes_of_hours(self, hours: list[int], horizon_ms: int) -> DataFrame:
+        """The closed panes of some hours, with what came late."""
+        known = [logs.read_parts(self.spark, table, PANE, "hour", hours) for table in (self.closed, self.late)]
+        panes = known[0].union(known[1]).where(F.col("pane_end_ms") <= horizon_ms).groupBy("item_id", "pane_end_ms")
+        return panes.agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders"))
+
     def _corrected(self, late: DataFrame, horizon_ms: int) -> DataFrame:
         """New values for the hours of windows up to the horizon that count a pane of ``late``, by item."""
         hour = floor_div(F.col("pane_end_ms") - 1, WINDOW_MS)
         touching = F.explode(F.array(hour, hour + 1)).alias("hour")  # a pane counts in windows of its own hour and the next
         touched = late.select("item_id", touching).distinct().persist()
         hours = sorted({row["hour"] + shift for row in touched.select("hour").distinct().collect() for shift in (-1, 0)})
-        known = [logs.read_parts(self.spark, table, PANE, "hour", hours) for table in (self.closed, self.late)]
-        panes = known[0].union(known[1]).where(F.col("pane_end_ms") <= horizon_ms).groupBy("item_id", "pane_end_ms")
-        panes = panes.agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders"))
+        panes = self.panes_of_hours(hours, horizon_ms)
         spread = panes.select("item_id", "pane_end_ms", "qty", "orders", touching).join(touched, ["item_id", "hour"], "left_semi")
         points = change_points(spread.withColumn("item_id", F.struct("item_id", "hour")))
         start = F.col("item_id.hour") * WINDOW_MS
@@ -330,7 +334,7 @@ class HotItems:
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        quarantine(batch, self.quarantine, batch_id)
+        quarantine(batch.where(F.col("kafka_partition") != topics.HEARTBEAT), self.quarantine, batch_id)
         orders = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
         before, finished = (self._reached(table, batch_id - 1) for table in (self.reached, self.finished))
         horizon = max(before.horizon_ms, finished.horizon_ms)

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from ordertide.functions.timefmt import floor_div
 
+# The partition number of messages that only say what time it is.
+HEARTBEAT = -1
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType(), True),
@@ -58,6 +61,23 @@ def as_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int
     return message_stream(spark, source, files_per_batch) if isinstance(source, str) else source
 
 
+def partitions(messages: DataFrame) -> list[int]:
+    """The partitions of a topic dump; their number is set in the topic's configuration."""
+    return sorted(row[0] for row in messages.select("kafka_partition").distinct().collect())
+
+
+def heartbeats(spark: SparkSession) -> DataFrame:
+    """A message without content every second, in a partition of its own, to be united with a live topic.
+
+    Jobs whose windows fire by arrival time then go on when the topic is silent.
+    """
+    beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return beats.select(
+        F.lit(HEARTBEAT).alias("kafka_partition"), F.col("value").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("value"), F.unix_millis("timestamp").alias("arrival_ms"),
+    )
+
+
 def stage_replay(
     spark: SparkSession, df: DataFrame, time_ms: Column, slice_ms: int, staging_dir: str, source_dir: str
 ) -> str:
