@@ -30,8 +30,9 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordertide.llm.batches import slices
 from ordertide.llm.storage import saved
-from ordertide.llm.vocabulary import SPACE, RememberedWords, byte_letters, id_lists, of_ids
+from ordertide.llm.vocabulary import SPACE, RememberedWords, byte_letters, id_lists
 from ordertide.sources.tables import read_table
 
 CAPACITY = 2048
@@ -78,10 +79,10 @@ def _tokenizer(definition: str) -> ByteLevelTokenizer:
     return ByteLevelTokenizer(definition)
 
 
-def _cut(definition: str, capacity: int):
+def _cut(definition: str, capacity: int, checksums: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize, end = _tokenizer(definition), array("I", [SEPARATOR]).tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             rows, all_ids = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = tokenize(text.as_py() or "") + end
@@ -93,8 +94,10 @@ def _cut(definition: str, capacity: int):
                     start, piece = stop, piece + 1
             columns = [list(column) for column in zip(*rows, strict=True)] or [[]] * 4
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            carried = pa.array(map(crc32, all_ids), pa.int64()) if checksums else id_lists(all_ids)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)), id_lists(all_ids)], ["doc_id", "piece", "start", "length", "ids"]
+                [*(pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)), carried],
+                ["doc_id", "piece", "start", "length", "ids_crc32" if checksums else "ids"],
             )
 
     return cut
@@ -178,17 +181,19 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", checksums: bool = False
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
-    ``ids`` are the piece's token IDs, which stand in the sequence from ``offset`` on. A document's tokens end with one separator. Documents of more than
+    ``ids`` are the piece's token IDs, which stand in the sequence from ``offset`` on. With ``checksums``
+    a plan is made without moving them, and ``ids_crc32``, over the IDs as little-endian 32-bit integers, takes their place. A document's tokens end with one separator. Documents of more than
     ``capacity`` tokens are cut into full pieces, of which only the first may be
     shorter. Null and empty texts are a separator alone. Rows that repeat an ID
     are packed one by one; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = saved(texts.mapInArrow(_cut(vocabulary, capacity), "doc_id long, piece int, start long, length long, ids array<int>"), "pieces")
+    carried, kind = ("ids_crc32", "long") if checksums else ("ids", "array<int>")
+    pieces = saved(texts.mapInArrow(_cut(vocabulary, capacity, checksums), f"doc_id long, piece int, start long, length long, {carried} {kind}"), "pieces")
     # At most ``capacity`` rows, so both the histogram and the plan stay small for any corpus.
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = docs.sparkSession.createDataFrame(
@@ -198,7 +203,9 @@ def pack_documents(
     blocked = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BLOCKS)))
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocked.groupBy("length", "block").count().select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "start", "ids")
+    # Saved, it is not dealt by length any more, so the pieces are dealt by length and block.
+    earlier = saved(earlier, "earlier-pieces")
+    within = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "start", carried)
     ranked = blocked.withColumn("within", F.row_number().over(within) - 1).join(earlier, ["length", "block"])
     ranked = ranked.withColumn("rank", F.col("earlier") + F.col("within"))
     turn = F.col("rank") - F.col("first_rank")
@@ -206,7 +213,7 @@ def pack_documents(
         ranked.join(F.broadcast(plan), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .select(
-            "doc_id", "piece", "start", "length", "ids",
+            "doc_id", "piece", "start", "length", carried,
             (F.col("first_sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
             (F.col("place") + turn % F.col("each") * F.col("length")).alias("offset"),
         )
@@ -215,8 +222,7 @@ def pack_documents(
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents in sequences of 2048 tokens of the byte-level 50k vocabulary, with a checksum of each piece's IDs."""
-    packed = pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), byte_level_vocabulary(tokenizer_dir))
-    return packed.select("doc_id", "piece", "start", "length", of_ids(crc32, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), byte_level_vocabulary(tokenizer_dir), checksums=True)
 
 
 def byte_level_vocabulary(tokenizer_dir: str | None = None) -> str:
