@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordertide.llm.batches import slices
 from ordertide.llm.vocabulary import NOT_SPACE, SPACE, RememberedWords, byte_letters, id_lists, of_ids
@@ -53,7 +53,16 @@ class BytePairCodec:
         self._spaces = regex.compile(f"[{SPACE}]+")
         known = RememberedWords(self._encode_word)
         # White space always ends a word, so texts are looked up by the stretches between it.
-        self._stretches = RememberedWords(lambda stretch: b"".join(map(known.__getitem__, self._words(stretch))))
+        self._stretches = RememberedWords(lambda stretch: b"".join(map(known.__getitem__, self._words_of(stretch))))
+        library = Tokenizer.from_str(definition)
+        self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self._byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+
+    def _words_of(self, stretch: str) -> list[str]:
+        """Lower-cased words. Beyond ASCII, letters and their cases are those of the library's Unicode version, not Python's."""
+        if stretch.isascii():
+            return self._words(stretch.lower())
+        return [bytes(map(self._byte_of.__getitem__, word)).decode() for word, _ in self._split(self._normalize(stretch))]
 
     def _encode_word(self, word: str) -> bytes:
         data, rank_of = word.encode("utf-8"), self._ranks.get
@@ -85,8 +94,6 @@ class BytePairCodec:
         return array("I", [symbol for symbol in symbols if symbol is not None]).tobytes()
 
     def _encode_plain(self, text: str) -> bytes:
-        text = unicodedata.normalize("NFC", text)
-        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()  # no final form of sigma
         stretches = self._spaces.split(text) if any(map(text.__contains__, NOT_SPACE)) else text.split()
         return b"".join(map(self._stretches.__getitem__, stretches))
 

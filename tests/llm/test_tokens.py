@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from ordertide.llm.bpe import BytePairCodec, encode_and_decode, encode_documents
 from ordertide.llm.packing import ByteLevelTokenizer, byte_level_vocabulary, pack_documents, packed_documents, plan_sequences
 
-TEXTS = ["", " ", "Hello, WORLD's  end!", "Straße ΟΔΟΣ 1234 x\x1cy\x85z", "a<|endoftext|>b", "naïve\n\n\n  café 😀 it'll", "aaaaaaaaaaaaaaaaaaaaaaab" * 9]
+TEXTS = ["a\u0558b \u1c89x \ua7cb\u0301 İI ΣΑΣ", "", " ", "Hello, WORLD's  end!", "Straße ΟΔΟΣ 1234 x\x1cy\x85z", "a<|endoftext|>b", "naïve\n\n\n  café 😀 it'll", "aaaaaaaaaaaaaaaaaaaaaaab" * 9]
 
 
 def _file(name):
