@@ -11,6 +11,9 @@ verified on the words themselves.
 Few lines of a corpus have a near copy, and variants are many. A single edit leaves
 the first or the second half of a line intact, so only lines that share a half with a
 different line emit variants; this loses none.
+
+Lines with different digits state different facts, so they are never near repeats: all hashes but
+that of the whole line cover the line's digits too.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ def _characters(words: Column) -> Column:
     return F.trim(F.regexp_replace(F.translate(words, " ", "\x02"), "(?s)(.)", "$1\x01 "))
 
 
+def _digits(words: str) -> str:
+    """SQL for the digits of a line, of any script."""
+    return rf"regexp_replace({words}, r'\P{{Nd}}+', '')"
+
+
 def _without(words: str, place: str) -> str:
     """SQL for the text ``words`` of ``n`` words less the one at ``place``; all of it if ``place`` is -1."""
     return (
@@ -57,8 +65,8 @@ def _suspects(lines: DataFrame) -> DataFrame:
 
 def _near_repeats(texts: DataFrame) -> DataFrame:
     """``line, earlier``: each line that is one word apart from an earlier one, of ``line, first, words, n``."""
-    places = texts.select("line", "first", "words", "n", F.explode(F.expr("sequence(-1, n - 1)")).alias("place"))
-    variants = saved(places.select("line", "first", "place", F.expr(f"xxhash64({_without('words', 'place')})").alias("rest")), "variants")
+    places = texts.select("line", "first", "words", "n", F.expr(_digits("words")).alias("digits"), F.explode(F.expr("sequence(-1, n - 1)")).alias("place"))
+    variants = saved(places.select("line", "first", "place", F.expr(f"xxhash64({_without('words', 'place')}, digits)").alias("rest")), "variants")
     entry = F.struct("first", "line", "place")
     replaced = variants.groupBy("rest", "place").agg(F.min(entry).alias("replaced"))
     grown = variants.groupBy("rest").agg(
@@ -88,10 +96,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ).select("doc_id", "place", F.trim("line").alias("words"))
     count = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
     worded = exploded.where("words != ''").withColumn("n", count).withColumn("characters", F.length("words"))
+    worded = worded.withColumn("digits", F.expr(_digits("words")))
 
     def halves_of(n: str, *parts: tuple[str, str]) -> Column:
         sizes = (f"cast(({n} - 1) / 2 as int)", f"cast(({n} - 2) / 2 as int)")
-        return F.array_distinct(F.array(*(F.expr(f"xxhash64('{side}', {size}, {part.format(size)})") for size in sizes for side, part in parts)))
+        return F.array_distinct(F.array(*(F.expr(f"xxhash64('{side}', {size}, {part.format(size)}, digits)") for size in sizes for side, part in parts)))
 
     by_word = halves_of("n", ("start", "substring_index(words, ' ', {})"), ("end", "substring_index(words, ' ', -({}))"))
     by_character = halves_of("characters", ("first", "left(words, {})"), ("last", "right(words, {})"))
@@ -121,6 +130,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A line goes if an earlier line of the corpus has the same words, or the same but for one
     word added, removed or replaced; the earliest stays. Lines of fewer than ``least_words``
     words may differ in one character instead, if they have ``LEAST_CHARACTERS`` or more.
+    Lines whose digits differ, such as numbered headings, dates and amounts, both stay.
     Blank lines, all other lines and the order of lines stay as they are, and a document that
     loses every line keeps its row with an empty text. Null texts stay null. Rows
     that repeat an ID lose the same lines; rows without an ID are left alone. The other
@@ -128,7 +138,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     places = saved(repeated_lines(docs, id_col, text_col, least_words), "repeated-lines")
     places = joinable(places.select(F.col("doc_id").alias("_repeats_of"), F.col("places").alias("_places")), 100_000)
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda line, place: ~F.array_contains("_places", place)), "\n")
+    # Bound as a variable, the lines are split once and each is picked by its place.
+    kept = F.transform(
+        F.array(F.split(F.col(text_col), "\n", -1)),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_places"), lambda place: F.get(lines, place)), "\n"
+        ),
+    )[0]
     return (
         docs.drop("removed_lines").join(places, F.col(id_col) == F.col("_repeats_of"), "left")
         .withColumn(text_col, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept))

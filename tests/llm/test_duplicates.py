@@ -7,7 +7,7 @@ from ordertide.llm.exact_dedup import exact_duplicates
 from ordertide.llm.line_dedup import without_repeated_lines
 from ordertide.llm.near_dedup import near_duplicates
 
-WORDS = [f"w{i}" for i in range(400)]
+WORDS = ["w" + "".join(chr(97 + int(digit)) for digit in str(i)) for i in range(400)]
 
 
 def test_exact_duplicates_of_odd_rows(odd_docs):
@@ -73,7 +73,8 @@ def _sequential(texts, least=8):
             plain = re.sub(r"\s+", " ", line.lower()).strip()
             words = plain.split(" ")
             words = words if len(words) >= least else [f"{character}|" for character in plain]
-            near = lambda other, words=words: any(
+            digits = lambda words: [character for character in "".join(words) if character.isdecimal()]
+            near = lambda other, words=words: digits(words) == digits(other) and any(
                 words[:i] + words[i + a :] == other[:i] + other[i + b :]
                 for a, b in ((0, 0), (1, 1), (1, 0), (0, 1))
                 for i in range(max(len(words), len(other)))
@@ -115,6 +116,14 @@ def test_short_lines_and_lines_without_spaces_go_too(spark):
     assert [row["text"] for row in sorted(found)] == [texts[0], "\nYet\nabcdefgh", "孩子需要面包"] == _sequential(texts)
 
 
+def test_lines_with_different_digits_stay(spark):
+    # Invented lines that state different facts, and one that repeats the first but for a word.
+    texts = ["Total amount: 1250 EUR\nThe shop was closed all day on 12 March of that year", "Total amount: 1290 EUR\nThe shop was closed all day on 13 March of that year"]
+    texts.append("The shop was shut all day on 12 March of that year")
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [row["text"] for row in sorted(found)] == [*texts[:2], ""] == _sequential(texts)
+
+
 def test_repeated_lines_of_odd_rows(odd_docs):
     found = without_repeated_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "removed_lines"]
