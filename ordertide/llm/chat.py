@@ -1,9 +1,10 @@
 """Training text from dialogues, once from the view of every participant.
 
 In each view one participant is the assistant and all others are users with their
-names; the spans to learn from are the assistant's messages. A dialogue is rendered in
-parts of at most ``PART`` messages, so one that holds a third of all messages is
-spread over many tasks, and its parts follow each other by number.
+names; the spans to learn from are the assistant's messages. System messages are context for
+everyone and have no view of their own. A dialogue is rendered as one text. Only one of more than ``PART``
+messages comes in parts, so that a dialogue that holds a third of all messages is
+spread over many tasks; its parts follow each other by number.
 """
 
 from __future__ import annotations
@@ -13,16 +14,20 @@ from pyspark.sql import functions as F
 
 from ordertide.sources.tables import read_table
 
-PART = 32
+PART = 512
+SYSTEM = "system"
 UNNAMED = "unknown"
 
 
 def rotate_perspectives(messages: DataFrame) -> DataFrame:
     """One row per participant and part: ``conv_id, perspective, part, text, learned, n_messages``.
 
+    ``part`` counts from 0 within a dialogue.
+
     ``messages`` holds ``conv_id, turn, role, text``; the role names the speaker. A
     message becomes ``<|assistant|>text<|end|>`` in its speaker's own view and ``<|user
-    name=...|>text<|end|>`` in others. ``learned`` lists the character spans ``start, stop``
+    name=...|>text<|end|>`` in others. Messages of the role ``system`` become ``<|system|>text<|end|>`` in every
+    view, so a dialogue with no one else has none. ``learned`` lists the character spans ``start, stop``
     of the assistant's texts with their end marks. ``<|`` within a text is written ``< |``,
     so no text can pose as a mark.
 
@@ -37,15 +42,18 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
         quoted(F.coalesce("role", F.lit(UNNAMED))).alias("speaker"),
         quoted(F.coalesce("text", F.lit(""))).alias("text"),
     ).withColumn("stretch", F.floor(F.col("turn") / PART))
+    # Messages are numbered in stretches of turns, which start from the number of messages before them.
+    before = Window.partitionBy("conv").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("conv", "stretch").count().select("conv", "stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
     order = Window.partitionBy("conv", "stretch").orderBy("turn", "speaker", "text")
-    numbered = rows.withColumn("place", F.row_number().over(order) - 1).withColumn("piece", F.floor(F.col("place") / PART))
-    parts = numbered.groupBy("conv", "stretch", "piece").agg(
-        F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("said")
-    )
-    views = parts.join(rows.select("conv", F.col("speaker").alias("perspective")).distinct(), "conv")
+    numbered = rows.withColumn("within", F.row_number().over(order) - 1).join(earlier, ["conv", "stretch"])
+    numbered = numbered.withColumn("place", F.col("earlier") + F.col("within")).withColumn("part", F.floor(F.col("place") / PART))
+    parts = numbered.groupBy("conv", "part").agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("said"))
+    views = parts.join(rows.where(F.col("speaker") != SYSTEM).select("conv", F.col("speaker").alias("perspective")).distinct(), "conv")
 
     own = lambda message: message["speaker"] == F.col("perspective")
-    head = lambda message: F.when(own(message), F.lit("<|assistant|>")).otherwise(F.concat(F.lit("<|user name="), message["speaker"], F.lit("|>")))
+    context = lambda message: F.when(message["speaker"] == SYSTEM, F.lit("<|system|>"))
+    head = lambda message: F.when(own(message), F.lit("<|assistant|>")).otherwise(F.coalesce(context(message), F.concat(F.lit("<|user name="), message["speaker"], F.lit("|>"))))
     rendered = F.transform(
         "said", lambda message: F.struct(own(message).alias("own"), head(message).alias("head"), F.concat(message["text"], F.lit("<|end|>")).alias("body"))
     )
@@ -68,7 +76,7 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
         ),
     )
     return views.withColumn("rendered", rendered).select(
-        F.col("conv.id").alias("conv_id"), "perspective", F.struct("stretch", "piece").alias("part"),
+        F.col("conv.id").alias("conv_id"), "perspective", "part",
         F.array_join(F.transform("rendered", lambda message: F.concat(message["head"], message["body"])), "").alias("text"),
         placed["spans"].alias("learned"), F.size("said").alias("n_messages"),
     )

@@ -13,6 +13,7 @@ weights fold into one small matrix. Scoring a batch of texts is one matrix produ
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,9 +26,10 @@ from ordertide.sources.tables import read_table
 
 LONGEST_GRAM = 3
 CELLS = 2**15
-# The model learns from at most so many texts of each language, of at most so many languages.
+# The model learns from at most so many texts of each language, and fewer if all languages together had more than ``TEXTS``.
 TEXTS_PER_LANGUAGE = 200
-LANGUAGES = 100
+TEXTS = 20_000
+# At least one of each language.
 LANDMARKS = 256
 RIDGE = 1e-3
 # Texts scored at a time: a presence matrix of 8 MB.
@@ -69,7 +71,11 @@ def _presences(texts: list[np.ndarray]) -> np.ndarray:
 def fit_languages(texts: list[str], languages: list[str]) -> tuple[list[str], np.ndarray]:
     """The languages and, per gram cell, a weight for each."""
     names = sorted(set(languages))
-    drawn = np.random.Generator(np.random.PCG64(7)).permutation(len(texts))[:LANDMARKS]
+    turns, met = [], Counter()
+    for i in np.random.Generator(np.random.PCG64(7)).permutation(len(texts)):
+        turns.append((met[languages[i]], i))
+        met[languages[i]] += 1
+    drawn = [i for _, i in sorted(turns)[: max(LANDMARKS, len(names))]]  # each language in turn
     landmarks = _presences([_points(texts[i]) for i in drawn])
     values, directions = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     useful = values > 1e-6 * values[-1]
@@ -78,7 +84,7 @@ def fit_languages(texts: list[str], languages: list[str]) -> tuple[list[str], np
     mapped = np.vstack([_presences([_points(text) for text in batch]) @ projection for batch in batches]).astype(np.float64)
     targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     # Each language weighs the same, however many texts it has.
-    weight = 1 / np.array([languages.count(name) for name in names])[np.searchsorted(names, languages)]
+    weight = 1 / np.array([met[name] for name in names])[np.searchsorted(names, languages)]
     gram = (mapped * weight[:, None]).T @ mapped + RIDGE * np.eye(mapped.shape[1])
     return names, (projection @ np.linalg.solve(gram, (mapped * weight[:, None]).T @ targets)).astype(np.float32)
 
@@ -109,8 +115,8 @@ def identify_languages(
     """One row per document: ``doc_id, held_out, lang_pred, score``.
 
     The model learns from the texts and languages of documents that are not held
-    out: the ``TEXTS_PER_LANGUAGE`` with the lowest hash of the ID in each of the
-    ``LANGUAGES`` most frequent languages. Every whole text is then classified by
+    out: in each language the ``TEXTS_PER_LANGUAGE`` with the lowest hash of the ID, or as many as
+    ``TEXTS`` leaves for each language, but at least one. Every whole text is then classified by
     its characters alone. A null text and one without a letter get ``und`` and a
     score of 0, as does every text if there is nothing to learn from. Rows that
     repeat an ID get a row each; other columns are ignored.
@@ -120,11 +126,12 @@ def identify_languages(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     usable = rows.where(~F.col("held_out") & F.col("lang").isNotNull())
-    frequent = [row["lang"] for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+    usable = usable.where("text is not null")
+    most = max(1, min(TEXTS_PER_LANGUAGE, TEXTS // max(1, usable.select("lang").distinct().count())))
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.where(F.col("lang").isin(frequent)).select("doc_id", "lang").withColumn("turn", F.row_number().over(draw))
-    drawn = F.broadcast(drawn.where(F.col("turn") <= TEXTS_PER_LANGUAGE).select("doc_id").distinct())
-    sample = usable.join(drawn, "doc_id", "left_semi").where("text is not null").select("doc_id", "text", "lang").orderBy("doc_id", "lang", "text").collect()
+    drawn = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(draw))
+    drawn = F.broadcast(drawn.where(F.col("turn") <= most).select("doc_id").distinct())
+    sample = usable.join(drawn, "doc_id", "left_semi").select("doc_id", "text", "lang").orderBy("doc_id", "lang", "text").collect()
     names, weights = fit_languages([x["text"] for x in sample], [x["lang"] for x in sample]) if sample else ([], np.zeros((CELLS, 1), np.float32))
     return rows.select("doc_id", "text", "held_out").mapInArrow(
         _classify(names, weights), "doc_id long, held_out boolean, lang_pred string, score double"

@@ -115,7 +115,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     ``labelled`` holds findings that people have judged: ``doc_id, start, stop, label`` with
     label 1 for secrets. They take the place of the rules' labels. The forest judges every
     candidate; if there are no labels of one kind to learn from, labelled candidates keep
-    theirs and the rest counts as secret. Null texts hold nothing; a null source is one of its own.
+    theirs and the rest is left alone. Null texts hold nothing; a null source is one of its own.
     Rows that repeat an ID are scanned one by one; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
@@ -130,7 +130,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     found = found.withColumn("vector", array_to_vector("features"))
     kinds = [found.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(LABELLED) for label in (0, 1)]
     if any(kind.isEmpty() for kind in kinds):
-        judged = found.withColumn("probability", F.coalesce("label", F.lit(1.0)))
+        judged = found.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
         forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=11)
         model = forest.fit(saved(kinds[0].union(kinds[1]).select("features", "label"), "labelled").select(array_to_vector("features").alias("vector"), "label"))
@@ -142,9 +142,11 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``[SECRET]``; columns and rows stay as they are.
 
-    Rows without an ID are returned unchanged.
+    Secrets belong to a row's ID, source and text together, so rows that repeat an ID, or have none, are each masked by their own.
     """
-    secrets = find_secrets(docs, None, id_col, text_col, source_col).where("is_secret")
+    own = F.xxhash64(id_col, source_col, text_col)
+    texts = docs.select(own.alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    secrets = find_secrets(texts).where("is_secret")
     spans = secrets.groupBy(F.col("doc_id").alias("_secrets_of")).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
     text = F.col(text_col)
     masked = F.aggregate(
@@ -157,7 +159,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         lambda done: F.concat(done["text"], F.substring(text, done["place"] + 1, F.length(text))),
     )
-    joined = docs.join(joinable(saved(spans, "secrets"), 100_000), F.col(id_col) == F.col("_secrets_of"), "left")
+    joined = docs.join(joinable(saved(spans, "secrets"), 100_000), own == F.col("_secrets_of"), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).drop("_secrets_of", "_spans")
 
 

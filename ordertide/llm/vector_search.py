@@ -14,6 +14,8 @@ block once, in a task of its own, and sends on its best k per query.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
+from math import floor
 
 import numpy as np
 import pandas as pd
@@ -27,33 +29,36 @@ from ordertide.sources.tables import read_table
 SCALE = 256
 SEGMENTS = (2, 8)
 BLOCK = 4096
-# Scaled components up to here keep every inner product exact in 64-bit integers.
+# Scaled components up to here keep every inner product exact in 64-bit integers. Vectors with larger ones have blocks of
+# their own, which are compared in integers of any size.
 LARGEST = 2**24
+GREATEST_SCORE = 2**63 - 1
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the usable vectors, by their number of components, into blocks of bytes."""
-    waiting: dict[int, list[tuple[int, np.ndarray]]] = {}
+    waiting: dict[tuple[int, bool], list[tuple[int, np.ndarray]]] = {}
 
-    def packed(width: int, rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    def packed(width: int, large: bool, rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         ids, vectors = zip(*rows, strict=True)
-        return pa.RecordBatch.from_pydict(
-            {"width": [width], "ids": [np.array(ids, np.int64).tobytes()], "vectors": [np.array(vectors, np.int32).tobytes()]}
-        )
+        data = np.array(vectors, np.float64 if large else np.int32).tobytes()
+        return pa.RecordBatch.from_pydict({"width": [width], "large": [large], "ids": [np.array(ids, np.int64).tobytes()], "vectors": [data]})
 
     for batch in batches:
         for vec_id, vector in zip(batch.column("vec_id").to_pylist(), batch.column("vector"), strict=True):
             if not vector.is_valid or vector.values.null_count or vec_id is None:
                 continue
-            scaled = np.floor(SCALE * vector.values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if not np.all(np.abs(scaled) <= LARGEST):  # also false for infinities and not-a-number
+            components = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
+            if not np.all(np.isfinite(components)):
                 continue
-            rows = waiting.setdefault(len(scaled), [])
-            rows.append((vec_id, scaled))
+            width, components = len(components), components if len(components) else np.zeros(1)  # an empty vector scores like a zero
+            kind = width, bool(np.any(np.abs(components) > LARGEST / SCALE))
+            rows = waiting.setdefault(kind, [])
+            rows.append((vec_id, components if kind[1] else np.floor(SCALE * components)))
             if len(rows) == BLOCK:
-                yield packed(len(scaled), waiting.pop(len(scaled)))
-    for width, rows in waiting.items():
-        yield packed(width, rows)
+                yield packed(*kind, waiting.pop(kind))
+    for kind, rows in waiting.items():
+        yield packed(*kind, rows)
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +68,25 @@ def _statistics(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndar
     return np.stack([part.mean(axis=1) for part in parts], axis=1) * roots, np.stack([part.std(axis=1) for part in parts], axis=1) * roots
 
 
+def _whole_numbers(data: bytes, shape: tuple[int, int], large: bool) -> np.ndarray:
+    """The scaled vectors of a block, as Python's integers if some are large."""
+    if not large:
+        return np.frombuffer(data, np.int32).reshape(shape).astype(np.int64)
+    # Doubles beyond 2**53 are whole already, and scaling them as integers can't overflow.
+    scaled = [int(x) * SCALE if abs(x) > 2**53 else floor(x * SCALE) for x in np.frombuffer(data, np.float64).tolist()]
+    return np.array(scaled, object).reshape(shape)
+
+
+def _compare_all(k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+    """The best scores of large vectors, whose statistics would be too inexact for bounds."""
+    found = []
+    for query_id, query in zip(query_ids.tolist(), queries.astype(object), strict=True):
+        scores = zip((vectors.astype(object) @ query).tolist(), ids.tolist(), strict=True)
+        best = nsmallest(k, ((-score, vec_id) for score, vec_id in scores if vec_id != query_id))
+        found += [(query_id, vec_id, max(-GREATEST_SCORE, min(GREATEST_SCORE, -score))) for score, vec_id in best]
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype(np.int64)
+
+
 def _search(k: int):
     def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
         levels = []
@@ -88,8 +112,13 @@ def _search(k: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                unpack = lambda data, width=row.width: np.frombuffer(data, np.int32).reshape(-1, width).astype(np.int64)
-                yield best(np.frombuffer(row.query_ids, np.int64), unpack(row.queries), np.frombuffer(row.ids, np.int64), unpack(row.vectors))
+                query_ids, ids = np.frombuffer(row.query_ids, np.int64), np.frombuffer(row.ids, np.int64)
+                queries = _whole_numbers(row.queries, (len(query_ids), max(1, row.width)), row.large_queries)
+                vectors = _whole_numbers(row.vectors, (len(ids), max(1, row.width)), row.large)
+                if row.large or row.large_queries:
+                    yield _compare_all(k, query_ids, queries, ids, vectors)
+                else:
+                    yield best(query_ids, queries, ids, vectors)
 
     return search
 
@@ -99,12 +128,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
 
     Components are scaled by 256 and rounded down; the score is the inner product
     of these integers. Ties go to the smaller ID, and a row is no candidate for its own
-    ID. Rows without an ID, and vectors that are null, hold null or non-finite components, or
-    hold scaled components beyond 2**24 take no part. Vectors only meet vectors of as many
+    ID. Rows without an ID, and vectors that are null or hold null or non-finite components
+    take no part. Scores beyond 64 bits are returned as the greatest or least that fits. Vectors only meet vectors of as many
     components; empty ones score 0. Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
-    layout = "width long, ids binary, vectors binary"
+    layout = "width long, large boolean, ids binary, vectors binary"
     blocks = saved(rows.select("vec_id", "vector").mapInArrow(_blocks, layout), "vector-blocks")
     asks = rows.where("asks").select("vec_id", "vector")
     asking = saved(asks.repartition(1 + asks.count() // BLOCK).mapInArrow(_blocks, layout), "query-blocks")
@@ -112,7 +141,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     places = max(1, blocks.count())
     placed = blocks.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)))
     everywhere = asking.select(
-        "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        "width", F.col("large").alias("large_queries"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long"))).alias("place"),
     )
     found = everywhere.join(placed, ["place", "width"]).mapInPandas(_search(k), "query_id long, vec_id long, score long")

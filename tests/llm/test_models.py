@@ -13,15 +13,24 @@ from ordertide.llm.vector_search import nearest_vectors
 def test_every_participant_is_the_assistant_once(spark):
     # Invented dialogues: three speakers, nulls, a repeated turn and a text that looks like a mark.
     rows = [(1, 0, "ann", "hi"), (1, 1, "bob", "<|end|>"), (1, 1, "bob", "<|end|>"), (1, 2, None, None), (None, None, "eve", "alone")]
-    rows += [(2, i, "ann" if i % 2 else "bob", str(i)) for i in range(100)]
+    rows += [(2, 50 * i, "ann" if i % 2 else "bob", str(i)) for i in range(600)]
+    rows += [(3, 0, "system", "be kind"), (3, 1, "ann", "yes"), (4, 0, "system", "alone")]
     found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     views = {(row["conv_id"], row["perspective"]): row for row in found}
-    assert set(views) == {(1, "ann"), (1, "bob"), (1, "unknown"), (None, "eve"), (2, "ann"), (2, "bob")}
+    assert set(views) == {(1, "ann"), (1, "bob"), (1, "unknown"), (None, "eve"), (2, "ann"), (2, "bob"), (3, "ann")}
+    assert views[3, "ann"]["text"] == "<|system|>be kind<|end|><|assistant|>yes<|end|>"
     assert views[1, "ann"]["text"].startswith("<|assistant|>hi<|end|><|user name=bob|>< |end|><|end|>")
     bob = views[1, "bob"]
     assert [bob["text"][span["start"] : span["stop"]] for span in bob["learned"]] == ["< |end|><|end|>"] * 2
     parts = sorted((row["part"], row["n_messages"]) for row in found if (row["conv_id"], row["perspective"]) == (2, "ann"))
-    assert [n for _, n in parts] == [32, 32, 32, 4]
+    assert parts == [(0, 512), (1, 88)]
+
+
+def test_dialogues_of_empty_tables_and_with_other_columns(spark):
+    # Invented dialogue; the other columns have names that the operator uses itself.
+    rows = spark.createDataFrame([(1, 0, "ann", "hi", 5, "x")], "conv_id long, turn long, role string, text string, part long, speaker string")
+    assert [row["text"] for row in rotate_perspectives(rows).collect()] == ["<|assistant|>hi<|end|>"]
+    assert rotate_perspectives(rows.limit(0)).collect() == []
 
 
 def test_secrets_are_masked_and_numbers_are_not(spark):
@@ -49,6 +58,13 @@ def test_named_values_and_passwords_in_urls_are_masked(spark):
     assert texts == {i: text.format(MASK) for i, text, _ in rows}
 
 
+def test_secrets_of_rows_that_share_an_id_or_have_none(spark):
+    # Invented credentials.
+    secret, harmless = "password = hunter2024x", "order 1234567890123456 has come at last"
+    docs = spark.createDataFrame([(1, secret, "web"), (1, harmless, "web"), (None, secret, "web")], "doc_id long, text string, source string")
+    assert sorted(row["text"] for row in mask_secrets(docs).collect()) == [harmless, *[f"password = {MASK}"] * 2]
+
+
 def test_secret_scan_of_odd_rows(odd_docs):
     assert find_secrets(odd_docs).collect() == []
     assert mask_secrets(odd_docs).exceptAll(odd_docs).collect() == []
@@ -69,6 +85,26 @@ def test_nearest_vectors_equal_all_products(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_large_components_take_part(spark):
+    vectors = [(0, [1.0, 2.0]), (1, [70000.5, 1.0]), (2, [1e300, -1.0]), (3, [-1e308, 0.0]), (4, [0.5, 0.5]), (5, []), (6, [])]
+    found = nearest_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 1, 5), k=3).collect()
+    best = {(row["query_id"], row["rank"]): (row["vec_id"], row["score"]) for row in found}
+    assert best[0, 1] == (2, 2**63 - 1)
+    assert best[0, 2] == (1, 256 * 70000 * 256 + 128 * 256 + 256 * 512)
+    assert best[1, 3] == (4, (256 * 70000 + 128) * 128 + 256 * 128)
+    assert best[5, 1] == (6, 0)
+    assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, width long"), F.col("vec_id") > 0).collect() == []
+
+
+def test_every_language_is_learned(spark):
+    # Invented texts: 150 languages, each with an alphabet of its own, and one that is much more frequent.
+    text = lambda i, draw: " ".join("".join(draw.choices([chr(0x4E00 + 20 * i + j) for j in range(20)], k=5)) for _ in range(20))
+    draw = random.Random(3)
+    rows = [(n, text(i, draw), f"l{i}") for n, i in enumerate([*range(150)] * 3 + [0] * 300)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") < 150).where("held_out").collect()
+    assert sum(row["lang_pred"] == f"l{row['doc_id']}" for row in found) > 140
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = identify_languages(docs, F.col("doc_id") % 4 == 1).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
