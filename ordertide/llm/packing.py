@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.batches import slices
 from ordertide.llm.storage import saved
-from ordertide.llm.vocabulary import SPACE, RememberedWords, byte_letters, id_lists
+from ordertide.llm.vocabulary import SPACE, byte_letters, id_lists
 from ordertide.sources.tables import read_table
 
 CAPACITY = 2048
@@ -53,29 +53,17 @@ class ByteLevelTokenizer:
         self._special = {token["content"]: array("I", [token["id"]]).tobytes() for token in parts["added_tokens"]}
         for token in self._special:
             ranks.pop(token.encode(), None)
-        encoding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        known = RememberedWords(lambda word: array("I", encoding.encode_ordinary(word)).tobytes())
-        self._words = regex.compile(WORDS).findall
-        self._encode = lambda stretch: b"".join(map(known.__getitem__, self._words(stretch)))
-        self._stretches = RememberedWords(self._encode)
+        self._encode = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")").split
 
-    def _plain(self, text: str) -> bytes:
-        words = text.split()
-        if sum(map(len, words)) + len(words) - 1 != len(text):
-            return self._encode(text)  # white space in a row is split by what surrounds it
-        # A single space belongs to the word after it, so such texts are looked up by the stretches between spaces.
-        first, *others = text.split(" ")
-        return self._stretches[first] + b"".join(map(self._stretches.__getitem__, map(" ".__add__, others)))
-
     def __call__(self, text: str) -> bytes:
         parts = self._split_special(text)
-        return b"".join(self._special.get(part) or self._plain(part) for part in parts) if len(parts) > 1 else self._plain(text)
+        return b"".join(self._special.get(part) or array("I", self._encode(part)).tobytes() for part in parts)
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> ByteLevelTokenizer:
-    """One for all tasks of a Python worker, so that it keeps the words it knows."""
+    """One for all tasks of a Python worker."""
     return ByteLevelTokenizer(definition)
 
 
