@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # White space as Unicode defines it, for use inside a character class, and what only Python counts as such.
 SPACE = r"\t-\r \x85\xa0  -     　"
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
-# Words of one cache generation, of which there are two: about 25 MB each.
-REMEMBERED = 100_000
+# Words of one cache generation, of which there are two: about 50 MB each.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
