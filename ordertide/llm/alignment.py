@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordertide.llm.batches import WordMemory, slices
+from ordertide.llm.batches import WordMemory, bound_batches, slices
 from ordertide.llm.storage import saved
 from ordertide.llm.vocabulary import byte_letters
 from ordertide.sources.tables import read_table
@@ -213,6 +213,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     Null and empty texts, and those that one of the tokenizers does not render byte by byte, have no
     tokens. Rows that repeat an ID get a row each and count each; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     tokens = saved(texts.mapInArrow(_tokenize(byte_level, pieces), "doc_id long, a array<int>, b array<int>"), "aligned-tokens")
     counted = tokens.select("a", "b").mapInArrow(_count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toArrow().sort_by("link")

@@ -7,7 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+# What Spark sends to a Python worker at once.
+ARROW_BYTES = 4 << 20
 # Text held by one slice; a single longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 # What the remembered words of one Python worker take at most, besides the words of one slice.
@@ -18,6 +21,14 @@ TOGETHER = 2_000
 _ENTRY_BYTES = 250
 
 
+def bound_batches(spark: SparkSession, most: int = ARROW_BYTES) -> None:
+    """Have the session send at most ``most`` bytes at once to Python workers, or one row.
+
+    By default it is 64 MB, which an executor holds several times over for each of its cores.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{most}b")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, cut so that each part has at most ``most`` bytes of text or one row.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.batches import slices
+from ordertide.llm.batches import bound_batches, slices
 from ordertide.llm.vocabulary import NOT_SPACE, SPACE, RememberedWords, byte_letters, id_lists, of_ids
 from ordertide.sources.tables import read_table
 
@@ -143,6 +143,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     and ``decoded`` is the text that they decode to. Null texts count as empty and have no
     tokens. Rows that repeat an ID get a row each; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_encode_batches(vocabulary), "doc_id long, n_tokens long, ids array<int>, decoded string")
 

@@ -30,7 +30,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import slices
+from ordertide.llm.batches import bound_batches, slices
 from ordertide.llm.storage import saved
 from ordertide.llm.vocabulary import SPACE, byte_letters, id_lists
 from ordertide.sources.tables import read_table
@@ -179,6 +179,7 @@ def pack_documents(
     shorter. Null and empty texts are a separator alone. Rows that repeat an ID
     are packed one by one; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     carried, kind = ("ids_crc32", "long") if checksums else ("ids", "array<int>")
     pieces = saved(texts.mapInArrow(_cut(vocabulary, capacity, checksums), f"doc_id long, piece int, start long, length long, {carried} {kind}"), "pieces")

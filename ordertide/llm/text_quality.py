@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.batches import slices
+from ordertide.llm.batches import bound_batches, slices
 from ordertide.llm.storage import joinable, saved
 from ordertide.sources.tables import read_table
 
@@ -169,6 +169,7 @@ def classify_quality(
     empty texts have no perplexity and are not kept. Without trusted text, all others are
     kept. Rows that repeat an ID get a row each; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     good = labels.where(trusted).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     good = joinable(saved(good, "trusted"))
