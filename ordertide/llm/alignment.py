@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordertide.llm.batches import WordMemory, bound_batches, slices
+from ordertide.llm.batches import WordMemory, bound_batches, slices, without_collector
 from ordertide.llm.storage import saved
 from ordertide.llm.vocabulary import byte_letters
 from ordertide.sources.tables import read_table
@@ -131,7 +131,8 @@ def _tokenize(byte_level: str, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         aligner = _aligner(byte_level, pieces)
         for batch in slices(batches):
-            sides = zip(*aligner(batch.column("text").to_pylist()), strict=True)
+            with without_collector():
+                sides = zip(*aligner(batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_lists(side) for side in sides)], ["doc_id", "a", "b"])
 
     return tokenize

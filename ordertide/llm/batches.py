@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ ARROW_BYTES = 4 << 20
 # Text held by one slice; a single longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 # What the remembered words of one Python worker take at most, besides the words of one slice.
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 192 << 20
 # New words that are encoded at once.
 TOGETHER = 2_000
 # Python's own objects for one remembered word.
@@ -44,6 +46,21 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             start, before = stop, int(ends[stop - 1])
 
 
+@contextmanager
+def without_collector() -> Iterator[None]:
+    """Pause Python's cyclic garbage collector, which walks through all remembered words time and again.
+
+    Only for code that makes no reference cycles.
+    """
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class WordMemory:
     """Keeps what ``encode`` gives for each word, as most words of a corpus repeat.
 
