@@ -25,35 +25,54 @@ def repair_rejected_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected orders that can be read after all, added to the order table.
 
     The sales topic is ingested first. Repaired orders then join the order table, which holds
-    each offset once, and a new quarantine table holds the messages that stay rejected.
+    each offset once, and leave the quarantine.
     """
     run_dir = fresh_dir(spark, "repair_orders")
     orders, quarantine = f"{run_dir}/table", f"{run_dir}/quarantine"
     jobs.ingest_topic(spark, tables.stream_path(data_dir, "order_messages"), codec.SALES_FORMAT, orders, quarantine, f"{run_dir}/ckpt", True)
-    run = repair_quarantine(spark, orders, quarantine, f"{run_dir}/unrepaired")
+    run = repair_quarantine(spark, orders, quarantine)
     return jobs.read_ingested(spark, orders, True, run)
 
 
-def repair_quarantine(spark: SparkSession, orders: str, quarantine: str, unrepaired: str) -> str:
-    """Add the repaired messages of ``quarantine`` to the table ``orders``; returns the name of the run that holds them."""
+def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The messages in a quarantine table, without those repaired since."""
+    released = logs.read_log(spark, _released(quarantine), "kafka_partition int, kafka_offset long")
+    return logs.read_log(spark, quarantine, REJECTED).drop("batch_id").join(released, list(msg.KEY), "left_anti")
+
+
+def _released(quarantine: str) -> str:
+    return f"{quarantine}_released"
+
+
+def repair_quarantine(spark: SparkSession, orders: str, quarantine: str) -> str:
+    """Move the messages of ``quarantine`` that can be repaired to the table ``orders``; returns the name of the run that holds them.
+
+    They leave the quarantine once they are in the table. A run that stopped between the two steps is
+    made good by the next one, as the table takes no offset twice.
+    """
     run = f"repair-{uuid4().hex}"
-    judged = msg.repaired(logs.read_log(spark, quarantine, REJECTED).drop("batch_id"), codec.SALES_FORMAT).persist()
-    accepted = judged.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
+    judged = msg.repaired(quarantined(spark, quarantine), codec.SALES_FORMAT)
+    accepted = judged.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms").persist()
     logs.insert_new(msg.with_order_date(accepted), orders, run, 0, partition_by=["order_date"])
-    judged.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason", "arrival_ms").write.parquet(unrepaired)
-    judged.unpersist()
+    logs.write_batch(accepted.select(*msg.KEY), f"{_released(quarantine)}/run={run}", 0)
+    accepted.unpersist()
     return run
 
 
 def sales_once_per_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily GMV and buyers in which each order counts once, however often its message was sent.
+    """Daily GMV and buyers in which each order counts once, however often its message was sent."""
+    stream = topics.file_stream(spark, tables.stream_path(data_dir, "keyed_order_messages"), tables.keyed_order_messages(spark, data_dir).schema)
+    return count_each_order_once(spark, stream, fresh_dir(spark, "sales_once"))
+
+
+def count_each_order_once(spark: SparkSession, messages: DataFrame, run_dir: str) -> DataFrame:
+    """Read a stream of messages with ``order_seq`` to its end; returns ``order_date, orders, gmv, buyers, resends``.
 
     Each micro-batch writes one row per order it met, with the order's earliest message. Once the
-    topic is read, the rows of all batches merge into the totals, so neither the batches nor
-    the order in which partitions are read matter.
+    stream is read, the rows of all batches merge into the totals, so neither the batches nor
+    the order in which partitions are read matter. Called again with the same ``run_dir``, it goes on
+    where it stopped, and orders met before count no second time.
     """
-    run_dir = fresh_dir(spark, "sales_once")
-    stream = topics.file_stream(spark, tables.stream_path(data_dir, "keyed_order_messages"), tables.keyed_order_messages(spark, data_dir).schema)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -61,9 +80,10 @@ def sales_once_per_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
         logs.write_batch(_orders_met(batch.where(F.col("reason").isNull())), f"{run_dir}/orders", batch_id)
         batch.unpersist()
 
-    jobs.run_query(jobs.decoded(stream, codec.SALES_FORMAT).writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
-    once_per_order(logs.read_log(spark, f"{run_dir}/orders", COUNTED)).write.parquet(f"{run_dir}/totals")
-    return spark.read.parquet(f"{run_dir}/totals")
+    jobs.run_query(jobs.decoded(messages, codec.SALES_FORMAT).writeStream.foreachBatch(batch_fn), f"{run_dir}/ckpt", None)
+    totals = f"{run_dir}/totals/version={uuid4().hex}"
+    once_per_order(logs.read_log(spark, f"{run_dir}/orders", COUNTED)).write.parquet(totals)
+    return spark.read.parquet(totals)
 
 
 def _orders_met(accepted: DataFrame) -> DataFrame:

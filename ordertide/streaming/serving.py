@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,19 @@ def run_both_jobs(
     run_dir: str,
     lateness_ms: int = 0,
 ) -> None:
-    """Read both topics to their end and hand every refresh to ``write_store(job, rows, batch_id)``.
+    """Read both topics at the same time, to their end, and hand every refresh to ``write_store(job, rows, batch_id)``.
 
     ``rows`` holds ``key, value, tick_ms``. A batch repeated after a failure is written again under its
     number, and of several values of a key the one of the latest ``tick_ms`` counts, and then that of the greatest number. The topics are
     streams of messages, such as those of ``topics.kafka_stream``, or topic folders.
     """
     writer = lambda job: lambda rows, batch_id: write_store(job, rows.select("key", "value", "tick_ms"), batch_id)
-    jobs.SalesTotals(spark, f"{run_dir}/sales", writer("sales")).run(sales_messages)
+    sales = jobs.SalesTotals(spark, f"{run_dir}/sales", writer("sales"))
     hot = jobs.HotItems(spark, f"{run_dir}/items", lateness_ms, writer("items"))
-    hot.run(item_messages)
+    with ThreadPoolExecutor(2) as pool:
+        running = [pool.submit(sales.run, sales_messages), pool.submit(hot.run, item_messages)]
+    for job in running:
+        job.result()  # raises what stopped the job
     hot.finish()
 
 
