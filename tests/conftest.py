@@ -21,7 +21,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Stateful jobs need a shared folder; tests use a fresh local one when none is configured.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ordertide-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertide-ckpt-"))
     yield session
 
 
