@@ -20,6 +20,7 @@ some 500,000 rows, and is sent to every task whatever the size of the corpus.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -126,6 +127,13 @@ def _aligner(byte_level: str, pieces: bytes) -> TokenAligner:
     return TokenAligner(byte_level, pieces)
 
 
+def _forget_words() -> None:
+    """Free what a reused Python worker remembers of the tokenizers, once all texts have their tokens."""
+    if _aligner.cache_info().currsize:
+        _aligner.cache_clear()
+        gc.collect()  # an aligner and its memory refer to each other
+
+
 def _tokenize(byte_level: str, pieces: bytes):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -161,6 +169,7 @@ def _links(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _forget_words()
     for batch in _few_rows(batches):
         links, counts = np.unique(_links(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(links, pa.int64()), pa.array(counts, pa.int64())], ["link", "n"])
@@ -170,6 +179,7 @@ def _describe(known):
     """Writes out the groups of each text and sums up the corpus-wide counts of its links."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         links, counts, best = known.value
         written: dict[int, str] = {}
         for batch in _few_rows(batches):
