@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.batches import bound_batches, slices
+from ordertide.llm.batches import bound_batches, slices, without_collector
 from ordertide.llm.vocabulary import NOT_SPACE, SPACE, RememberedWords, byte_letters, id_lists, of_ids
 from ordertide.sources.tables import read_table
 
@@ -123,11 +123,12 @@ def _encode_batches(definition: str):
         codec = _codec(definition)
         for batch in slices(batches):
             counts, all_ids, decoded = [], [], []
-            for text in batch.column("text"):
-                ids = codec.encode(text.as_py() or "")
-                counts.append(len(ids))
-                all_ids.append(ids.tobytes())
-                decoded.append(codec.decode(ids))
+            with without_collector():
+                for text in batch.column("text"):
+                    ids = codec.encode(text.as_py() or "")
+                    counts.append(len(ids))
+                    all_ids.append(ids.tobytes())
+                    decoded.append(codec.decode(ids))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), id_lists(all_ids), pa.array(decoded, pa.string())],
                 ["doc_id", "n_tokens", "ids", "decoded"],
