@@ -7,8 +7,9 @@ only computes exact scores for vectors whose bound reaches the score of its
 present k-th best, at every resolution; distances and inner products order
 candidates alike here, so an upper bound on one is a lower bound on the other.
 
-Queries and vectors are packed into blocks. Every query block meets every vector
-block once, in a task of its own, and sends on its best k per query.
+Queries and vectors are packed into blocks. The vector blocks are dealt to a fixed number of
+places, and each place gets all query blocks, so what is shuffled grows with the vectors and not with
+the number of pairs of blocks. Each pair sends on its best k per query.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from ordertide.sources.tables import read_table
 SCALE = 256
 SEGMENTS = (2, 8)
 BLOCK = 4096
+# Tasks that share the vectors; each gets a copy of the queries.
+PLACES = 64
 # Scaled components up to here keep every inner product exact in 64-bit integers. Vectors with larger ones have blocks of
 # their own, which are compared in integers of any size.
 LARGEST = 2**24
@@ -138,13 +141,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_col: st
     asks = rows.where("asks").select("vec_id", "vector")
     asking = saved(asks.repartition(1 + asks.count() // BLOCK).mapInArrow(_blocks, layout), "query-blocks")
 
-    places = max(1, blocks.count())
+    places = max(1, min(PLACES, blocks.count()))
     placed = blocks.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)))
     everywhere = asking.select(
         "width", F.col("large").alias("large_queries"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long"))).alias("place"),
     )
-    found = everywhere.join(placed, ["place", "width"]).mapInPandas(_search(k), "query_id long, vec_id long, score long")
+    # Spark's size estimate leaves out the copies, so it would broadcast them all through the driver.
+    found = placed.join(everywhere.hint("merge"), ["place", "width"]).mapInPandas(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -166,3 +166,9 @@ def test_joined_and_looked_up_grams_give_the_same_sums(spark, odd_docs):
     model, unknown = kneser_ney(pairs)
     sums = [sorted((row["doc_id"] or 0, row["words"], round(row["total"], 6)) for row in log_probabilities(rows, model, unknown, most).collect()) for most in (0, 20, 10**6)]
     assert sums[0] == sums[1] == sums[2]
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    vectors = spark.range(200).selectExpr("id AS vec_id", "array(double(id), 1.0D) AS embedding")
+    found = nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
