@@ -77,16 +77,32 @@ def hot_item_changes(points: DataFrame) -> DataFrame:
     return points.where(F.col("dq") != 0).select("item_id", F.col("t").alias("change_ms"), "qty")
 
 
+def by_hour(stretches: DataFrame) -> DataFrame:
+    """Cut stretches of window ends, ``first_ms`` to ``last_ms``, at full hours and bring those of an hour together.
+
+    Written hour by hour, a file holds few different window ends at a time, which Parquet's dictionaries store
+    in about a bit and a half each; item by item over the whole time span, each takes several bytes.
+    """
+    # A window that ends at a full hour belongs to the hour before.
+    hours = F.sequence(floor_div(F.col("first_ms") - 1, WINDOW_MS), floor_div(F.col("last_ms") - 1, WINDOW_MS))
+    start = F.col("hour") * WINDOW_MS
+    cut = stretches.select("*", F.explode(hours).alias("hour"))
+    cut = cut.withColumn("first_ms", F.greatest("first_ms", start + 1)).withColumn("last_ms", F.least("last_ms", start + WINDOW_MS))
+    return cut.repartition("hour")
+
+
+def window_ends(stretches: DataFrame, value: str, pane_ms: int = PANE_MS) -> DataFrame:
+    """``item_id, window_end_ms`` and the value for each window end of stretches that ``by_hour`` has cut."""
+    # The first window end of a later hour is the first multiple of the pane width in it.
+    first = floor_to(F.col("first_ms") + (pane_ms - 1), pane_ms)
+    ends = stretches.withColumn("first_ms", first).where(F.col("first_ms") <= F.col("last_ms")).sortWithinPartitions("hour", "item_id", "first_ms")
+    return ends.select("item_id", F.explode(F.sequence("first_ms", "last_ms", F.lit(pane_ms).cast("long"))).alias("window_end_ms"), value)
+
+
 def sliding_windows(points: DataFrame, pane_ms: int = PANE_MS) -> DataFrame:
     """Every non-empty window (item_id, window_end_ms, qty), from the change runs."""
-    return (
-        points.where(F.col("orders") > 0)
-        .select(
-            "item_id",
-            F.explode(F.sequence("t", F.col("next_t") - pane_ms, F.lit(pane_ms).cast("long"))).alias("window_end_ms"),
-            "qty",
-        )
-    )
+    runs = points.where(F.col("orders") > 0).select("item_id", F.col("t").alias("first_ms"), (F.col("next_t") - pane_ms).alias("last_ms"), "qty")
+    return window_ends(by_hour(runs), "qty", pane_ms)
 
 
 def top_per_group(df: DataFrame, group: list[str], order, n: int) -> DataFrame:

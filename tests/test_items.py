@@ -108,3 +108,12 @@ def test_top_items_equal_ranked_windows(spark, n):
     ranked = items.top_per_group(items.sliding_windows(points), ["window_end_ms"], [F.desc("qty"), F.asc("item_id")], n)
     rows = lambda top: sorted((r.window_end_ms, r.rank, r.item_id, r.qty) for r in top.collect())
     assert rows(items.top_items_per_window(points, n)) == rows(ranked)
+
+
+def test_window_ends_take_little_space(spark, tmp_path):
+    """Twenty items with an order in each of 200 hours: 144,000 different window ends, too many for one dictionary if written item by item."""
+    rows = [(1, item, 1.0, 1, BASE, BASE + 3_600_000 * hour) for item in range(20) for hour in range(200)]
+    windows = items.sliding_windows(items.change_points(items.item_panes(orders(spark, rows))))
+    windows.write.parquet(str(tmp_path / "windows"))
+    assert spark.read.parquet(str(tmp_path / "windows")).count() == 2_880_000
+    assert sum(file.stat().st_size for file in (tmp_path / "windows").glob("*.parquet")) < 2 * 2_880_000
