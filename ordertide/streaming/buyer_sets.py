@@ -39,7 +39,7 @@ class BuyerSets:
         logs.write_parts(sets, self.sets, "day", batch_id)
         batch.unpersist()
 
-    def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+    def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = jobs.decoded(topics.as_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
         jobs.run_query(messages.writeStream.foreachBatch(self._fold), self.checkpoint, trigger)

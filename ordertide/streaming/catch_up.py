@@ -69,7 +69,7 @@ class CatchUp:
         logs.write_batch(reached.select(F.lit(self.group).alias("consumer_group"), "topic", "kafka_partition", "committed_offset"), self.offsets, batch_id)
         batch.unpersist()
 
-    def run(self, source: str | DataFrame, committed: DataFrame, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+    def run(self, source: str | DataFrame, committed: DataFrame, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read the unread messages of a stream, or of a topic folder, to their end."""
         unread = is_unread(topics.as_stream(self.spark, source, files_per_batch), committed, self.group).where("unread").drop("unread")
         jobs.run_query(jobs.decoded(unread, codec.SALES_FORMAT).writeStream.foreachBatch(self._fold), self.checkpoint, trigger)

@@ -158,15 +158,15 @@ class SalesTotals:
         for frame in (running, changes, new_buyers, batch):
             frame.unpersist()
 
-    def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+    def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
         writer = messages.writeStream.foreachBatch(lambda batch, batch_id: self.fold(batch, batch_id, dated))
         run_query(writer, f"{self.run_dir}/ckpt", trigger)
 
 
-def stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: str = "all") -> str:
-    """Stage dump rows for replay into ``<run_dir>/source``; later parts extend it."""
+def stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: str = "all", files: int | None = None) -> str:
+    """Stage dump rows for replay into ``<run_dir>/source``; later parts extend it. ``files`` sets the number of files of a time slice."""
     return topics.stage_replay(
         spark,
         messages.select(*[f.name for f in topics.MESSAGE_SCHEMA.fields]),
@@ -174,6 +174,7 @@ def stage_topic(spark: SparkSession, messages: DataFrame, run_dir: str, part: st
         REPLAY_SLICE_MS,
         f"{run_dir}/staging_{part}",
         f"{run_dir}/source",
+        files,
     )
 
 
@@ -358,7 +359,7 @@ class HotItems:
         for frame in (panes, new, batch):
             frame.unpersist()
 
-    def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int = 4) -> None:
+    def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.ITEM_FORMAT)
         run_query(messages.writeStream.foreachBatch(self._fold), self.checkpoint, trigger)
@@ -462,10 +463,14 @@ def watermark_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     minus 30 s, advanced between micro-batches) passes its end; rows behind
     the watermark are dropped. Windows still open when the replay ends are
     not emitted.
+
+    A micro-batch is one whole time slice: the rows of a slice are in no order, so
+    the watermark of one part of it would drop most of the other parts.
     """
     run_dir = fresh_dir(spark, "event_time_counts")
-    source = stage_topic(spark, tables.item_messages(spark, data_dir), run_dir)
-    messages = decoded(topics.message_stream(spark, source, 1), codec.ITEM_FORMAT)
+    files = topics.files_at_once(spark)
+    source = stage_topic(spark, tables.item_messages(spark, data_dir), run_dir, files=files)
+    messages = decoded(topics.message_stream(spark, source, files), codec.ITEM_FORMAT)
     orders = (
         messages.where(F.col("reason").isNull())
         .select(*codec.order_fields(codec.ITEM_FORMAT))

@@ -37,7 +37,7 @@ def order_id(partition_bits: int = PARTITION_BITS) -> Column:
 
 def stamp_orders(
     spark: SparkSession, source: str | DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
-    partition_bits: int = PARTITION_BITS, files_per_batch: int = 4,
+    partition_bits: int = PARTITION_BITS, files_per_batch: int | None = None,
 ) -> None:
     """Land the accepted orders of a topic with ``order_id`` and ``id_ms``; rejected messages go to ``quarantine``.
 

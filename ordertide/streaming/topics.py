@@ -47,16 +47,22 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
     ).withColumn("arrival_ms", F.unix_millis("kafka_ts"))
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 4) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def files_at_once(spark: SparkSession) -> int:
+    """Files of a micro-batch that keep all cores busy; a staged slice has no more of them."""
+    return max(4, spark.sparkContext.defaultParallelism)
 
 
-def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 4) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A folder as a stream of micro-batches; by default the cluster's size says how many files each one takes."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or files_at_once(spark)).parquet(source_dir)
+
+
+def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A staged topic dump as a stream, with ``arrival_ms``."""
     return file_stream(spark, source_dir, MESSAGE_SCHEMA, files_per_batch).withColumn("arrival_ms", F.unix_millis("kafka_ts"))
 
 
-def as_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int = 4) -> DataFrame:
+def as_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """A stream of messages as it is, or a topic folder as a stream."""
     return message_stream(spark, source, files_per_batch) if isinstance(source, str) else source
 
@@ -79,7 +85,7 @@ def heartbeats(spark: SparkSession) -> DataFrame:
 
 
 def stage_replay(
-    spark: SparkSession, df: DataFrame, time_ms: Column, slice_ms: int, staging_dir: str, source_dir: str
+    spark: SparkSession, df: DataFrame, time_ms: Column, slice_ms: int, staging_dir: str, source_dir: str, files: int | None = None
 ) -> str:
     """Stage ``df`` as files ordered by ``time_ms`` for a file-source replay.
 
@@ -89,12 +95,17 @@ def stage_replay(
     be read in any order, so consumers allow ``slice_ms`` of disorder. The
     loop runs once per slice of the time span, not per row. Calling it again
     with later rows and the same ``source_dir`` extends the replay.
+
+    A slice has at most ``files_at_once`` files, so the number of micro-batches follows the time
+    span and not the number of rows. With ``files``, it has exactly that many, if it has as many rows.
     """
     df.withColumn("_slice", floor_div(time_ms, slice_ms)).write.partitionBy("_slice").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     # Rows without a time (null slice) are replayed first.
     slices = sorted((r[0] for r in staged.select("_slice").distinct().collect()), key=lambda v: (v is not None, v or 0))
     for s in slices:
-        staged.where(F.col("_slice").eqNullSafe(F.lit(s))).drop("_slice").write.mode("append").parquet(source_dir)
+        rows = staged.where(F.col("_slice").eqNullSafe(F.lit(s))).drop("_slice")
+        rows = rows.repartition(files) if files else rows.coalesce(files_at_once(spark))
+        rows.write.mode("append").parquet(source_dir)
     return source_dir
 

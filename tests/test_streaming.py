@@ -8,7 +8,7 @@ from ordertide.plans import items as item_plans
 from ordertide.plans import sales as sales_plans
 from ordertide.plans import store as store_plans
 from ordertide.sources import tables
-from ordertide.streaming import jobs
+from ordertide.streaming import jobs, logs, topics
 from ordertide.streaming.workdir import fresh_dir
 
 
@@ -120,3 +120,13 @@ def test_reading_some_offsets_again_changes_no_table(spark, sf0001):
 def test_tapped_orders_are_the_decoded_orders(spark, sf0001):
     tapped, decoded = jobs.tap_results(spark, sf0001), sales_plans.decode_order_messages(spark, sf0001)
     assert rows(tapped, decoded.columns) == rows(decoded, decoded.columns)
+
+
+def test_a_staged_slice_fits_one_micro_batch(spark, sf0001):
+    run, most = fresh_dir(spark, "test_slices"), topics.files_at_once(spark)
+    topic = tables.item_messages(spark, sf0001).repartition(3 * most).persist()
+    slices = topic.selectExpr("floor(arrival_ms / 172800000)").distinct().count()
+    source = jobs.stage_topic(spark, topic, run, files=most)
+    files = spark.read.parquet(source).selectExpr("input_file_name() AS file", "floor(unix_millis(kafka_ts) / 172800000) AS slice").distinct()
+    assert files.count() <= most * slices
+    assert {row["count"] for row in files.groupBy("slice").count().collect()} <= set(range(1, most + 1))
