@@ -50,24 +50,37 @@ def read_parts(spark: SparkSession, table: str, schema: str, part: str, values:
     return found
 
 
-def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Add the messages of a batch that the table does not hold yet, whatever run wrote them.
+def held_messages(spark: SparkSession, table: str, schema: str, run: str, batch_id: int) -> DataFrame | None:
+    """What a table of messages holds, without an earlier attempt at this batch; None before the first batch of all."""
+    try:
+        rows = spark.read.schema(f"{schema}, run string, batch_id long").parquet(table)
+    except AnalysisException:
+        return None
+    return rows.where(~((F.col("run") == run) & (F.col("batch_id") == batch_id)))
 
-    Messages are known by ``kafka_partition`` and ``kafka_offset``. Each batch
-    of each run has a folder of its own, so a retried batch replaces only its own
-    attempt. Only the offset range of the batch is looked up, which Parquet's
-    statistics narrow down to few files.
+
+def not_held(df: DataFrame, table: str, run: str, batch_id: int) -> DataFrame:
+    """The messages of a batch, each once, that the table does not hold yet, whatever run wrote them.
+
+    Messages are known by ``kafka_partition`` and ``kafka_offset``. Only the partitions and the offset range of
+    the batch are looked up, which Parquet's statistics narrow down to few files.
     """
     key = ["kafka_partition", "kafka_offset"]
-    spark, own = df.sparkSession, (F.col("run") == run) & (F.col("batch_id") == batch_id)
-    span = df.agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).first()
-    schema = "kafka_partition int, kafka_offset long, run string, batch_id long"
-    try:
-        held = spark.read.schema(schema).parquet(table).where(~own & F.col("kafka_offset").between(span["low"], span["high"]))
-        fresh = df.dropDuplicates(key).join(held.select(*key), key, "left_anti")
-    except AnalysisException:  # the first batch of all
-        fresh = df.dropDuplicates(key)
-    write_batch(fresh, f"{table}/run={run}", batch_id, partition_by)
+    held = held_messages(df.sparkSession, table, "kafka_partition int, kafka_offset long", run, batch_id)
+    if held is None:
+        return df.dropDuplicates(key)
+    span = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in key for f in (F.min, F.max)]).first()
+    for c in key:
+        held = held.where(F.col(c).between(span[f"min_{c}"], span[f"max_{c}"]))
+    return df.dropDuplicates(key).join(held.select(*key), key, "left_anti")
+
+
+def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Add the messages of a batch that the table does not hold yet.
+
+    Each batch of each run has a folder of its own, so a retried batch replaces only its own attempt.
+    """
+    write_batch(not_held(df, table, run, batch_id), f"{table}/run={run}", batch_id, partition_by)
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:

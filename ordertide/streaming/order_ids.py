@@ -1,13 +1,14 @@
 """Gives every order of a topic an ID of its own, as its messages carry none.
 
 An ID is made of the arrival time and 22 more bits, those that name the worker and the sequence in other
-time-ordered IDs. Here they hold the topic partition and the last bits of the offset. So an order's ID follows from
-its place in the topic alone: reading it again, in other batches or after a restart, gives the same ID.
+time-ordered IDs. Here they number the orders that arrived in the same millisecond, from any partition of the topic.
+Numbers go on from those in the table, which holds each order once. So an order that is read again, in other
+batches or after a restart, keeps its ID.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import ID_EPOCH_MS, ID_TIME_SHIFT
@@ -18,26 +19,32 @@ from ordertide.sources import tables
 from ordertide.streaming import jobs, logs, topics
 from ordertide.streaming.workdir import fresh_dir
 
-# Enough for 64 topic partitions, and 65,536 messages that one of them takes in a millisecond.
-PARTITION_BITS = 6
+ORDERS_PER_MS = 1 << ID_TIME_SHIFT
 STAMPED = "kafka_partition int, kafka_offset long, order_id long, id_ms long"
 
 
-def order_id(partition_bits: int = PARTITION_BITS) -> Column:
-    """The ID of a message; null if its arrival does not fit, and an error if there are more partitions than the bits can name."""
-    offset_bits = ID_TIME_SHIFT - partition_bits
-    partition = F.col("kafka_partition").cast("long")
-    named = F.when(partition.between(0, 2**partition_bits - 1), partition).otherwise(
-        F.raise_error(F.concat(F.lit("more bits are needed for topic partition "), F.col("kafka_partition").cast("string"))).cast("long")
-    )
-    place = F.shiftleft(named, offset_bits).bitwiseOR(F.col("kafka_offset").bitwiseAND(F.lit(2**offset_bits - 1).cast("long")))
+def with_ids(orders: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Add ``order_id`` and ``id_ms`` to new orders; both are null if the arrival does not fit.
+
+    ``held`` has the orders that have IDs already. More than 4,194,304 orders in one millisecond are an error.
+    """
     fits = (F.col("arrival_ms") >= ID_EPOCH_MS) & (F.col("arrival_ms") < ID_TIME_LIMIT_MS)
-    return F.when(fits, F.shiftleft(F.col("arrival_ms") - ID_EPOCH_MS, ID_TIME_SHIFT).bitwiseOR(place))
+    # Orders without an ID need no number; dealt by offset, they do not meet in one task.
+    instant = Window.partitionBy("arrival_ms", F.when(~fits, F.col("kafka_offset"))).orderBy("kafka_partition", "kafka_offset")
+    numbered = orders.withColumn("number", F.row_number().over(instant).cast("long") - 1)
+    if held is not None:
+        span = orders.agg(F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")).first()
+        known = held.where(F.col("id_ms").between(span["first"], span["last"])).groupBy(F.col("id_ms").alias("arrival_ms"))
+        taken = known.agg((F.max(F.col("order_id").bitwiseAND(F.lit(ORDERS_PER_MS - 1))) + 1).alias("taken"))
+        numbered = numbered.join(taken, "arrival_ms", "left").withColumn("number", F.col("number") + F.coalesce("taken", F.lit(0))).drop("taken")
+    number = F.when(F.col("number") < ORDERS_PER_MS, F.col("number")).otherwise(F.raise_error(F.lit("too many orders in one millisecond")).cast("long"))
+    order_id = F.when(fits, F.shiftleft(F.col("arrival_ms") - ID_EPOCH_MS, ID_TIME_SHIFT).bitwiseOR(number))
+    return numbered.withColumn("order_id", order_id).withColumn("id_ms", F.when(fits, F.col("arrival_ms"))).drop("number")
 
 
 def stamp_orders(
     spark: SparkSession, source: str | DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
-    partition_bits: int = PARTITION_BITS, files_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Land the accepted orders of a topic with ``order_id`` and ``id_ms``; rejected messages go to ``quarantine``.
 
@@ -51,8 +58,9 @@ def stamp_orders(
         if not rejected.isEmpty():
             logs.insert_new(rejected.select(*msg.KEY, "value", "reason", "arrival_ms"), quarantine, run, batch_id)
         if not accepted.isEmpty():
-            stamped = accepted.select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms").withColumn("order_id", order_id(partition_bits))
-            logs.insert_new(stamped.withColumn("id_ms", F.when(F.col("order_id").isNotNull(), F.col("arrival_ms"))), table, run, batch_id)
+            orders = accepted.select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
+            held = logs.held_messages(spark, table, "order_id long, id_ms long", run, batch_id)
+            logs.write_batch(with_ids(logs.not_held(orders, table, run, batch_id), held), f"{table}/run={run}", batch_id)
         batch.unpersist()
 
     messages = jobs.decoded(topics.as_stream(spark, source, files_per_batch), codec.SALES_FORMAT)

@@ -1,10 +1,12 @@
 """Catching up from committed offsets, order IDs, buyer sets, latency, and business days of other zones."""
 
 import datetime as dt
+from functools import reduce
 from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.config import ID_EPOCH_MS
@@ -15,7 +17,7 @@ from ordertide.streaming import jobs, logs
 from ordertide.streaming.buyer_sets import BuyerSets
 from ordertide.streaming.catch_up import CatchUp, catch_up_sales_job, is_unread, starting_offsets
 from ordertide.streaming.latency import sales_job_batch_latency
-from ordertide.streaming.order_ids import STAMPED, order_id, stamp_orders
+from ordertide.streaming.order_ids import STAMPED, stamp_orders, with_ids
 from ordertide.streaming.workdir import fresh_dir
 from tests.helpers import messages, orders
 
@@ -72,10 +74,27 @@ def test_orders_keep_their_ids_when_read_in_other_batches(spark, sf0001):
 
 
 def test_ids_need_a_time_in_range_and_enough_bits(spark):
-    rows = spark.createDataFrame([(0, 1, ID_EPOCH_MS - 1), (0, 1, ID_EPOCH_MS + 2**41), (63, 2**40 + 5, ID_EPOCH_MS)], "kafka_partition int, kafka_offset long, arrival_ms long")
-    assert [row[0] for row in rows.select(order_id()).collect()] == [None, None, 63 << 16 | 5]
-    with pytest.raises(PySparkException, match="more bits"):
-        rows.select(order_id(5)).collect()
+    orders = [(0, 1, ID_EPOCH_MS - 1), (0, 1, ID_EPOCH_MS + 2**41), (63, 2**40 + 5, ID_EPOCH_MS), (2**31 - 1, 5, ID_EPOCH_MS)]
+    rows = spark.createDataFrame(orders, "kafka_partition int, kafka_offset long, arrival_ms long")
+    ids = lambda held: [row[0] for row in with_ids(rows, held).orderBy("kafka_partition", "arrival_ms").select("order_id").collect()]
+    assert ids(None) == [None, None, 0, 1]
+    held = spark.createDataFrame([(2**22 - 3, ID_EPOCH_MS)], "order_id long, id_ms long")
+    assert ids(held) == [None, None, 2**22 - 2, 2**22 - 1]
+    with pytest.raises(PySparkException, match="too many orders"):
+        ids(held.selectExpr("order_id + 1 AS order_id", "id_ms"))
+
+
+def test_orders_of_any_topic_partition_get_ids_of_their_own(spark):
+    run = fresh_dir(spark, "test_many_partitions")
+    value = '{"count":1,"itemId":1,"price":1.0,"time":1704067200000,"userId":1}'
+    for part, numbers in enumerate(([5, 64, 1200], [7, 64, 99_999])):  # partition 64 is read again in the second run
+        topic = reduce(DataFrame.union, [messages(spark, [value], partition=n) for n in numbers])
+        stamp_orders(spark, jobs.stage_topic(spark, topic, f"{run}/{part}"), f"{run}/orders", f"{run}/rejected", f"{run}/ckpt{part}")
+        found = {row["kafka_partition"]: row["order_id"] for row in logs.read_log(spark, f"{run}/orders", STAMPED).collect()}
+        if part == 0:
+            first = found
+    assert found.keys() == {5, 7, 64, 1200, 99_999} and len(set(found.values())) == 5
+    assert first.items() <= found.items()
 
 
 def test_buyer_sets_merge_over_dates_and_repeated_batches(spark):
