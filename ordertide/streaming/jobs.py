@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import DAY_MS, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, WINDOW_MS
@@ -26,7 +26,7 @@ from ordertide.functions import codec
 from ordertide.functions.timefmt import floor_div, local_date
 from ordertide.operators import messages as msg
 from ordertide.operators import sales
-from ordertide.operators.items import change_points, item_panes
+from ordertide.operators.items import by_hour, change_points, item_panes, window_ends
 from ordertide.plans.store import encoded_item_messages, encoded_sales_messages
 from ordertide.sources import tables
 from ordertide.streaming import logs, topics
@@ -271,13 +271,12 @@ class HotItems:
     def history(self) -> DataFrame:
         """``item_id, window_end_ms, value``: the value last written to an item's key for each window end."""
         rows = logs.read_log(self.spark, self.store, ITEM_STORE_ROW)
-        written = rows.select(
-            F.substring("key", len(ITEM_KEY_PREFIX) + 1, 20).cast("long").alias("item_id"),
-            F.explode(F.sequence("since_ms", "tick_ms", F.lit(PANE_MS).cast("long"))).alias("window_end_ms"),
-            "value",
-            "batch_id",
-        )
-        return written.groupBy("item_id", "window_end_ms").agg(F.max_by("value", "batch_id").alias("value"))
+        item = F.substring("key", len(ITEM_KEY_PREFIX) + 1, 20).cast("long").alias("item_id")
+        written = by_hour(rows.select(item, F.col("since_ms").alias("first_ms"), F.col("tick_ms").alias("last_ms"), "value", "batch_id"))
+        # A correction writes an item's whole hour again, up to the horizon. So it replaces every earlier stretch that does not end before it starts.
+        later = Window.partitionBy("hour", "item_id").orderBy(F.desc("batch_id")).rangeBetween(Window.unboundedPreceding, -1)
+        corrected = F.coalesce(F.min("first_ms").over(later) <= F.col("last_ms"), F.lit(False))
+        return window_ends(written.withColumn("corrected", corrected).where(~F.col("corrected")), "value")
 
     def closed_panes(self) -> DataFrame:
         """``item_id, pane_end_ms, qty`` of all closed panes, with the orders that came after they were closed."""

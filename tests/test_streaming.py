@@ -122,6 +122,22 @@ def test_tapped_orders_are_the_decoded_orders(spark, sf0001):
     assert rows(tapped, decoded.columns) == rows(decoded, decoded.columns)
 
 
+def test_item_history_takes_corrections_without_shuffling_window_ends(spark):
+    job, hour = jobs.HotItems(spark, fresh_dir(spark, "test_history")), 3_600_000
+    batches = [
+        [("sku_id=7", "1", hour - 10_000, hour + 5_000), ("sku_id=8", "4", hour, hour)],
+        [("sku_id=7", "2", hour + 10_000, hour + 15_000)],
+        [("sku_id=7", "3", hour + 5_000, hour + 5_000), ("sku_id=7", "5", hour + 10_000, hour + 15_000), ("sku_id=7", "6", hour + 20_000, hour + 20_000)],
+    ]
+    for number, rows in enumerate(batches):
+        logs.write_batch(spark.createDataFrame(rows, "key string, value string, since_ms long, tick_ms long"), job.store, number)
+    history = job.history()
+    values = {-10_000: "1", -5_000: "1", 0: "1", 5_000: "3", 10_000: "5", 15_000: "5", 20_000: "6"}
+    assert sorted(map(tuple, history.collect())) == [(7, hour + after, value) for after, value in values.items()] + [(8, hour, "4")]
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "window_end_ms" in line]
+
+
 def test_a_staged_slice_fits_one_micro_batch(spark, sf0001):
     run, most = fresh_dir(spark, "test_slices"), topics.files_at_once(spark)
     topic = tables.item_messages(spark, sf0001).repartition(3 * most).persist()
