@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,13 +56,19 @@ def run_query(writer, checkpoint: str, trigger: dict | None) -> None:
         raise q.exception()
 
 
+def held_in_few_parts(df: DataFrame) -> DataFrame:
+    """Persist sums of a micro-batch with one part for each core, as every later step runs a task for each part."""
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 def run_name(checkpoint: str) -> str:
     """A name for all batches that share a checkpoint."""
     return uuid5(NAMESPACE_URL, checkpoint).hex
 
 
 def decoded(stream: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
-    return msg.classify(stream, fmt)
+    """Messages as ``msg.classify`` gives them. Only rejected ones keep their text, so that jobs can hold a batch in little memory."""
+    return msg.classify(stream, fmt).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
 def quarantine(batch: DataFrame, folder: str, batch_id: int) -> None:
@@ -116,18 +123,18 @@ class SalesTotals:
         dates = [row["order_date"] for row in orders.select("order_date").distinct().collect()]
         seen = logs.read_parts(self.spark, self.buyers, BUYER, "order_date", dates).where(F.col("batch_id") < batch_id)
         pairs = orders.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
-        new = pairs.join(seen.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti").persist()
-        self.remember(new, batch_id)
-        return new
+        self.remember(pairs.join(seen.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti"), batch_id)
+        return logs.read_parts(self.spark, self.buyers, BUYER, "order_date", dates).where(F.col("batch_id") == batch_id)
 
     def fold(self, batch: DataFrame, batch_id: int, dated: bool = False) -> None:
         """Add a batch of decoded messages to the totals and refresh the store."""
+        held = batch.storageLevel != StorageLevel.NONE  # by the caller, who goes on with it
         batch = batch.persist()
         quarantine(batch, self.quarantine, batch_id)
         accepted = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
         orders = msg.with_order_date(accepted).withColumn("tick_ms", sales.tick_of("arrival_ms"))
         new_buyers = self._new_buyers(orders, batch_id)
-        changes = sales.changes_per_tick(orders, new_buyers).persist()
+        changes = held_in_few_parts(sales.changes_per_tick(orders, new_buyers))
 
         before = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id - 1)
         start = before.select("order_date", F.lit(START).alias("tick_ms"), "exact", "beyond", "buyers")
@@ -136,7 +143,7 @@ class SalesTotals:
         unchanged = going_on.select(
             "order_date", "tick_ms", F.lit(0).cast("decimal(38,2)").alias("exact"), F.lit(0.0).alias("beyond"), F.lit(0).cast("long").alias("buyers")
         )
-        running = sales.accumulate(changes.unionByName(start).unionByName(unchanged)).persist()
+        running = held_in_few_parts(sales.accumulate(changes.unionByName(start).unionByName(unchanged)))
         ticks = running.where(F.col("tick_ms") > START)
 
         last = F.max_by(F.struct("exact", "beyond", "buyers"), "tick_ms").alias("last")
@@ -155,7 +162,7 @@ class SalesTotals:
             earlier = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
             keys = newest.union(earlier.join(F.broadcast(last.select("tick_ms")), "tick_ms", "left_anti"))
         self.write_store(keys.select("key", "value", "tick_ms"), batch_id)
-        for frame in (running, changes, new_buyers, batch):
+        for frame in (running, changes) if held else (running, changes, batch):
             frame.unpersist()
 
     def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int | None = None) -> None:

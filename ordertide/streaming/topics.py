@@ -18,6 +18,9 @@ from ordertide.functions.timefmt import floor_div
 # The partition number of messages that only say what time it is.
 HEARTBEAT = -1
 
+# Staged files have row groups of this size in memory, so that several tasks can share a large file.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType(), True),
@@ -99,13 +102,14 @@ def stage_replay(
     A slice has at most ``files_at_once`` files, so the number of micro-batches follows the time
     span and not the number of rows. With ``files``, it has exactly that many, if it has as many rows.
     """
-    df.withColumn("_slice", floor_div(time_ms, slice_ms)).write.partitionBy("_slice").parquet(staging_dir)
+    small_groups = {"parquet.block.size": ROW_GROUP_BYTES}
+    df.withColumn("_slice", floor_div(time_ms, slice_ms)).write.options(**small_groups).partitionBy("_slice").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     # Rows without a time (null slice) are replayed first.
     slices = sorted((r[0] for r in staged.select("_slice").distinct().collect()), key=lambda v: (v is not None, v or 0))
     for s in slices:
         rows = staged.where(F.col("_slice").eqNullSafe(F.lit(s))).drop("_slice")
         rows = rows.repartition(files) if files else rows.coalesce(files_at_once(spark))
-        rows.write.mode("append").parquet(source_dir)
+        rows.write.options(**small_groups).mode("append").parquet(source_dir)
     return source_dir
 
