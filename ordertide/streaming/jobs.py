@@ -351,9 +351,10 @@ class HotItems:
         slowest = max(min(partitions.values(), default=START), max(partitions.values(), default=START) - self.patience_ms)
         upto = max(horizon, (slowest - self.lateness_ms) // PANE_MS * PANE_MS)
 
-        new = item_panes(orders).persist()
+        new = held_in_few_parts(item_panes(orders))
         known = logs.read_batch(self.spark, self.panes, PANE, batch_id - 1)
-        panes = known.unionByName(new).groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders")).persist()
+        panes = known.unionByName(new).groupBy("item_id", "pane_end_ms").agg(F.sum("qty").alias("qty"), F.sum("orders").alias("orders"))
+        panes = held_in_few_parts(panes)
         values, late = self._fired(panes, horizon, upto), new.where(F.col("pane_end_ms") <= horizon)
         if not late.isEmpty():
             self._close(late, self.late, START, horizon, 2 * batch_id)
