@@ -52,13 +52,16 @@ class CatchUp:
     def start_from(self, orders: DataFrame) -> None:
         """Take ``orders``, dated and with their arrival, as counted by the batch before the first."""
         ticked = orders.withColumn("tick_ms", sales.tick_of("arrival_ms"))
-        buyers = ticked.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
-        self.sales.remember(buyers, -1)
-        amounts = ticked.groupBy("order_date").agg(
-            F.max("tick_ms").alias("tick_ms"), F.sum(cents("price")).cast("decimal(38,2)").alias("exact"),
-            F.sum(beyond_cents("price")).alias("beyond"), F.count_distinct("user_id").alias("buyers"),
+        buyers = jobs.held_in_few_parts(ticked.groupBy("order_date", "user_id").agg(
+            F.min("tick_ms").alias("tick_ms"), F.max("tick_ms").alias("last_ms"), F.sum(cents("price")).alias("exact"), F.sum(beyond_cents("price")).alias("beyond")
+        ))
+        self.sales.remember(buyers.select("order_date", "user_id", "tick_ms"), -1)
+        amounts = buyers.groupBy("order_date").agg(
+            F.max("last_ms").alias("tick_ms"), F.sum("exact").cast("decimal(38,2)").alias("exact"),
+            F.sum("beyond").alias("beyond"), F.count("user_id").alias("buyers"),
         )
         logs.write_batch(amounts, self.sales.totals, -1)
+        buyers.unpersist()
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
