@@ -55,9 +55,9 @@ class ClosingSales:
         orders = msg.with_order_date(accepted).withColumn("day", local_day("event_ms"))
         in_time = F.col("day") >= local_day(F.col("arrival_ms") - self.grace_ms)
         logs.write_batch(orders.where(~in_time).select(*msg.KEY, "user_id", "price", "arrival_ms", "order_date", "day"), self.late, batch_id)
-        spent = orders.where(in_time).groupBy("order_date", "day", "user_id").agg(
+        spent = jobs.held_in_few_parts(orders.where(in_time).groupBy("order_date", "day", "user_id").agg(
             F.count(F.lit(1)).alias("orders"), F.sum(cents("price")).alias("exact"), F.sum(beyond_cents("price")).alias("beyond")
-        ).persist()
+        ))
         logs.write_parts(spent, self.spent, "day", batch_id)
 
         before = progress.load(self.spark, self.progress, batch_id - 1)
