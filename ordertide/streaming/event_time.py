@@ -50,6 +50,7 @@ class EventTimeItems:
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        held = [batch]
         jobs.quarantine(batch, self.quarantine, batch_id)
         orders = batch.where(F.col("reason").isNull()).select(*msg.KEY, *codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
         logs.write_batch(orders.where(F.col("event_ms").isNull()), self.untimed, batch_id)
@@ -64,19 +65,21 @@ class EventTimeItems:
             hours = list(range(start // HOUR_MS, after.upto_ms // HOUR_MS + 1))
             turn = F.col("arrival_ms").between(start, after.upto_ms - 1)
             due = logs.read_parts(self.spark, self.waiting, WAITING, "hour", hours).where(turn).drop("batch_id")
-            judged = with_event_watermark(due.unionByName(orders.where(F.col("arrival_ms") < start)), seen_ms=before.seen_ms).persist()
+            judged = jobs.held_in_few_parts(with_event_watermark(due.unionByName(orders.where(F.col("arrival_ms") < start)), seen_ms=before.seen_ms))
             logs.write_batch(judged.where("dropped").select(*msg.KEY, "item_id", "qty", "event_ms", "window_start_ms", "watermark_ms"), self.late, batch_id)
             latest = judged.agg(F.max("event_ms")).first()[0]
             after.seen_ms = max((time for time in (before.seen_ms, latest) if time is not None), default=None)
             counts = known.unionByName(_counted(judged.where("not dropped"))).groupBy("item_id", "window_start_ms")
-            known = counts.agg(F.sum("orders").alias("orders"), F.sum("qty").alias("qty")).persist()
+            known = jobs.held_in_few_parts(counts.agg(F.sum("orders").alias("orders"), F.sum("qty").alias("qty")))
+            held += [judged, known]
             if after.seen_ms is not None:
                 ended = F.col("window_start_ms") + (EVENT_WINDOW_MS - 1) <= after.seen_ms - WATERMARK_DELAY_MS
                 logs.write_batch(known.where(ended), self.closed, batch_id)
                 known = known.where(~ended)
         logs.write_batch(known, self.open, batch_id)
         progress.save(self.spark, self.progress, batch_id, after)
-        batch.unpersist()
+        for frame in held:
+            frame.unpersist()
 
     def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""

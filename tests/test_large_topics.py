@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from ordertide.functions import codec
-from ordertide.streaming import catch_up, jobs
+from ordertide.streaming import catch_up, event_time, jobs, topics
 from ordertide.streaming.workdir import fresh_dir
 from tests.helpers import messages
 
@@ -45,3 +45,10 @@ def test_a_batch_that_the_caller_holds_stays_held(spark):
     assert batch.storageLevel != StorageLevel.NONE
     batch.unpersist()
     assert [tuple(row) for row in job.sales.table().collect()] == [("2024-01-01", 5.0, 1)]
+
+
+def test_counting_by_order_time_holds_nothing_after_a_batch(spark):
+    topic = messages(spark, ['{"count":2,"itemId":7,"timeStamp":1704067200000,"userId":1}'])
+    run, before = fresh_dir(spark, "test_held_counts"), len(spark.sparkContext._jsc.getPersistentRDDs())
+    event_time.EventTimeItems(spark, run, topics.partitions(topic)).run(jobs.stage_topic(spark, topic, run))
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
