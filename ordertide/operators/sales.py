@@ -207,7 +207,16 @@ def running_daily_metrics(orders: DataFrame, tick_ms: int = SALES_TICK_MS) -> Da
 
 def changes_per_tick(ticked: DataFrame, first_ticks: DataFrame) -> DataFrame:
     """What each tick adds to a date: ``exact`` and ``beyond`` amounts, and ``buyers`` whose first tick it is."""
-    amounts = ticked.groupBy("order_date", "tick_ms").agg(F.sum(cents("price")).alias("exact"), F.sum(beyond_cents("price")).alias("beyond"))
+    return with_new_buyers(amounts_per_tick(ticked, "order_date"), first_ticks)
+
+
+def amounts_per_tick(ticked: DataFrame, date: str) -> DataFrame:
+    """``exact`` and ``beyond`` amounts of each tick by the column ``date``."""
+    return ticked.groupBy(date, "tick_ms").agg(F.sum(cents("price")).alias("exact"), F.sum(beyond_cents("price")).alias("beyond"))
+
+
+def with_new_buyers(amounts: DataFrame, first_ticks: DataFrame) -> DataFrame:
+    """``amounts`` of dates and ticks with the number of ``buyers`` whose first tick it is."""
     new = first_ticks.groupBy("order_date", "tick_ms").agg(F.count(F.lit(1)).alias("buyers"))
     return amounts.join(new, ["order_date", "tick_ms"], "left").withColumn("buyers", F.coalesce("buyers", F.lit(0).cast("long")))
 

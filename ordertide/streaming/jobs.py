@@ -18,13 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.config import DAY_MS, ITEM_KEY_PREFIX, ITEM_TOPIC, PANE_MS, SALES_TOPIC, WINDOW_MS
 from ordertide.functions import codec
-from ordertide.functions.timefmt import floor_div, local_date
+from ordertide.functions.timefmt import day_text, floor_div, local_date, local_day
 from ordertide.operators import messages as msg
 from ordertide.operators import sales
 from ordertide.operators.items import by_hour, change_points, item_panes, window_ends
@@ -71,8 +70,15 @@ def decoded(stream: DataFrame, fmt: codec.MessageFormat) -> DataFrame:
     return msg.classify(stream, fmt).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
+def rejection() -> Column:
+    """What the quarantine keeps of a rejected message, as the column ``rejected``; null for the others."""
+    return F.when(F.col("reason").isNotNull(), F.struct(*msg.KEY, "value", "reason")).alias("rejected")
+
+
 def quarantine(batch: DataFrame, folder: str, batch_id: int) -> None:
-    logs.write_batch(batch.where(F.col("reason").isNotNull()).select(*msg.KEY, "value", "reason"), folder, batch_id)
+    """Write the rejected messages of a batch that has ``decoded`` columns, or ``rejected`` instead."""
+    rejected = batch if "rejected" in batch.columns else batch.select(rejection())
+    logs.write_batch(rejected.where(F.col("rejected").isNotNull()).select("rejected.*"), folder, batch_id)
 
 
 # ---------------------------------------------------------------- sales totals
@@ -118,23 +124,36 @@ class SalesTotals:
         """Add ``order_date, user_id, tick_ms`` to the known buyers, which are kept by date."""
         logs.write_parts(buyers, self.buyers, "order_date", batch_id)
 
-    def _new_buyers(self, orders: DataFrame, batch_id: int) -> DataFrame:
+    def _new_buyers(self, orders: DataFrame, dates: DataFrame, names: list[str], batch_id: int) -> DataFrame:
         """First tick of each buyer that no earlier batch has seen on that date."""
-        dates = [row["order_date"] for row in orders.select("order_date").distinct().collect()]
-        seen = logs.read_parts(self.spark, self.buyers, BUYER, "order_date", dates).where(F.col("batch_id") < batch_id)
-        pairs = orders.groupBy("order_date", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
-        self.remember(pairs.join(seen.select("order_date", "user_id"), ["order_date", "user_id"], "left_anti"), batch_id)
-        return logs.read_parts(self.spark, self.buyers, BUYER, "order_date", dates).where(F.col("batch_id") == batch_id)
+        seen = logs.read_parts(self.spark, self.buyers, BUYER, "order_date", names).where(F.col("batch_id") < batch_id)
+        known = seen.join(dates, "order_date").select("day", "user_id", F.lit(START).alias("tick_ms"))
+        firsts = orders.select("day", "user_id", "tick_ms").union(known).groupBy("day", "user_id").agg(F.min("tick_ms").alias("tick_ms"))
+        new = firsts.where(~F.col("tick_ms").eqNullSafe(F.lit(START)))
+        self.remember(new.join(dates, "day").select("order_date", "user_id", "tick_ms"), batch_id)
+        return logs.read_parts(self.spark, self.buyers, BUYER, "order_date", names).where(F.col("batch_id") == batch_id)
+
+    @staticmethod
+    def counted(messages: DataFrame) -> DataFrame:
+        """What the totals need of ``decoded`` messages: ``rejected, day, user_id, price, tick_ms``."""
+        user_id, _, price, _, event_ms = codec.order_fields(codec.SALES_FORMAT)
+        return messages.select(rejection(), local_day(event_ms).alias("day"), user_id, price, sales.tick_of("arrival_ms").alias("tick_ms"))
 
     def fold(self, batch: DataFrame, batch_id: int, dated: bool = False) -> None:
         """Add a batch of decoded messages to the totals and refresh the store."""
-        held = batch.storageLevel != StorageLevel.NONE  # by the caller, who goes on with it
+        self.add(self.counted(batch), batch_id, dated)
+
+    def add(self, batch: DataFrame, batch_id: int, dated: bool = False) -> None:
+        """Add a batch with the columns of ``counted`` to the totals and refresh the store."""
         batch = batch.persist()
         quarantine(batch, self.quarantine, batch_id)
-        accepted = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
-        orders = msg.with_order_date(accepted).withColumn("tick_ms", sales.tick_of("arrival_ms"))
-        new_buyers = self._new_buyers(orders, batch_id)
-        changes = held_in_few_parts(sales.changes_per_tick(orders, new_buyers))
+        orders = batch.where(F.col("rejected").isNull())
+        # Orders are summed up by the number of their day; only the few sums take its date as text.
+        days = orders.select("day").distinct().select("day", day_text("day").alias("order_date")).collect()
+        dates = F.broadcast(self.spark.createDataFrame(days, "day long, order_date string"))
+        new_buyers = self._new_buyers(orders, dates, [row["order_date"] for row in days], batch_id)
+        amounts = sales.amounts_per_tick(orders, "day").join(dates, "day").drop("day")
+        changes = held_in_few_parts(sales.with_new_buyers(amounts, new_buyers))
 
         before = logs.read_batch(self.spark, self.totals, DAY_TOTAL, batch_id - 1)
         start = before.select("order_date", F.lit(START).alias("tick_ms"), "exact", "beyond", "buyers")
@@ -162,13 +181,13 @@ class SalesTotals:
             earlier = sales.serve_by_tick(ticks.select("order_date", "tick_ms", *sales.totals()))
             keys = newest.union(earlier.join(F.broadcast(last.select("tick_ms")), "tick_ms", "left_anti"))
         self.write_store(keys.select("key", "value", "tick_ms"), batch_id)
-        for frame in (running, changes) if held else (running, changes, batch):
+        for frame in (running, changes, batch):
             frame.unpersist()
 
     def run(self, source: str | DataFrame, dated: bool = False, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.SALES_FORMAT)
-        writer = messages.writeStream.foreachBatch(lambda batch, batch_id: self.fold(batch, batch_id, dated))
+        writer = self.counted(messages).writeStream.foreachBatch(lambda batch, batch_id: self.add(batch, batch_id, dated))
         run_query(writer, f"{self.run_dir}/ckpt", trigger)
 
 

@@ -31,6 +31,14 @@ def test_only_rejected_messages_keep_their_text(spark):
     assert [(row["value"], row["reason"]) for row in got.collect()] == [(None, None), ("no order", "not_json"), (None, None), (None, "not_json")]
 
 
+def test_the_sales_job_holds_only_what_its_totals_need(spark):
+    counted = jobs.SalesTotals.counted(jobs.decoded(messages(spark, [ORDER, "no order"]), codec.SALES_FORMAT)).orderBy("rejected")
+    assert counted.columns == ["rejected", "day", "user_id", "price", "tick_ms"]
+    accepted, rejected = counted.collect()
+    assert accepted["rejected"] is None and tuple(accepted)[1:4] == (19723, 1, 2.5)
+    assert (rejected["rejected"]["value"], rejected["rejected"]["reason"]) == ("no order", "not_json")
+
+
 def test_sums_are_held_with_a_part_for_each_core(spark):
     cores = spark.sparkContext.defaultParallelism
     held = jobs.held_in_few_parts(spark.range(1000).repartition(10 * cores, "id"))
