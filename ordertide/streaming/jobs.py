@@ -361,7 +361,7 @@ class HotItems:
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         quarantine(batch.where(F.col("kafka_partition") != topics.HEARTBEAT), self.quarantine, batch_id)
-        orders = batch.where(F.col("reason").isNull()).select(*codec.order_fields(codec.ITEM_FORMAT), "arrival_ms")
+        orders = batch.where(F.col("rejected").isNull())
         before, finished = (self._reached(table, batch_id - 1) for table in (self.reached, self.finished))
         horizon = max(before.horizon_ms, finished.horizon_ms)
         partitions = dict(before.partitions)
@@ -388,7 +388,9 @@ class HotItems:
     def run(self, source: str | DataFrame, trigger: dict | None = None, files_per_batch: int | None = None) -> None:
         """Read a stream of messages, or a topic folder, to its end; with a processing-time ``trigger``, run on."""
         messages = decoded(topics.as_stream(self.spark, source, files_per_batch), codec.ITEM_FORMAT)
-        run_query(messages.writeStream.foreachBatch(self._fold), self.checkpoint, trigger)
+        _, item_id, _, qty, _ = codec.order_fields(codec.ITEM_FORMAT)
+        needed = messages.select("kafka_partition", rejection(), item_id, qty, "arrival_ms")
+        run_query(needed.writeStream.foreachBatch(self._fold), self.checkpoint, trigger)
 
     def finish(self) -> None:
         """Fire every window that is left and close every pane, when the topic has ended.
