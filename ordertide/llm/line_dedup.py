@@ -18,7 +18,7 @@ that of the whole line cover the line's digits too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.storage import joinable, saved
@@ -66,16 +66,19 @@ def _suspects(lines: DataFrame) -> DataFrame:
 def _near_repeats(texts: DataFrame) -> DataFrame:
     """``line, earlier``: each line that is one word apart from an earlier one, of ``line, first, words, n``."""
     places = texts.select("line", "first", "words", "n", F.expr(_digits("words")).alias("digits"), F.explode(F.expr("sequence(-1, n - 1)")).alias("place"))
-    variants = saved(places.select("line", "first", "place", F.expr(f"xxhash64({_without('words', 'place')}, digits)").alias("rest")), "variants")
-    entry = F.struct("first", "line", "place")
-    replaced = variants.groupBy("rest", "place").agg(F.min(entry).alias("replaced"))
-    grown = variants.groupBy("rest").agg(
-        F.min(F.when(F.col("place") < 0, entry)).alias("whole"), F.min(F.when(F.col("place") >= 0, entry)).alias("longer")
+    # Variants take many times the room of their lines, so they are shuffled once, and all comparisons are made where they meet.
+    variants = places.select("line", "first", "place", F.expr(f"xxhash64({_without('words', 'place')}, digits)").alias("rest")).repartition("rest")
+    entry, same_rest = F.struct("first", "line", "place"), Window.partitionBy("rest")
+    met = variants.select(
+        "*",
+        F.min(entry).over(Window.partitionBy("rest", "place")).alias("replaced"),
+        F.min(F.when(F.col("place") < 0, entry)).over(same_rest).alias("whole"),
+        F.min(F.when(F.col("place") >= 0, entry)).over(same_rest).alias("longer"),
     )
     # A whole line meets lines with a word more; a shortened one meets a whole line, or lines shortened at the same place.
     partner = F.when(F.col("place") < 0, F.col("longer")).otherwise(F.least("whole", "replaced"))
     pairs = (
-        variants.join(replaced, ["rest", "place"]).join(grown, "rest").withColumn("partner", partner)
+        met.withColumn("partner", partner)
         .where(F.col("partner.first") < F.col("first"))
         .select("line", "place", F.col("partner.line").alias("earlier"), F.col("partner.place").alias("earlier_place"))
     )

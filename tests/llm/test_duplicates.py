@@ -2,6 +2,7 @@ import random
 import re
 from hashlib import sha256
 
+from ordertide.llm import line_dedup
 from ordertide.llm.components import connected_components
 from ordertide.llm.exact_dedup import exact_duplicates
 from ordertide.llm.line_dedup import without_repeated_lines
@@ -133,3 +134,10 @@ def test_repeated_lines_of_odd_rows(odd_docs):
     assert texts[8].count("\n") == 1
     assert texts[None] == "a row without an ID of its own"
     assert without_repeated_lines(odd_docs.limit(0)).collect() == []
+
+
+def test_line_variants_are_shuffled_once(spark):
+    lines = spark.createDataFrame([(1, (1, 0), "a b c", 3), (2, (2, 0), "a x c", 3), (3, (3, 0), "d e f", 3)], "line long, first struct<doc_id:long,place:int>, words string, n long")
+    near = line_dedup._near_repeats(lines)
+    assert near._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(rest") == 1
+    assert [row["line"] for row in near.collect()] == [2]
