@@ -18,10 +18,12 @@ that of the whole line cover the line's digits too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.storage import joinable, saved
+from ordertide.llm.storage import Temporary, joinable, joinable_by_size, saved
 from ordertide.sources.tables import read_table
 
 # Lines of fewer words are compared by character.
@@ -56,16 +58,18 @@ def _without(words: str, place: str) -> str:
     )
 
 
-def _suspects(lines: DataFrame) -> DataFrame:
+def _suspects(lines: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Hashes of the lines that share a half with another line."""
     halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least != most").select("half")
-    return saved(halves.join(joinable(saved(shared, "halves")), "half", "left_semi").select("line").distinct(), "suspects")
+    return save(halves.join(joinable(save(shared, "halves")), "half", "left_semi").select("line").distinct(), "suspects")
 
 
 def _near_repeats(texts: DataFrame) -> DataFrame:
     """``line, earlier``: each line that is one word apart from an earlier one, of ``line, first, words, n``."""
-    places = texts.select("line", "first", "words", "n", F.expr(_digits("words")).alias("digits"), F.explode(F.expr("sequence(-1, n - 1)")).alias("place"))
+    # A generator of its own finds the digits once for each line; in the one below they would be found for each variant.
+    with_digits = texts.select("line", "first", "words", "n", F.explode(F.array(F.expr(_digits("words")))).alias("digits"))
+    places = with_digits.select("*", F.explode(F.expr("sequence(-1, n - 1)")).alias("place"))
     # Variants take many times the room of their lines, so they are shuffled once, and all comparisons are made where they meet.
     variants = places.select("line", "first", "place", F.expr(f"xxhash64({_without('words', 'place')}, digits)").alias("rest")).repartition("rest")
     entry, same_rest = F.struct("first", "line", "place"), Window.partitionBy("rest")
@@ -89,10 +93,12 @@ def _near_repeats(texts: DataFrame) -> DataFrame:
     return verified.select("line").distinct()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, save: Callable[[DataFrame, str], DataFrame] = saved
+) -> DataFrame:
     """``doc_id, places``: the lines of each document, from 0, that repeat an earlier one.
 
-    Earlier means a smaller document ID, or a line further up.
+    Earlier means a smaller document ID, or a line further up. The result reads tables that were written with ``save``.
     """
     exploded = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(_plain(F.col(text_col)), "\n", -1)).alias("place", "line")
@@ -108,21 +114,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_word = halves_of("n", ("start", "substring_index(words, ' ', {})"), ("end", "substring_index(words, ' ', -({}))"))
     by_character = halves_of("characters", ("first", "left(words, {})"), ("last", "right(words, {})"))
     halves = F.when(F.col("n") >= least_words, by_word).when(F.col("characters") >= LEAST_CHARACTERS, by_character)
-    lines = saved(worded.select("doc_id", "place", F.xxhash64("words").alias("line"), halves.alias("halves")), "lines")
-    firsts = saved(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
+    lines = save(worded.select("doc_id", "place", F.xxhash64("words").alias("line"), halves.alias("halves")), "lines")
+    firsts = save(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
 
-    suspects = firsts.join(_suspects(lines), "line").select(
+    suspects = firsts.join(_suspects(lines, save), "line").select(
         F.col("first.doc_id").alias("doc_id"), F.col("first.place").alias("place"), F.col("line").alias("hash"), "first"
     )
-    suspected = exploded.join(joinable(saved(suspects, "suspects")), ["doc_id", "place"])
-    texts = saved(
+    suspected = exploded.join(joinable(save(suspects, "suspects")), ["doc_id", "place"])
+    texts = save(
         suspected.select(F.col("hash").alias("line"), "first", F.when(count < least_words, _characters(F.col("words"))).otherwise(F.col("words")).alias("words"))
         .withColumn("n", count).dropDuplicates(["line"]),
         "suspect-texts",
     )
     near = _near_repeats(texts).select("line", F.lit(True).alias("near"))
 
-    judged = lines.select("doc_id", "place", "line").join(firsts, "line").join(joinable(saved(near, "near-repeats")), "line", "left")
+    judged = lines.select("doc_id", "place", "line").join(firsts, "line").join(joinable(save(near, "near-repeats")), "line", "left")
     repeats = judged.where(F.col("near") | (F.struct("doc_id", "place") != F.col("first")))
     return repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
@@ -139,8 +145,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     that repeat an ID lose the same lines; rows without an ID are left alone. The other
     columns pass through; one named ``removed_lines`` is replaced.
     """
-    places = saved(repeated_lines(docs, id_col, text_col, least_words), "repeated-lines")
-    places = joinable(places.select(F.col("doc_id").alias("_repeats_of"), F.col("places").alias("_places")), 100_000)
+    with Temporary(docs.sparkSession) as scratch:
+        places = saved(repeated_lines(docs, id_col, text_col, least_words, scratch.saved), "repeated-lines")
+    # Numbers of lines take little room beside the texts, which are shuffled only if the numbers are too many to broadcast.
+    places = joinable_by_size(places.select(F.col("doc_id").alias("_repeats_of"), F.col("places").alias("_places")), 40 + 8 * F.size("_places"))
     # Bound as a variable, the lines are split once and each is picked by its place.
     kept = F.transform(
         F.array(F.split(F.col(text_col), "\n", -1)),
