@@ -12,7 +12,8 @@ A document's perplexity is compared with those of the trusted texts in its langu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import blake2b
 from math import log
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.batches import bound_batches, slices
-from ordertide.llm.storage import joinable, saved
+from ordertide.llm.storage import Temporary, joinable, saved
 from ordertide.sources.tables import read_table
 
 # A document is kept up to this quantile of the trusted texts in its language, and a margin beyond it.
@@ -35,6 +36,12 @@ MEASURED = 5
 CREDIT = 10
 # Most grams that are looked up without a join; 16 MB.
 FREQUENT = 1_000_000
+# A model of more words than are broadcast is made in so many parts, one after the other, so that only one part is shuffled at a time.
+MODEL_PARTS = 8
+# Likewise, grams that need a join are looked up for one part of the documents, and in one part of the model, at a time.
+TEXT_PARTS, GRAM_PARTS = 3, 4
+# Most words that are broadcast when the model is made.
+FEW_WORDS = 100_000
 # Characters that are words of their own: marks, and letters of scripts that put no spaces between words.
 SINGLE = r"([\p{P}\p{S}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
@@ -62,6 +69,11 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return ((first << np.uint64(1)) | (first >> np.uint64(63))).view(np.int64) ^ words[1:]
 
 
+def _gram(first: str, second: str) -> Column:
+    """The gram of a pair from the hashes of its words, as ``_pairs`` makes it."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(F.col(second))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, _ = _words(batch.column("text"))
@@ -80,7 +92,12 @@ def _discount(rows: DataFrame) -> Column:
     return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
 
 
-def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float]:
+def _part(column: str, part: int, parts: int) -> Column:
+    """Whether a hash is in one of several parts of about the same size."""
+    return F.pmod(F.col(column), F.lit(parts)) == part
+
+
+def kneser_ney(pairs: DataFrame, save: Callable[[DataFrame, str], DataFrame] = saved) -> tuple[DataFrame, float]:
     """``gram, n, value`` of every word and pair in ``pairs``, and the log probability of a word that is not there.
 
     ``pairs`` holds ``gram, first, second, n``. A text's log probability is that of as many unknown
@@ -88,19 +105,25 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float]:
     than an unknown one, and what is left for pairs never met when it comes first.
     """
     pairs = pairs.withColumn("discount", _discount(pairs))
-    # A word alone counts by the number of words it follows, not by how often it occurs.
-    follows = saved(pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("n")), "words")
-    size = follows.agg(F.count("*").alias("words"), F.sum("n").alias("total"), F.sum(_discount(follows)).alias("freed")).first()
-    unknown = size["freed"] / size["total"] / (size["words"] + 1) if size["total"] else 1.0
-    alone = follows.select("gram", ((F.col("n") - _discount(follows)) / (size["total"] or 1) + unknown).alias("probability"))
-    leads = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("n"), F.sum("discount").alias("freed"))
-    words = saved(alone.join(leads, "gram"), "words")
-    first = joinable(words.select(F.col("gram").alias("first"), "freed"), 100_000)
-    second = joinable(words.select(F.col("gram").alias("second"), "probability"), 100_000)
-    gain = F.log1p((F.col("n") - F.col("discount")) / (F.col("freed") * F.col("probability")))
-    met = pairs.join(first, "first").join(second, "second").select("gram", "n", gain.alias("value"))
-    value = F.log(F.col("probability") / unknown) + F.log(F.col("freed") / F.col("n"))
-    return saved(words.select("gram", "n", value.alias("value")).union(met), "grams"), log(unknown)
+    with Temporary(pairs.sparkSession) as scratch:
+        # A word alone counts by the number of words it follows, not by how often it occurs.
+        follows = scratch.saved(pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("n")), "words")
+        size = follows.agg(F.count("*").alias("words"), F.sum("n").alias("total"), F.sum(_discount(follows)).alias("freed")).first()
+        unknown = size["freed"] / size["total"] / (size["words"] + 1) if size["total"] else 1.0
+        alone = follows.select("gram", ((F.col("n") - _discount(follows)) / (size["total"] or 1) + unknown).alias("probability"))
+        leads = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("n"), F.sum("discount").alias("freed"))
+        words = scratch.saved(alone.join(leads, "gram"), "words")
+        first = joinable(words.select(F.col("gram").alias("first"), "freed"), FEW_WORDS)
+        second = joinable(words.select(F.col("gram").alias("second"), "probability"), FEW_WORDS)
+        share = ((F.col("n") - F.col("discount")) / F.col("freed")).alias("share")
+        value = F.log(F.col("probability") / unknown) + F.log(F.col("freed") / F.col("n"))
+        model = [save(words.select("gram", "n", value.alias("value")), "grams")]
+        parts = MODEL_PARTS if size["words"] > FEW_WORDS else 1
+        for part in range(parts):
+            led = pairs.where(_part("gram", part, parts)).join(first, "first").select("gram", "second", "n", share)
+            met = led.join(second, "second").select("gram", "n", F.log1p(F.col("share") / F.col("probability")).alias("value"))
+            model.append(save(met, "grams"))
+    return reduce(DataFrame.union, model), log(unknown)
 
 
 def _often(model: DataFrame, most: int) -> int:
@@ -143,18 +166,31 @@ def _look_up(frequent, unknown: float):
     return look_up
 
 
-def log_probabilities(rows: DataFrame, model: DataFrame, unknown: float, frequent: int = FREQUENT) -> DataFrame:
+def log_probabilities(
+    rows: DataFrame, model: DataFrame, unknown: float, frequent: int = FREQUENT, save: Callable[[DataFrame, str], DataFrame] = saved
+) -> DataFrame:
     """``doc_id, lang, words, total`` for each of ``rows``, which hold ``doc_id, lang, text``; ``total`` is the text's log probability, ``words`` null for null and empty texts."""
     least = _often(model, frequent)
     table = model.where(F.col("n") >= least).select("gram", "value").toArrow().sort_by("gram")
     lookup = rows.sparkSession.sparkContext.broadcast((table["gram"].to_numpy(), table["value"].to_numpy()))
-    texts = rows.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("row"), "text")
+    rare = model.where(F.col("n") < least).select("gram", "value")
+    text_parts, gram_parts = (1, 1) if rare.isEmpty() else (TEXT_PARTS, GRAM_PARTS)
     kinds = "doc_id long, lang string, row long, words long, known double, rest array<struct<gram: long, times: int>>"
-    scanned = saved(texts.mapInArrow(_look_up(lookup, unknown), kinds), "scanned")
-    joined = scanned.select("row", F.inline("rest")).join(model.where(F.col("n") < least), "gram").select("row", (F.col("times") * F.col("value")).alias("value"), F.lit(0).alias("copies"))
-    # Rows of the same ID and text have their grams summed together.
-    rest = joined.union(scanned.select("row", F.lit(0.0), F.lit(1))).groupBy("row").agg((F.sum("value") / F.sum("copies")).alias("others"))
-    return scanned.drop("rest").join(rest, "row").select("doc_id", "lang", "words", (F.col("known") + F.col("others")).alias("total"))
+    summed = []
+    for text_part in range(text_parts):
+        texts = rows.select("doc_id", "lang", F.xxhash64("doc_id", "text").alias("row"), "text").where(_part("row", text_part, text_parts))
+        with Temporary(rows.sparkSession) as scratch:
+            scanned = scratch.saved(texts.mapInArrow(_look_up(lookup, unknown), kinds), "scanned")
+            # Rows of the same ID and text have their grams summed together.
+            sums = scanned.select("row", F.lit(0.0).alias("value"), F.lit(1).alias("copies"))
+            for part in range(gram_parts):
+                asked = scanned.select("row", F.inline("rest")).where(_part("gram", part, gram_parts))
+                found = asked.join(rare.where(_part("gram", part, gram_parts)), "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("value"))
+                sums = sums.union(scratch.saved(found, "found").select("row", "value", F.lit(0)))
+            rest = sums.groupBy("row").agg((F.sum("value") / F.sum("copies")).alias("others"))
+            total = (F.col("known") + F.col("others")).alias("total")
+            summed.append(save(scanned.drop("rest").join(rest, "row").select("doc_id", "lang", "words", total), "log-probabilities"))
+    return reduce(DataFrame.union, summed)
 
 
 def classify_quality(
@@ -176,8 +212,12 @@ def classify_quality(
     measured = F.pmod(F.xxhash64("doc_id"), F.lit(MEASURED)) == 0
     trusted_texts = rows.where(~measured).join(good, "doc_id", "left_semi").select("text")
     counted = trusted_texts.mapInArrow(_count, "gram long, first long, second long, n long")
-    pairs = counted.groupBy("gram").agg(F.min("first").alias("first"), F.min("second").alias("second"), F.sum("n").alias("n"))
-    summed = saved(log_probabilities(rows, *kneser_ney(saved(pairs, "pairs"))), "log-probabilities")
+    with Temporary(docs.sparkSession) as scratch:
+        with Temporary(docs.sparkSession) as counts:
+            # The two words of a pair give its gram, which is not shuffled with them.
+            pairs = counts.saved(counted.groupBy("first", "second").agg(F.sum("n").alias("n")), "pairs")
+            model, unknown = kneser_ney(pairs.withColumn("gram", _gram("first", "second")), scratch.saved)
+        summed = log_probabilities(rows, model, unknown)
     average = F.sum("total") / F.sum("words")
     usual = summed.where(measured & F.col("words").isNotNull()).join(good, "doc_id", "left_semi").agg(average.alias("usual")).first()["usual"] or 0.0
     perplexity = F.exp(-(F.col("total") + CREDIT * usual) / (F.col("words") + CREDIT))

@@ -1,10 +1,12 @@
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ordertide.llm.line_dedup import without_repeated_lines
 from ordertide.llm.storage import SHUFFLE_CLEANUP, Temporary, saved
+from ordertide.llm.text_quality import _gram, _pairs, classify_quality
 from ordertide.streaming import workdir
 
 
@@ -44,8 +46,21 @@ def test_temporary_tables_go_and_others_stay(spark, folder):
     assert lasting.count() == 3
 
 
+def test_classifier_keeps_only_what_its_result_reads(spark, folder):
+    docs = spark.createDataFrame([(i, f"some plain words and {i} more", "en") for i in range(40)], "doc_id long, text string, lang string")
+    found = classify_quality(docs, docs.select("doc_id"), F.lit(True))
+    assert names(folder) == ["log-probabilities", "trusted"]
+    assert found.count() == 40
+
+
 def test_line_dedup_keeps_only_the_places_of_repeats(spark, folder):
     docs = spark.createDataFrame([(i, f"the same line in all of them\nline of {'abcdefghij'[i]}") for i in range(10)], "doc_id long, text string")
     found = without_repeated_lines(docs)
     assert names(folder) == ["repeated-lines"]
     assert found.where("removed_lines > 0").count() == 9
+
+
+def test_gram_of_two_words_equals_that_of_texts(spark):
+    words = np.array([-(2**63), 2**63 - 1, -1, 0, 12345678901234567, -98765432109876543], np.int64)
+    pairs = spark.createDataFrame([(int(a), int(b)) for a, b in zip(words, words[1:])], "first long, second long")
+    assert {row[0] for row in pairs.select(_gram("first", "second")).collect()} == set(_pairs(words).tolist())
