@@ -62,8 +62,9 @@ def held_messages(spark: SparkSession, table: str, schema: str, run: str, batch_
 def not_held(df: DataFrame, table: str, run: str, batch_id: int) -> DataFrame:
     """The messages of a batch, each once, that the table does not hold yet, whatever run wrote them.
 
-    Messages are known by ``kafka_partition`` and ``kafka_offset``. Only the partitions and the offset range of
-    the batch are looked up, which Parquet's statistics narrow down to few files.
+    Messages are known by ``kafka_partition`` and ``kafka_offset``. Only the offset range that the batch has in each
+    partition is looked up, so what earlier batches wrote is not compared again and again as the table grows. Parquet's
+    statistics narrow the range over all partitions down to few files.
     """
     key = ["kafka_partition", "kafka_offset"]
     held = held_messages(df.sparkSession, table, "kafka_partition int, kafka_offset long", run, batch_id)
@@ -72,7 +73,17 @@ def not_held(df: DataFrame, table: str, run: str, batch_id: int) -> DataFrame:
     span = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in key for f in (F.min, F.max)]).first()
     for c in key:
         held = held.where(F.col(c).between(span[f"min_{c}"], span[f"max_{c}"]))
-    return df.dropDuplicates(key).join(held.select(*key), key, "left_anti")
+    return df.dropDuplicates(key).join(in_offset_ranges(held.select(*key), df), key, "left_anti")
+
+
+def in_offset_ranges(held: DataFrame, df: DataFrame) -> DataFrame:
+    """The messages of ``held`` whose offsets lie between the least and the greatest that ``df`` has in their partition.
+
+    There is one range for each topic partition, a number fixed by the topic's configuration, so the ranges are broadcast.
+    """
+    ranges = df.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last"))
+    inside = F.col("kafka_offset").between(F.col("first"), F.col("last"))
+    return held.join(F.broadcast(ranges), "kafka_partition").where(inside).select(*held.columns)
 
 
 def insert_new(df: DataFrame, table: str, run: str, batch_id: int, partition_by: list[str] | None = None) -> None:

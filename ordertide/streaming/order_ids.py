@@ -29,17 +29,18 @@ def with_ids(orders: DataFrame, held: DataFrame | None = None) -> DataFrame:
     ``held`` has the orders that have IDs already. More than 4,194,304 orders in one millisecond are an error.
     """
     fits = (F.col("arrival_ms") >= ID_EPOCH_MS) & (F.col("arrival_ms") < ID_TIME_LIMIT_MS)
-    # Orders without an ID need no number; dealt by offset, they do not meet in one task.
-    instant = Window.partitionBy("arrival_ms", F.when(~fits, F.col("kafka_offset"))).orderBy("kafka_partition", "kafka_offset")
-    numbered = orders.withColumn("number", F.row_number().over(instant).cast("long") - 1)
+    # Orders without an ID need no number; dealt by offset, below all times that fit, they do not meet in one task.
+    instant = F.when(fits, F.col("arrival_ms")).otherwise(F.pmod("kafka_offset", F.lit(ID_EPOCH_MS)))
+    in_order = Window.partitionBy("instant").orderBy("kafka_partition", "kafka_offset")
+    numbered = orders.withColumn("instant", instant).withColumn("number", F.row_number().over(in_order).cast("long") - 1)
     if held is not None:
-        span = orders.agg(F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")).first()
-        known = held.where(F.col("id_ms").between(span["first"], span["last"])).groupBy(F.col("id_ms").alias("arrival_ms"))
-        taken = known.agg((F.max(F.col("order_id").bitwiseAND(F.lit(ORDERS_PER_MS - 1))) + 1).alias("taken"))
-        numbered = numbered.join(taken, "arrival_ms", "left").withColumn("number", F.col("number") + F.coalesce("taken", F.lit(0))).drop("taken")
+        # Joined by the column that the orders were dealt and sorted by, they are neither dealt nor sorted again.
+        last = F.max(F.col("order_id").bitwiseAND(F.lit(ORDERS_PER_MS - 1)))
+        taken = held.groupBy(F.col("id_ms").alias("instant")).agg((last + 1).alias("taken"))
+        numbered = numbered.join(taken, "instant", "left").withColumn("number", F.col("number") + F.coalesce("taken", F.lit(0))).drop("taken")
     number = F.when(F.col("number") < ORDERS_PER_MS, F.col("number")).otherwise(F.raise_error(F.lit("too many orders in one millisecond")).cast("long"))
     order_id = F.when(fits, F.shiftleft(F.col("arrival_ms") - ID_EPOCH_MS, ID_TIME_SHIFT).bitwiseOR(number))
-    return numbered.withColumn("order_id", order_id).withColumn("id_ms", F.when(fits, F.col("arrival_ms"))).drop("number")
+    return numbered.withColumn("order_id", order_id).withColumn("id_ms", F.when(fits, F.col("arrival_ms"))).drop("number", "instant")
 
 
 def stamp_orders(
@@ -60,6 +61,9 @@ def stamp_orders(
         if not accepted.isEmpty():
             orders = accepted.select(*msg.KEY, *codec.order_fields(codec.SALES_FORMAT), "arrival_ms")
             held = logs.held_messages(spark, table, "order_id long, id_ms long", run, batch_id)
+            if held is not None:
+                span = accepted.agg(F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last")).first()
+                held = held.where(F.col("id_ms").between(span["first"], span["last"]))
             logs.write_batch(with_ids(logs.not_held(orders, table, run, batch_id), held), f"{table}/run={run}", batch_id)
         batch.unpersist()
 

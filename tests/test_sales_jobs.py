@@ -84,6 +84,35 @@ def test_ids_need_a_time_in_range_and_enough_bits(spark):
         ids(held.selectExpr("order_id + 1 AS order_id", "id_ms"))
 
 
+def test_orders_are_dealt_once_to_be_numbered_after_those_held(spark):
+    """A time that fits no ID, however common, gets no number, and a repeated one goes on from the numbers that are taken."""
+    at = "kafka_partition int, kafka_offset long, arrival_ms long"
+    new = spark.createDataFrame([(0, 1, ID_EPOCH_MS + 7), (1, 1, ID_EPOCH_MS + 7), (0, 2, 0), (0, 3, 0), (0, 4, None)], at)
+    held = spark.createDataFrame([((7 << 22) + 4, ID_EPOCH_MS + 7), (None, None)], "order_id long, id_ms long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        stamped = with_ids(new, held)
+        plan = stamped._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(row) for row in stamped.select("kafka_partition", "kafka_offset", "order_id", "id_ms").collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The new orders and the numbers taken are dealt once each; only the numbers are sorted for the join.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (2, 2)
+    assert got == {(0, 1, (7 << 22) + 5, ID_EPOCH_MS + 7), (1, 1, (7 << 22) + 6, ID_EPOCH_MS + 7), (0, 2, None, None), (0, 3, None, None), (0, 4, None, None)}
+
+
+def test_only_offsets_near_those_of_the_batch_are_looked_up(spark, tmp_path):
+    key = "kafka_partition int, kafka_offset long"
+    frame = lambda rows: spark.createDataFrame(rows, key)
+    held = frame([(0, n) for n in range(10)] + [(1, n) for n in range(1000, 1010)] + [(2, 5)])
+    batch = frame([(0, 9), (0, 10), (0, 10), (1, 3), (1, 1001)])
+    looked_up = {tuple(row) for row in logs.in_offset_ranges(held, batch).collect()}
+    assert looked_up == {(0, 9), (1, 1000), (1, 1001)}
+    assert logs.in_offset_ranges(held, frame([])).isEmpty()
+    logs.insert_new(held, str(tmp_path / "held"), "a", 0)
+    assert sorted(map(tuple, logs.not_held(batch, str(tmp_path / "held"), "a", 1).collect())) == [(0, 10), (1, 3)]
+
+
 def test_orders_of_any_topic_partition_get_ids_of_their_own(spark):
     run = fresh_dir(spark, "test_many_partitions")
     value = '{"count":1,"itemId":1,"price":1.0,"time":1704067200000,"userId":1}'
