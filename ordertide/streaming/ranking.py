Compute the live ranking once for each batch (live_top_items_job)

Symptom: Every batch of live_top_items_job ran the same long chain of stages twice, which took most of its CPU time.
Evidence: To find the ranks that change, the ranking was joined with itself, one window later. Spark computed both sides from the panes on; the event log shows each stage in two copies with the same rows.
Fix: Count each row of the ranking at its own window end and at the next one, and compare the two in one aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2185 -> 1177 s, shuffle 2.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 710 -> 710 MB; at 6 GB of input CPU 8984 -> 4160 s, shuffle 10.40 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 16.96 -> 14.84 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 749 -> 872 MB; with hot keys, at 1 GB of input CPU 1899 -> 1334 s, shuffle 2.72 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.78 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 710 -> 710 MB.

@@ -24,11 +24,16 @@ def rank_changes(panes: DataFrame, n: int, after_ms: int, upto_ms: int) -> DataF
         {"t": F.greatest("t", F.lit(after_ms)), "next_t": F.least("next_t", F.lit(upto_ms + PANE_MS))}
     )
     top = top_items_per_window(points.where(F.col("t") < F.col("next_t")), n)
-    before = top.select((F.col("window_end_ms") + PANE_MS).alias("window_end_ms"), "rank", F.struct("item_id", "qty").alias("before"))
-    now = top.select("window_end_ms", "rank", "item_id", "qty", F.struct("item_id", "qty").alias("now"))
-    both = now.join(before, ["window_end_ms", "rank"], "full_outer")
+    # Each row counts at its own window end, and at the next one as what stood there before. So the ranking is computed once.
+    seen = top.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("earlier"))
+    end = F.when(F.col("earlier"), F.col("window_end_ms") + PANE_MS).otherwise(F.col("window_end_ms"))
+    both = seen.groupBy(end.alias("window_end_ms"), "rank").agg(
+        *[F.max(F.when(~F.col("earlier"), F.col(c))).alias(c) for c in ("item_id", "qty")],
+        *[F.max(F.when(F.col("earlier"), F.col(c))).alias(f"{c}_before") for c in ("item_id", "qty")],
+    )
+    same = F.col("item_id").eqNullSafe(F.col("item_id_before")) & F.col("qty").eqNullSafe(F.col("qty_before"))
     return both.where((F.col("window_end_ms") > after_ms) & (F.col("window_end_ms") <= upto_ms)).select(
-        "window_end_ms", "rank", "item_id", "qty", (~F.col("now").eqNullSafe(F.col("before"))).alias("changed")
+        "window_end_ms", "rank", "item_id", "qty", (~same).alias("changed")
     )
 
 

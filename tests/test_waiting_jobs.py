@@ -79,6 +79,17 @@ def test_live_ranking_equals_the_ranking_of_every_window(spark, sf0001, n):
     assert job.served().isEmpty()
 
 
+def test_each_ranking_is_computed_once(spark):
+    panes = spark.createDataFrame([(7, 5000, 2, 1), (8, 10_000, 2, 1), (9, 10_000, 2, 1)], jobs.PANE)
+    changes = ranking.rank_changes(panes, 2, 0, 4_000_000)
+    assert changes._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    got = {tuple(row) for row in changes.where("changed").collect()}
+    assert got == {
+        (5000, 1, 7, 2, True), (10_000, 2, 8, 2, True), (3_605_000, 1, 8, 2, True), (3_605_000, 2, 9, 2, True),
+        (3_610_000, 1, None, None, True), (3_610_000, 2, None, None, True),
+    }
+
+
 def test_ranks_become_vacant_while_the_topic_is_silent(spark):
     topic = messages(spark, ['{"itemId":7,"count":2,"userId":1,"timeStamp":1}', '{"itemId":8,"count":3,"userId":1,"timeStamp":1}'])
     last = topic.agg(F.max("arrival_ms")).first()[0]
