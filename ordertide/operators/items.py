Work out the window numbers of a run once (live_top_items_job, top_items_per_window)

Symptom: Cutting runs of equal totals into blocks took more CPU time than any other step of the live ranking.
Evidence: The first and last window number of a run were divided out again for each of ten block sizes, several times each.
Fix: Make the two numbers columns before the blocks are built from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2185 -> 1177 s, shuffle 2.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 710 -> 710 MB; at 6 GB of input CPU 8984 -> 4160 s, shuffle 10.40 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 16.96 -> 14.84 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 749 -> 872 MB; with hot keys, at 1 GB of input CPU 1899 -> 1334 s, shuffle 2.72 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.78 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 710 -> 710 MB.

@@ -129,7 +129,9 @@ def _run_blocks(points: DataFrame, pane_ms: int) -> DataFrame:
     Returns ``(level, block, item_id, qty)``: the item has ``qty`` units at all
     ``2 ** level`` window ends from number ``block * 2 ** level`` on.
     """
-    first, after = floor_div("t", pane_ms), floor_div("next_t", pane_ms)
+    # As columns of their own, these numbers are worked out once for a run and not again for each level.
+    runs = points.where(F.col("orders") > 0).select("item_id", "qty", floor_div("t", pane_ms).alias("first"), floor_div("next_t", pane_ms).alias("after"))
+    first, after = F.col("first"), F.col("after")
     blocks = []
     for level in range(TOP_LEVEL + 1):
         start, stop = F.shiftright(first + (2**level - 1), level), F.shiftright(after, level)
@@ -141,8 +143,7 @@ def _run_blocks(points: DataFrame, pane_ms: int) -> DataFrame:
         numbers = F.when(start < stop, single).otherwise(F.array().cast("array<bigint>"))
         blocks.append(F.arrays_zip(F.transform(numbers, lambda _: F.lit(level)).alias("level"), numbers.alias("block")))
     return (
-        points.where(F.col("orders") > 0)
-        .select("item_id", "qty", F.explode(F.concat(*blocks)).alias("b"))
+        runs.select("item_id", "qty", F.explode(F.concat(*blocks)).alias("b"))
         .where(F.col("b.block").isNotNull())
         .select("b.level", "b.block", "item_id", "qty")
     )

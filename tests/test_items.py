@@ -110,6 +110,14 @@ def test_top_items_equal_ranked_windows(spark, n):
     assert rows(items.top_items_per_window(points, n)) == rows(ranked)
 
 
+def test_the_window_numbers_of_a_run_are_worked_out_once(spark):
+    points = items.change_points(items.item_panes(steady_feed(spark, 10))).persist()
+    plan = items.top_items_per_window(points, 3)._jdf.queryExecution().optimizedPlan().toString()
+    points.unpersist()
+    above = plan[: plan.index("InMemoryRelation")]
+    assert above.count(" div ") == 2  # of its first window end, and of the first one after it
+
+
 def test_window_ends_take_little_space(spark, tmp_path):
     """Twenty items with an order in each of 200 hours: 144,000 different window ends, too many for one dictionary if written item by item."""
     rows = [(1, item, 1.0, 1, BASE, BASE + 3_600_000 * hour) for item in range(20) for hour in range(200)]
